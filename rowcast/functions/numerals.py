@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 INTEGER_NUMERAL = r"\A\s*+[+-]?+\d++\s*+\z"
 DECIMAL_NUMERAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
+# Most codes are among these, and a set lookup is several times cheaper than a pattern.
+_ONE_DIGIT_NUMERALS = [str(number) for number in range(-9, 10)]
 
-def _is_digit(text: Column) -> Column:
-    """Most codes are one digit, and testing for that is several times cheaper than a pattern."""
-    return (F.octet_length(text) == 1) & (text >= "0") & (text <= "9")
+
+def _numeral(text: Column, pattern: str) -> Column:
+    return F.when(text.isin(_ONE_DIGIT_NUMERALS) | text.rlike(pattern), text)
 
 
 def to_bigint(text: Column) -> Column:
     """An optional sign and digits that fit 64 bits: ``' +02'`` converts, ``'2.0'`` does not."""
-    return F.when(_is_digit(text) | text.rlike(INTEGER_NUMERAL), text.try_cast("bigint"))
+    return _numeral(text, INTEGER_NUMERAL).try_cast("bigint")
 
 
 def to_double(text: Column) -> Column:
     """A finite decimal numeral: ``'1e0'`` converts, ``'NaN'``, ``'1,0'`` and ``'1e999'`` do not."""
-    number = text.try_cast("double")
-    is_finite_numeral = text.rlike(DECIMAL_NUMERAL) & (F.abs(number) < math.inf)
-    return F.when(_is_digit(text) | is_finite_numeral, number)
+    # The remainder by infinity is the number itself if that is finite, and NaN if it overflowed.
+    return F.nanvl(_numeral(text, DECIMAL_NUMERAL).try_cast("double") % math.inf, F.lit(None))
 
 
 def safe_cast(value: Column, target_type: str, source_type: str = "string") -> Column:

@@ -45,9 +45,3 @@ class Model(ABC):
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_<label>``."""
         return self.score(df, f"predicted_{self.label}")
-
-
-def on_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cores before many passes. A large one is left where it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

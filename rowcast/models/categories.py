@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.labels import value_label
 from rowcast.operators.lookup import lookup_join
-from rowcast.operators.reshape import column_name, stack
+from rowcast.operators.reshape import per_column, stack
 from rowcast.operators.running import running_totals
-from rowcast.session import checkpoint, local_frame
+from rowcast.session import checkpoint, compiled_apart, local_frame
 
 CATEGORY_SCHEMA = "feature string, category string, frequency bigint, value double"
 MAX_LISTED_CATEGORIES = 1_000
@@ -100,7 +100,7 @@ class ListedCategories(Categories):
             values = {entry.category: entry.value for entry in entries}
             return value_label(F.col(feature).cast("string"), values).cast("double")
 
-        return df.withColumns({output: value_of(feature) for feature, output in zip(self.features, outputs)})
+        return compiled_apart(df).withColumns(dict(zip(outputs, map(value_of, self.features))))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, self.entries, CATEGORY_SCHEMA).coalesce(1)
@@ -172,7 +172,7 @@ def learn_categories(train: DataFrame, features: Sequence[str], max_listed: int
         return ListedCategories([], [])
     counts = stack(train, features, "string").groupBy("column_no", "value").count()
     table = counts.select(
-        column_name(features).alias("feature"),
+        per_column(features).alias("feature"),
         F.col("value").alias("category"),
         F.col("count").alias("frequency"),
         F.lit(None).cast("double").alias("value"),

@@ -9,21 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from rowcast.functions.statistics import sample_deviation
+from rowcast.functions.statistics import sample_variance
 from rowcast.models.categories import MAX_LISTED_CATEGORIES, Categories, learn_categories
-from rowcast.session import run_together
+from rowcast.session import compiled_apart, run_together, scratch_folder
 
-# Up to this many slots, dense vectors are the quicker to build.
-MAX_DENSE_SLOTS = 256
+# Up to this many slots, their scales are written into the plan. More are applied by MLlib.
+MAX_LISTED_SCALES = 2_000
+MIN_ROWS_PER_FILE = 5_000
 
 
 @dataclass(frozen=True)
@@ -55,55 +56,65 @@ class Encoding:
 
     def encode(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add the unscaled slots as an array of doubles."""
-        return self._dense(df, self._filled_numbers(), output)
-
-    def standardized(self, df: DataFrame, output: str = "features") -> DataFrame:
-        """Add an MLlib vector of the non-constant slots, times ``scales``, with the numbers centred."""
-        numbers = [number - mean for number, mean in zip(self._filled_numbers(), self.means.values())]
-        if self.width <= MAX_DENSE_SLOTS:
-            vectors = self._dense(df, numbers, "_slots").withColumn("_slots", array_to_vector(F.col("_slots")))
-        else:
-            vectors = self._sparse(df, numbers, "_slots")
-        scaler = ElementwiseProduct(scalingVec=Vectors.dense(self.scales), inputCol="_slots", outputCol="_scaled")
-        vectors = scaler.transform(vectors)
-        if self.scales.all():
-            return vectors.select(*df.columns, F.col("_scaled").alias(output))
-        slicer = VectorSlicer(indices=np.flatnonzero(self.scales).tolist(), inputCol="_scaled", outputCol=output)
-        return slicer.transform(vectors).select(*df.columns, output)
+        numbers, sizes = F.array(*self._filled_numbers()).cast("array<double>"), self.categories.sizes
+        if not sizes:
+            return df.withColumn(output, numbers)
+        indexed, slots = self._with_slots(df)
+        filled = F.array(*[slot + first for slot, first in zip(slots, accumulate(sizes, initial=0))])
+        owners = F.concat(*[F.array_repeat(F.lit(feature_no), size) for feature_no, size in enumerate(sizes)])
+        marks = F.transform(owners, lambda owner, slot: F.get("_filled", owner).eqNullSafe(slot).cast("double"))
+        located = compiled_apart(indexed.withColumn("_filled", filled))
+        return located.select(*df.columns, F.concat(numbers, marks).alias(output))
+
+    def write_vectors(self, train: DataFrame, *keep: Column) -> DataFrame:
+        """The training rows as MLlib ``features`` and the ``keep`` columns, stored in the shared folder.
+
+        A vector holds the non-constant slots times their ``scales``, with the numbers centred. It is
+        written in the Parquet layout of a sparse vector, which takes a fraction of the time that
+        encoders and assemblers need, and the solver's passes then survive the loss of executors.
+        """
+        spark, scales = train.sparkSession, self.scales[self.scales > 0]
+        indexed, slots = self._with_slots(train)
+        numbers = [
+            number - self.means[name] for name, number in zip(self.means, self._filled_numbers()) if self.deviations[name]
+        ]
+        varying = [(slot, size) for slot, size in zip(slots, self.categories.sizes) if size > 1]
+        first_slots = accumulate((size for _, size in varying), initial=len(numbers))
+        indices = [*map(F.lit, range(len(numbers))), *[slot + first for (slot, _), first in zip(varying, first_slots)]]
+        values = [*numbers, *[F.lit(1.0)] * len(varying)]
+        if scaled_in_plan := len(scales) <= MAX_LISTED_SCALES:
+            listed = F.lit(scales)
+            values = [value * F.get(listed, index) for value, index in zip(values, indices)]
+
+        sparse = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(len(scales)).alias("size"),
+            F.array(*indices).alias("indices"),
+            F.array(*values).alias("values"),
+        )
+        rows, folder = compiled_apart(indexed).select(sparse.alias("features"), *keep), scratch_folder(spark, "vectors")
+        rows_per_file = max(self.rows // spark.sparkContext.defaultParallelism + 1, MIN_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+        schema = StructType([StructField("features", VectorUDT()), *rows.schema.fields[1:]])
+        vectors = spark.read.schema(schema).parquet(folder)
+        if scaled_in_plan:
+            return vectors
+        scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="_unscaled", outputCol="features")
+        return scaler.transform(vectors.withColumnRenamed("features", "_unscaled")).drop("_unscaled")
 
     def _filled_numbers(self) -> list[Column]:
         return [F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in self.means.items()]
 
-    def _slot_columns(self) -> list[str]:
-        return [f"_slot_{position}" for position in range(len(self.categories.features))]
-
-    def _dense(self, df: DataFrame, numbers: Sequence[Column], output: str) -> DataFrame:
-        def one_hot(slot: str, size: int) -> Column:
-            marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), F.col(slot).cast("int") + 1, F.lit(1.0))
-            return F.coalesce(marked, F.array_repeat(F.lit(0.0), size))
-
-        slots = self._slot_columns()
-        blocks = [F.array(*numbers).cast("array<double>"), *map(one_hot, slots, self.categories.sizes)]
-        return self.categories.attach(df, slots).withColumn(output, F.concat(*blocks)).drop(*slots)
-
-    def _sparse(self, df: DataFrame, numbers: Sequence[Column], output: str) -> DataFrame:
-        def index(slot: str, size: int) -> Column:
-            # Unseen categories take an extra last index, which the encoder drops. Stating the number
-            # of indices saves the encoder a pass over the data.
-            known_size = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            return F.coalesce(F.col(slot), F.lit(float(size))).alias(slot, metadata=known_size)
-
-        slots = self._slot_columns()
-        number_columns = [f"_number_{position}" for position in range(len(numbers))]
-        indexed = self.categories.attach(df, slots).select(
-            *df.columns,
-            *[number.alias(name) for number, name in zip(numbers, number_columns)],
-            *map(index, slots, self.categories.sizes),
-        )
-        blocks = [f"{slot}_block" for slot in slots]
-        encoded = OneHotEncoder(inputCols=slots, outputCols=blocks).fit(indexed).transform(indexed)
-        assembled = VectorAssembler(inputCols=number_columns + blocks, outputCol=output).transform(encoded)
-        return assembled.select(*df.columns, output)
+    def _with_slots(self, df: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """For each text feature, the slot of the row's category within that feature."""
+        names = [f"_slot_{position}" for position in range(len(self.categories.features))]
+        return self.categories.attach(df, names), [F.col(name).cast("int") for name in names]
+
+
+def _deviation_when_filled(number: Column) -> Column:
+    """Nulls that take the mean count as rows but add nothing to the squared distances."""
+    return F.sqrt(sample_variance(number) * F.try_divide(F.count(number) - 1, F.count("*") - 1))
 
 
 def learn_encoding(
@@ -116,7 +127,7 @@ def learn_encoding(
     schema = train.schema
     numbers = [name for name in features if isinstance(schema[name].dataType, NumericType) and name not in categorical]
     texts = [name for name in features if name not in numbers]
-    moments = [F.struct(F.avg(name), sample_deviation(F.col(name))) for name in numbers]
+    moments = [F.struct(F.avg(name), _deviation_when_filled(F.col(name))) for name in numbers]
 
     # The two passes read different columns.
     (rows, *by_number), categories = run_together(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowcast.functions.arithmetic import row_total
 from rowcast.models.base import CONTRIBUTIONS, Model
 from rowcast.operators.moments import PairMoments, collect_moments
-from rowcast.session import local_frame
+from rowcast.session import compiled_apart, local_frame
 
 # Directions with less than this share of the largest variance count as exact overlaps of features.
 OVERLAP_TOLERANCE = 1e-12
@@ -38,16 +38,16 @@ class LinearModel(Model):
 
     def distances(self) -> list[Column]:
         """Each feature's signed distance from its training mean; 0 for a null."""
-        return [F.coalesce(F.col(name).cast("double") - mean, F.lit(0.0)) for name, mean in zip(self.features, self.means)]
+        return [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(self.features, self.means)]
 
     def _contributions(self) -> list[Column]:
         return [distance * coefficient for distance, coefficient in zip(self.distances(), self.coefficients)]
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
-        return df.withColumn(output, row_total(self._contributions()) + self.baseline)
+        return compiled_apart(df).withColumn(output, row_total(self._contributions()) + self.baseline)
 
     def explain(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(CONTRIBUTIONS, F.array(*self._contributions()))
+        return compiled_apart(df).withColumn(CONTRIBUTIONS, F.array(*self._contributions()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         terms = enumerate(zip(self.features, self.means, self.coefficients))

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.arithmetic import row_total
 from rowcast.functions.labels import DEFAULT_THRESHOLD, value_label
-from rowcast.models.base import CONTRIBUTIONS, Model, on_all_cores
+from rowcast.models.base import CONTRIBUTIONS, Model
 from rowcast.models.categories import Categories, read_categories
-from rowcast.models.encoding import MAX_DENSE_SLOTS, Encoding, learn_encoding
-from rowcast.session import checkpoint, local_frame, run_together
+from rowcast.models.encoding import Encoding, learn_encoding
+from rowcast.session import local_frame, run_together
 
 PROBABILITY = "probability"
 
 # Just enough to make coefficients unique, and finite for a category whose rows all share a label.
 SLIGHT_PENALTY = 1e-5
+NEWTON_MAX_SLOTS = 512
 NEWTON_STEPS = 25
 NEWTON_TOLERANCE = 0.01
 GRADIENT_STEPS = 500
+GRADIENT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -146,12 +148,8 @@ def fit_logistic_path(
         smoothed_log_odds = math.log((mass[1] + 0.5) / (mass[0] + 0.5))
         return [_to_model(label, encoding, smoothed_log_odds, 0.0)] * len(penalties)
 
-    examples = encoding.standardized(on_all_cores(train), "_features").select(
-        F.col("_features").alias("features"),
-        F.col(label).cast("double").alias("label"),
-        value_label(F.col(label), weights).alias("weight"),
-    )
-    examples = checkpoint(examples)
+    target = F.col(label).cast("double").alias("label")
+    examples = encoding.write_vectors(train, target, value_label(F.col(label), weights).alias("weight"))
     solutions = run_together(spark, [partial(_solve, examples, encoding.width, penalty) for penalty in penalties])
     return [_to_model(label, encoding, *solution) for solution in solutions]
 
@@ -163,7 +161,7 @@ def _solve(examples: DataFrame, width: int, penalty: float | None) -> tuple[floa
     of the width, though, and MLlib rescales its penalty in every step, so it serves only narrow fits
     without a stated penalty.
     """
-    if penalty is None and width <= MAX_DENSE_SLOTS:
+    if penalty is None and width <= NEWTON_MAX_SLOTS:
         fit = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=SLIGHT_PENALTY, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
         ).fit(examples)
@@ -175,6 +173,7 @@ def _solve(examples: DataFrame, width: int, penalty: float | None) -> tuple[floa
         regParam=SLIGHT_PENALTY if penalty is None else penalty,
         standardization=False,
         maxIter=GRADIENT_STEPS,
+        tol=GRADIENT_TOLERANCE,
     ).fit(examples)
     return fit.intercept, fit.coefficients.toArray()
 

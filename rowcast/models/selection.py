@@ -15,8 +15,8 @@ from rowcast.models.logistic import fit_logistic_path
 from rowcast.models.metrics import balanced_log_loss, regression_metrics
 from rowcast.operators.moments import PairMoments, collect_moments
 from rowcast.operators.prepare import SPLIT_FLAG
-from rowcast.operators.reshape import stack, with_every_column
-from rowcast.session import local_frame
+from rowcast.operators.reshape import per_column, stack, with_every_column
+from rowcast.session import compiled_apart, local_frame
 
 R_SQUARED_TIE = 1e-9
 
@@ -36,14 +36,13 @@ def cross_validate_linear(df: DataFrame, label: str, features: Sequence[str], ke
     models = [linear_from_moments(moments, label, features) for moments in others]
 
     def of_fold(values: Sequence[float]) -> Column:
-        return F.lit(np.array(values))[fold]
+        return F.get(F.lit(np.array(values)), fold)
 
     means, coefficients = zip(*[model.means for model in models]), zip(*[model.coefficients for model in models])
-    contributions = [
-        F.coalesce(F.col(name) - of_fold(mean), F.lit(0.0)) * of_fold(coefficient)
-        for name, mean, coefficient in zip(features, means, coefficients)
-    ]
-    scored = labelled.withColumn("_predicted", row_total(contributions) + of_fold([model.baseline for model in models]))
+    distances = {name: F.coalesce(F.col(name) - of_fold(mean), F.lit(0.0)) for name, mean in zip(features, means)}
+    effect = row_total(F.col(name) * of_fold(coefficient) for name, coefficient in zip(features, coefficients))
+    centred = compiled_apart(compiled_apart(labelled).withColumns(distances))
+    scored = centred.withColumn("_predicted", effect + of_fold([model.baseline for model in models]))
     train_rows = of_fold([moments.pairs[-1, -1] for moments in others]).cast("bigint")
     metrics = regression_metrics(F.col(label), F.col("_predicted"))
     return scored.groupBy(fold).agg(train_rows.alias("train_rows"), F.count("*").alias("test_rows"), *metrics)
@@ -103,7 +102,7 @@ def penalty_search(
     log_odds = with_every_column(stack(scored, trials, "double", keep=[label, "_validates"]), trials)
     losses = log_odds.groupBy("column_no").agg(
         (F.col("column_no") + 1).cast("bigint").alias("trial"),
-        F.lit(np.array(penalties, dtype=float))[F.col("column_no")].alias("penalty"),
+        per_column(np.array(penalties, dtype=float)).alias("penalty"),
         F.count_if(is_fitted).alias("fit_rows"),
         F.count_if(is_validation).alias("validation_rows"),
         balanced_log_loss(F.when(is_fitted, F.col(label)), F.col("value")).alias("fit_loss"),

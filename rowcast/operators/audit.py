@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.numerals import safe_cast
-from rowcast.operators.reshape import aggregate_columns, column_name, for_sketching, stack, with_every_column
+from rowcast.operators.reshape import aggregate_columns, for_sketching, per_column, stack, with_every_column
 from rowcast.operators.running import top_rows
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
@@ -45,7 +45,7 @@ def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     columns = list(types)
     text, rows = F.col("value"), F.col("count")
-    target_type = column_name([types[name] for name in columns])
+    target_type = per_column([types[name] for name in columns])
     converts = F.coalesce(
         *[F.when(target_type == wanted, safe_cast(text, wanted).isNotNull()) for wanted in sorted(set(types.values()))]
     )
@@ -60,7 +60,7 @@ def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         top_failure["value"].alias("top_failure"),
         (-top_failure["rank"]).alias("top_failure_rows"),
     )
-    named = audit.select(column_name(columns).alias("column_name"), target_type.alias("target_type"), "*")
+    named = audit.select(per_column(columns).alias("column_name"), target_type.alias("target_type"), "*")
     return named.drop("column_no").fillna(0)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.arithmetic import row_total
 from rowcast.functions.statistics import sample_variance
+from rowcast.operators.audit import row_count
 from rowcast.operators.prepare import SPLIT_FLAG
-from rowcast.operators.quantiles import exact_quantiles
-from rowcast.operators.reshape import aggregate_columns, named_columns, stack, with_every_column
+from rowcast.operators.quantiles import quantiles_of_runs, value_runs
+from rowcast.operators.reshape import aggregate_columns, named_columns, per_column, stack, with_every_column
 
 # The share given to a bin that one side lacks, which keeps its logarithm finite.
 MIN_BIN_SHARE = 0.0001
@@ -39,20 +40,24 @@ def population_stability(known: DataFrame, new: DataFrame, columns: Sequence[str
 
     Bins are cut at the exact quantiles of the ``known`` rows, and nulls have a bin of their own.
     """
+    runs = value_runs(known, columns, bins)
     edges = np.full((len(columns), bins - 1), np.inf)
-    for name, quantiles in exact_quantiles(known, columns, bins).collect():
-        edges[list(columns).index(name)] = quantiles
+    for column_no, *quantiles in runs.groupBy("column_no").agg(*quantiles_of_runs(bins)).collect():
+        edges[column_no] = quantiles
 
-    value, is_new = F.col("value"), F.col("is_new")
-    values = stack(known, columns, "double", [F.lit(False).alias("is_new")]).unionByName(
-        stack(new, columns, "double", [F.lit(True).alias("is_new")])
-    )
-    bin_no = row_total((value > F.lit(edge)[F.col("column_no")]).cast("int") for edge in edges.T)
-    binned = values.groupBy("column_no", bin_no.alias("bin_no")).agg(
-        F.count_if(~is_new).alias("known_rows"),
-        F.count_if(is_new).alias("new_rows"),
-        F.sum(F.when(~is_new, value)).alias("known_sum"),
-        F.sum(F.when(is_new, value)).alias("new_sum"),
+    # No run spans an edge, so the known rows are binned a run at a time.
+    value, rows = F.col("value"), F.col("rows")
+    known_sum = (rows * F.col("middle") + F.col("distance")).alias("known_sum")
+    known_values = runs.select("column_no", F.col("low").alias("value"), rows.alias("known_rows"), known_sum)
+    by_column = with_every_column(runs, columns).groupBy("column_no")
+    known_nulls = by_column.agg((row_count(known) - F.coalesce(F.sum(rows), F.lit(0))).alias("known_rows"))
+    new_values = stack(new, columns, "double").withColumns({"new_rows": F.lit(1), "new_sum": value})
+    bin_no = row_total((value > per_column(edge)).cast("int") for edge in edges.T)
+    binned = (
+        known_values.unionByName(known_nulls.where(F.col("known_rows") > 0), allowMissingColumns=True)
+        .unionByName(new_values, allowMissingColumns=True)
+        .groupBy("column_no", bin_no.alias("bin_no"))
+        .agg(*[F.sum(name).alias(name) for name in ("known_rows", "known_sum", "new_rows", "new_sum")])
     )
 
     def share(side: str) -> Column:

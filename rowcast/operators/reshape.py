@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ def stack(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence
     return wide.select(F.posexplode_outer("_values").alias("column_no", "value"), *wide.columns[1:])
 
 
-def column_name(columns: Sequence[str], position: str = "column_no") -> Column:
-    """The name of the stacked column at ``position``."""
-    return F.lit(list(columns))[F.col(position)]
+def per_column(values: Sequence[object] | np.ndarray) -> Column:
+    """The entry of ``values``, such as a name or a constant, that belongs to the row's ``column_no``."""
+    return F.get(F.lit(values if isinstance(values, np.ndarray) else list(values)), "column_no")
 
 
 def with_every_column(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def with_every_column(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def named_columns(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no`` by a leading ``column_name``."""
-    return by_position.select(column_name(columns).alias("column_name"), "*").drop("column_no")
+    return by_position.select(per_column(columns).alias("column_name"), "*").drop("column_no")
 
 
 def aggregate_columns(

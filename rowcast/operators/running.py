@@ -16,7 +16,7 @@ from rowcast.functions.arithmetic import tile_at
 from rowcast.session import checkpoint
 
 # A group with more rows than this is spread over several tasks.
-LARGE_GROUP_ROWS = 40_000
+LARGE_GROUP_ROWS = 100_000
 
 
 def running_totals(

@@ -26,6 +26,8 @@ def build_session(app_name: str = "rowcast", settings: dict[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording a call site for every column operation slows the building of wide plans fourfold.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -64,6 +66,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def compiled_apart(df: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, with whatever follows generated as a separate Java method.
+
+    Spark fuses neighbouring projections into one method, and the JVM only interprets methods above
+    8,000 bytes, at a third of the speed. A ``coalesce`` that merges nothing ends the fusion.
+    """
+    return df.coalesce(2**24)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as coefficients, as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

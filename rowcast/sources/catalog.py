@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Make ``table`` name the Parquet data at ``path``, without copying it."""
-    schema = schema or spark.read.parquet(path).schema
+    schema = (schema or spark.read.parquet(path).schema).toNullable()
     if not _is_registered(spark, table):
         return spark.catalog.createTable(table, path, "parquet", schema)
     if spark.table(table).schema.simpleString() == schema.simpleString():
@@ -73,13 +73,17 @@ def _is_registered(spark: SparkSession, table: str) -> bool:
     return True
 
 
+def new_version_folder(spark: SparkSession, table: str) -> str:
+    """An unused folder for the next content of ``table``. Fails at once if the name cannot be taken."""
+    _is_registered(spark, table)
+    return f"{table_folder(spark, table)}/{unique_name('version')}"
+
+
 def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Store ``df`` as the whole content of ``table`` and return the stored rows."""
-    spark = df.sparkSession
-    _is_registered(spark, table)
-    version = f"{table_folder(spark, table)}/{unique_name('version')}"
+    version = new_version_folder(df.sparkSession, table)
     df.write.parquet(version)
-    return register_table(spark, table, version, df.schema.toNullable())
+    return register_table(df.sparkSession, table, version, df.schema)
 
 
 def replace_tables(

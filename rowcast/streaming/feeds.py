@@ -113,3 +113,14 @@ def keep_table_current(
 
     with _writer(aggregate, settings) as writer:
         return writer.outputMode("complete").foreachBatch(publish).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
