@@ -15,9 +15,9 @@ import pyarrow.parquet as pq
 ODD_NUMERALS = [
     *["\t3\n", "\x0b1\x0c", "-0", "+0", "007", "1.", ".5", "-.5E+1", "1e-400", "9223372036854775807"],
     *["9223372036854775808", "1e999", "Infinity", "nan", "1d", "1f", "0x10", "1_0", "\x012", "1 2", "-", ".", "e5"],
-    *[" 2", "٣", "", " "],
+    *["\u00a02", "\u0663", "", " "],
 ]
-ODD_CATEGORIES = ["", " ", "null", "NA", "it's", "back\\slash", "～", "\U0001f600", "é", "é", "x" * 6000]
+ODD_CATEGORIES = ["", " ", "null", "NA", "it's", "back\\slash", "\uff5e", "\U0001f600", "\u00e9", "e\u0301", "x" * 6000]
 BROKEN_LINES = [
     lambda line: "",
     lambda line: "  \t",
