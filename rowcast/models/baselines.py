@@ -33,7 +33,8 @@ def evaluate_mean_baselines(split: DataFrame, label: str, segment: Sequence[Colu
     predictions = {"overall_mean": F.lit(overall_mean), "segment_mean": F.coalesce("segment_mean", F.lit(overall_mean))}
     predicted = lookup_join(held_out_rows(labelled), key, means, segment_count).withColumns(predictions)
     metrics = [F.count("is_row").alias("test_rows"), *regression_metrics(F.col(label), F.col("value"))]
-    return aggregate_columns(predicted, list(predictions), *metrics, keep=[label]).withColumnRenamed("column_name", "model")
+    by_model = aggregate_columns(predicted, list(predictions), *metrics, keep=[label])
+    return by_model.withColumnRenamed("column_name", "model")
 
 
 def evaluate_rate_baseline(split: DataFrame, label: str, segment: Sequence[Column]) -> DataFrame:

@@ -69,15 +69,14 @@ class Encoding:
     def write_vectors(self, train: DataFrame, *keep: Column) -> DataFrame:
         """The training rows as MLlib ``features`` and the ``keep`` columns, stored in the shared folder.
 
-        A vector holds the non-constant slots times their ``scales``, with the numbers centred. It is
-        written in the Parquet layout of a sparse vector, which takes a fraction of the time that
-        encoders and assemblers need, and the solver's passes then survive the loss of executors.
+        A vector holds 1 for the intercept and then the non-constant slots times their ``scales``, with
+        the numbers centred. It is written in the Parquet layout of a sparse vector, which takes a
+        fraction of the time that encoders and assemblers need, and outlives lost executors.
         """
-        spark, scales = train.sparkSession, self.scales[self.scales > 0]
+        spark, scales = train.sparkSession, np.append(1.0, self.scales[self.scales > 0])
         indexed, slots = self._with_slots(train)
-        numbers = [
-            number - self.means[name] for name, number in zip(self.means, self._filled_numbers()) if self.deviations[name]
-        ]
+        filled = dict(zip(self.means, self._filled_numbers()))
+        numbers = [F.lit(1.0), *[filled[name] - mean for name, mean in self.means.items() if self.deviations[name]]]
         varying = [(slot, size) for slot, size in zip(slots, self.categories.sizes) if size > 1]
         first_slots = accumulate((size for _, size in varying), initial=len(numbers))
         indices = [*map(F.lit, range(len(numbers))), *[slot + first for (slot, _), first in zip(varying, first_slots)]]

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,12 @@ PROBABILITY = "probability"
 
 # Just enough to make coefficients unique, and finite for a category whose rows all share a label.
 SLIGHT_PENALTY = 1e-5
+
+# Newton's method takes about six passes where L-BFGS takes sixty, but its cost grows with the square
+# of the number of slots. It stops when no coefficient moves by more than the tolerance.
 NEWTON_MAX_SLOTS = 512
-NEWTON_STEPS = 25
-NEWTON_TOLERANCE = 0.01
+NEWTON_STEPS = 30
+NEWTON_TOLERANCE = 1e-3
 GRADIENT_STEPS = 500
 GRADIENT_TOLERANCE = 1e-9
 
@@ -88,7 +92,8 @@ class LogisticModel(Model):
             kind = "number" if name in self.number_coefficients else "text"
             terms.append((kind, position, name, mean, self.number_coefficients.get(name), None, None))
         categories = self.category_coefficients.to_table(spark).withColumn("term", F.lit("category"))
-        return local_frame(spark, terms, self.TABLE_SCHEMA).coalesce(1).unionByName(categories, allowMissingColumns=True)
+        features = local_frame(spark, terms, self.TABLE_SCHEMA).coalesce(1)
+        return features.unionByName(categories, allowMissingColumns=True)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
@@ -117,12 +122,12 @@ def fit_logistic(
     features: Sequence[str],
     categorical: Sequence[str] = (),
     balance: bool = True,
-    penalty: float | None = None,
+    penalty: float = SLIGHT_PENALTY,
 ) -> LogisticModel:
     """Fit on the rows whose label is 0 or 1.
 
-    With a ``penalty``, minimise the mean loss plus ``penalty / 2`` times the squared coefficients of
-    the standardised slots. Without one, the fit is as good as unpenalised.
+    It minimises the mean loss plus ``penalty / 2`` times the squared coefficients of the standardised
+    slots. The default is as good as unpenalised.
     """
     return fit_logistic_path(train, label, features, [penalty], categorical, balance)[0]
 
@@ -131,7 +136,7 @@ def fit_logistic_path(
     train: DataFrame,
     label: str,
     features: Sequence[str],
-    penalties: Sequence[float | None],
+    penalties: Sequence[float],
     categorical: Sequence[str] = (),
     balance: bool = True,
 ) -> list[LogisticModel]:
@@ -150,32 +155,40 @@ def fit_logistic_path(
 
     target = F.col(label).cast("double").alias("label")
     examples = encoding.write_vectors(train, target, value_label(F.col(label), weights).alias("weight"))
-    solutions = run_together(spark, [partial(_solve, examples, encoding.width, penalty) for penalty in penalties])
+    solve = partial(_solve, examples, int(np.count_nonzero(encoding.scales)), encoding.rows)
+    solutions = run_together(spark, [partial(solve, penalty) for penalty in penalties])
     return [_to_model(label, encoding, *solution) for solution in solutions]
 
 
-def _solve(examples: DataFrame, width: int, penalty: float | None) -> tuple[float, np.ndarray]:
-    """The intercept and the coefficients of the standardised slots.
+def _solve(examples: DataFrame, slots: int, total_weight: float, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and the coefficients of the standardised slots."""
+    fit = None
+    if slots <= NEWTON_MAX_SLOTS:
+        newton = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", fitIntercept=False, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
+        )
+        fit = newton.fit(examples.unionByName(_penalty_rows(examples.sparkSession, slots, penalty * total_weight)))
+    if fit is None or fit.summary.numIterations >= NEWTON_STEPS:
+        fit = LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=GRADIENT_STEPS, tol=GRADIENT_TOLERANCE
+        ).fit(examples)
+    coefficients = fit.coefficients.toArray()
+    return fit.intercept + float(coefficients[0]), coefficients[1:]
+
 
-    Newton's method takes about five passes where L-BFGS takes fifty. Its cost grows with the square
-    of the width, though, and MLlib rescales its penalty in every step, so it serves only narrow fits
-    without a stated penalty.
+def _penalty_rows(spark: SparkSession, slots: int, strength: float) -> DataFrame:
+    """One extra example per slot, whose loss is ``strength / 2`` times the slot's squared coefficient.
+
+    MLlib's Newton solver rescales its own penalty in every step, so the penalty enters as data instead
+    (Greenland and Christensen, 2001). Near log-odds z = 0, the loss of label 0.5 grows by z**2 / 8.
     """
-    if penalty is None and width <= NEWTON_MAX_SLOTS:
-        fit = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=SLIGHT_PENALTY, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
-        ).fit(examples)
-        if fit.summary.numIterations < NEWTON_STEPS:
-            return fit.intercept, fit.coefficients.toArray()
-    fit = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        regParam=SLIGHT_PENALTY if penalty is None else penalty,
-        standardization=False,
-        maxIter=GRADIENT_STEPS,
-        tol=GRADIENT_TOLERANCE,
-    ).fit(examples)
-    return fit.intercept, fit.coefficients.toArray()
+    size = 1e-4
+    vector = F.array_insert(F.array_repeat(F.lit(0.0), slots), F.col("id").cast("int") + 2, F.lit(size))
+    return spark.range(slots, numPartitions=1).select(
+        array_to_vector(vector).alias("features"),
+        F.lit(0.5).alias("label"),
+        F.lit(4 * strength / size**2).alias("weight"),
+    )
 
 
 def _to_model(label: str, encoding: Encoding, intercept: float, standardized: np.ndarray | float) -> LogisticModel:

@@ -38,9 +38,8 @@ def evaluate_regressor(model: Model, test: DataFrame) -> DataFrame:
 def errors_by_segment(model: Model, test: DataFrame, segment: Column, overall: str = "all") -> DataFrame:
     """Unrounded ``bias``, ``mae`` and ``rmse`` in each ``segment``, and in one more row for all."""
     scored = model.score(test.where(F.col(model.label).isNotNull()), "_predicted")
-    errors = scored.select(segment.alias("_segment"), model.label, (F.col("_predicted") - F.col(model.label)).alias("_error"))
-    error = F.col("_error")
-    by_segment = errors.rollup("_segment").agg(
+    error = F.col("_predicted") - F.col(model.label)
+    by_segment = scored.withColumn("_segment", segment).rollup("_segment").agg(
         F.when(F.grouping("_segment") == 1, overall).otherwise(F.col("_segment")).alias("segment"),
         F.count("*").alias("test_rows"),
         F.avg(model.label).alias("mean_label"),

@@ -42,13 +42,14 @@ def cross_validate_linear(df: DataFrame, label: str, features: Sequence[str], ke
     distances = {name: F.coalesce(F.col(name) - of_fold(mean), F.lit(0.0)) for name, mean in zip(features, means)}
     effect = row_total(F.col(name) * of_fold(coefficient) for name, coefficient in zip(features, coefficients))
     centred = compiled_apart(compiled_apart(labelled).withColumns(distances))
-    scored = centred.withColumn("_predicted", effect + of_fold([model.baseline for model in models]))
     train_rows = of_fold([moments.pairs[-1, -1] for moments in others]).cast("bigint")
+    baseline = F.when(train_rows > 0, of_fold([model.baseline for model in models]))
+    scored = centred.withColumn("_predicted", baseline + effect)
     metrics = regression_metrics(F.col(label), F.col("_predicted"))
     return scored.groupBy(fold).agg(train_rows.alias("train_rows"), F.count("*").alias("test_rows"), *metrics)
 
 
-def _r_squared(moments: PairMoments, center: np.ndarray, chosen: Sequence[int], coefficients: np.ndarray) -> float | None:
+def _r_squared(moments: PairMoments, center: np.ndarray, chosen: list[int], coefficients: np.ndarray) -> float | None:
     """The share of the label's variance that a fit around ``center`` explains in these rows."""
     label_spread = moments.square[-1, -1]
     if label_spread <= 0:

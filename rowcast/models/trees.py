@@ -133,7 +133,8 @@ class BoostedModel(Model):
     @classmethod
     def from_table(cls, table: DataFrame) -> BoostedModel:
         rows = sorted(table.collect(), key=lambda row: row.position)
-        (baseline,), features, nodes = ([row for row in rows if row.term == term] for term in ("baseline", "feature", "node"))
+        baseline = next(row for row in rows if row.term == "baseline")
+        features, nodes = ([row for row in rows if row.term == term] for term in ("feature", "node"))
         return cls(
             baseline.name,
             baseline.value,

@@ -100,6 +100,11 @@ def csv_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return csv.load_report(read_source(spark, folder, CSV_LINES), SCHEMA)
 
 
+def customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The table's number of rows and of columns."""
+    return reports.customer_count(_subscribers(spark, folder))
+
+
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The table's size and its first five rows."""
     return reports.table_preview(_subscribers(spark, folder))

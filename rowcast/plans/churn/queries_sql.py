@@ -56,9 +56,14 @@ def _rate_by(column: str) -> str:
     """
 
 
+def _one_hot(column: str) -> str:
+    return f"[(slot IS NOT DISTINCT FROM split.{column})::DOUBLE FOR slot IN learned.{column}]"
+
+
 def _roc_auc(average_rank: str) -> str:
     churners, stayers = "sum(churn_label)", "sum(1 - churn_label)"
-    return f"(sum({average_rank} * churn_label) - {churners} * ({churners} + 1) / 2) / nullif({churners} * {stayers}, 0)"
+    ordered_pairs = f"sum({average_rank} * churn_label) - {churners} * ({churners} + 1) / 2"
+    return f"({ordered_pairs}) / nullif({churners} * {stayers}, 0)"
 
 
 SPLIT_TABLE = f"{_SUBSCRIBERS} SELECT * FROM split"
@@ -100,6 +105,8 @@ SELECT file_name, count(*) AS total_lines, count(*) FILTER (fate = 'skipped') AS
 FROM lines GROUP BY file_name
 """
 
+CUSTOMER_COUNT = f"SELECT count(*) AS total_customers, {len(COLUMNS)}::BIGINT AS column_count FROM subscribers"
+
 TABLE_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY {", ".join(f"{name} NULLS LAST" for name in COLUMNS)}) AS row_no,
     count(*) OVER () AS total_customers, {len(COLUMNS)}::BIGINT AS column_count, *
@@ -169,7 +176,8 @@ FROM segments QUALIFY row_no <= 30
 
 FEATURE_AUC = f"""{_SUBSCRIBERS},
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY name ORDER BY value) + (count(*) OVER (PARTITION BY name, value) - 1) / 2 AS place
+    SELECT *,
+        rank() OVER (PARTITION BY name ORDER BY value) + (count(*) OVER (PARTITION BY name, value) - 1) / 2 AS place
     FROM ({stacked("split", NUMBER_FEATURES, keep="churn_label")}) WHERE value IS NOT NULL
 )
 SELECT name AS feature, sum(churn_label)::BIGINT AS churners, sum(1 - churn_label)::BIGINT AS stayers,
@@ -185,7 +193,7 @@ learned AS (
 )
 SELECT customer_id, churn_label, is_train, flatten([
     [{", ".join(f"coalesce(split.{name}, learned.{name}, 0)::DOUBLE" for name in NUMBER_FEATURES)}],
-    {", ".join(f"[(slot IS NOT DISTINCT FROM split.{name})::DOUBLE FOR slot IN learned.{name}]" for name in TEXT_FEATURES)}
+    {", ".join(map(_one_hot, TEXT_FEATURES))}
 ]) AS features
 FROM split, learned
 """

@@ -213,6 +213,12 @@ def boosted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return limit_models.held_out_predictions(model, split)
 
 
+def linear_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear model's R-squared, mean absolute error and root mean squared error on held-out accounts."""
+    split = _split(spark, folder)
+    return metrics.evaluate_regressor(fit_linear_limit(split), held_out_rows(split))
+
+
 def boosting_history(spark: SparkSession, folder: str) -> DataFrame:
     """The error curve that decides where boosting stops."""
     return fit_boosted_limit(_split(spark, folder)).history_table(spark)

@@ -40,10 +40,12 @@ def percent(part: str, whole: str) -> str:
 def correlation(a: str, b: str) -> str:
     """Pearson's coefficient; NULL if either side is constant on the complete pairs."""
     complete = f"FILTER ({a} IS NOT NULL AND {b} IS NOT NULL)"
-    return f"CASE WHEN count(DISTINCT {a}) {complete} > 1 AND count(DISTINCT {b}) {complete} > 1 THEN corr({a}, {b}) END"
+    both_vary = f"count(DISTINCT {a}) {complete} > 1 AND count(DISTINCT {b}) {complete} > 1"
+    return f"CASE WHEN {both_vary} THEN corr({a}, {b}) END"
 
 
 def stacked(table: str, columns: list[str], value_type: str = "DOUBLE", keep: str = "") -> str:
     """One row per row of ``table`` and column, as ``name`` and ``value``, with the ``keep`` columns."""
     rest = f", {keep}" if keep else ""
-    return " UNION ALL ".join(f"SELECT '{name}' AS name, {name}::{value_type} AS value{rest} FROM {table}" for name in columns)
+    selects = [f"SELECT '{name}' AS name, {name}::{value_type} AS value{rest} FROM {table}" for name in columns]
+    return " UNION ALL ".join(selects)

@@ -8,8 +8,10 @@ the current one until the storage's retention rules expire them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,7 +45,7 @@ def table_folder(spark: SparkSession, table: str) -> str:
     """The folder that holds the files of ``table``, inside its namespace's location."""
     namespace, _, name = table.rpartition(".")
     location = spark.catalog.getDatabase(quoted(namespace or spark.catalog.currentDatabase())).locationUri
-    return f"{location.rstrip('/')}/{name}"
+    return f"{unquote(location).rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -54,6 +56,9 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Make ``table`` name the Parquet data at ``path``, without copying it."""
+    if not urlparse(path).scheme:
+        # The catalog would resolve a relative path against the namespace's location.
+        path = os.path.abspath(path)
     schema = (schema or spark.read.parquet(path).schema).toNullable()
     if not _is_registered(spark, table):
         return spark.catalog.createTable(table, path, "parquet", schema)

@@ -51,7 +51,7 @@ def empty(small, tmp_path_factory) -> str:
     return write_first_rows(small, tmp_path_factory.mktemp("empty"), 0)
 
 
-@pytest.fixture(params=["usual", "awkward"])
+@pytest.fixture(scope="module", params=["usual", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 

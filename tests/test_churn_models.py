@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from rowcast.models.explain import explain_globally
-from rowcast.models.metrics import lift_table, threshold_sweep
+from rowcast.models.logistic import SLIGHT_PENALTY
 from rowcast.operators.prepare import held_out_rows
 from rowcast.plans.churn import classifier, queries, queries_sql
 from rowcast.plans.churn.subscribers import KEY, LABEL, NUMBER_FEATURES, TEXT_FEATURES, split_subscribers
@@ -18,19 +20,19 @@ from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def train(usual):
+def train(folder):
     with_draw = f"SELECT *, {key_hash(KEY)} / 2 ^ 32 AS draw FROM ({queries_sql.SPLIT_TABLE}) WHERE is_train"
-    return run_sql(usual, with_draw).df()
+    return run_sql(folder, with_draw).df()
 
 
 @pytest.fixture(scope="module")
 def exact(train):
-    return ExactLogistic(train, LABEL, NUMBER_FEATURES, TEXT_FEATURES)
+    return ExactLogistic(train, LABEL, NUMBER_FEATURES, TEXT_FEATURES, SLIGHT_PENALTY)
 
 
 @pytest.fixture(scope="module")
-def split(spark, usual):
-    return split_subscribers(read_source(spark, usual, queries.SUBSCRIBERS))
+def split(spark, folder):
+    return split_subscribers(read_source(spark, folder, queries.SUBSCRIBERS))
 
 
 @pytest.fixture(scope="module")
@@ -48,25 +50,38 @@ def scored(model, held_out):
     return model.predict(held_out).toPandas()
 
 
-def test_probabilities_are_close_to_the_unpenalised_fit(exact, scored):
+# The awkward rows have so many rare categories that they have no finite unpenalised optimum.
+@pytest.mark.parametrize("folder", ["usual"], indirect=True)
+def test_the_size_of_the_slight_penalty_hardly_matters(model, held_out, train, scored):
+    unpenalised = ExactLogistic(train, LABEL, NUMBER_FEATURES, TEXT_FEATURES)
+    assert np.abs(scored.probability - unpenalised.probability(scored)).mean() < 0.001
+
+    distinct = ["gender", "senior_citizen", "partner", "dependents", "contract", "paperless_billing", "payment_method"]
+    penalised = ExactLogistic(train, LABEL, NUMBER_FEATURES, TEXT_FEATURES, penalty=0.001)
+    attributions = explain_globally(model, held_out).toPandas().set_index("feature").attribution
+    np.testing.assert_allclose(attributions[distinct], penalised.contributions(scored).abs().mean()[distinct], 0, 0.05)
+
+
+def test_probabilities_are_those_of_the_converged_fit(exact, scored):
     assert np.abs(scored.probability - exact.probability(scored)).mean() < 0.001
     assert (scored.predicted_churn_label == (scored.probability >= 0.5)).all()
 
 
-def test_stored_classifier_scores_like_the_fitted_one(spark, usual, model, held_out):
-    result = queries.classifier_scores(spark, usual)
+def test_stored_classifier_scores_like_the_fitted_one(spark, folder, model, held_out):
+    result = queries.classifier_scores(spark, folder)
     assert_same_rows(result.collect(), model.predict(held_out).select(*result.columns).collect())
 
 
-def test_evaluation_counts_every_pair(spark, usual, scored):
-    expected = {name: round(value, 4) for name, value in classifier_scores(scored[LABEL].values, scored.probability.values).items()}
-    result = queries.classifier_evaluation(spark, usual).first().asDict()
+def test_evaluation_counts_every_pair(spark, folder, scored):
+    scores = classifier_scores(scored[LABEL].values, scored.probability.values)
+    expected = {name: math.floor(value * 1e4 + 0.5) / 1e4 for name, value in scores.items()}
+    result = queries.classifier_evaluation(spark, folder).first().asDict()
     assert result == {"test_rows": len(scored), "test_churners": scored[LABEL].sum(), **expected}
 
 
-def test_study_lists_the_riskiest_customers(spark, usual, scored):
+def test_study_lists_the_riskiest_customers(spark, folder, scored):
     riskiest = scored.sort_values(["probability", KEY], ascending=[False, True]).head(30)
-    result = queries.study(spark, usual).toPandas().sort_values("row_no")
+    result = queries.study(spark, folder).toPandas().sort_values("row_no")
     assert list(result.row_no) == list(range(1, 31))
     assert list(result[KEY]) == list(riskiest[KEY])
     assert list(result.probability_churn_yes) == list(riskiest.probability.round(4))
@@ -74,18 +89,19 @@ def test_study_lists_the_riskiest_customers(spark, usual, scored):
     assert list(result.result) == [{"Yes": "caught", "No": "false alarm"}.get(churn) for churn in riskiest.churn]
 
 
-def test_outcomes_by_contract(model, held_out, scored):
+def test_outcomes_by_contract(spark, folder, scored):
     expected = []
     for contract, rows in scored.groupby("contract", dropna=False):
         left, stayed, flagged = rows.churn == "Yes", rows.churn == "No", rows.probability >= 0.5
         masks = [left, stayed, ~left & ~stayed, left & flagged, left & ~flagged, stayed & flagged, stayed & ~flagged]
         counts = [int(mask.sum()) for mask in masks]
-        expected.append((None if pd.isna(contract) else contract, len(rows), *counts, rows.monthly_charges[flagged].sum()))
-    assert_same_rows(classifier.outcomes_by(model, held_out, "contract").collect(), expected)
+        charges = rows.monthly_charges[flagged].sum()
+        expected.append((None if pd.isna(contract) else contract, len(rows), *counts, charges))
+    assert_same_rows(queries.outcomes_by_contract(spark, folder).collect(), expected)
 
 
-def test_threshold_sweep(model, held_out, scored):
-    sweep = threshold_sweep(model.score(held_out), LABEL, "probability").collect()
+def test_threshold_sweep(spark, folder, scored):
+    sweep = queries.threshold_sweep(spark, folder).collect()
     assert [row.threshold_pct for row in sweep] == list(range(101))
     positives, negatives = (scored[LABEL] == 1).sum(), (scored[LABEL] == 0).sum()
     for row in sweep:
@@ -95,7 +111,7 @@ def test_threshold_sweep(model, held_out, scored):
         assert row[1:] == (positives, negatives, hits, alarms, precision, hits / positives, alarms / negatives)
 
 
-def test_lift_deciles(model, held_out, scored):
+def test_lift_deciles(spark, folder, scored):
     ordered = scored.sort_values(["probability", KEY, LABEL], ascending=[False, True, True])
     expected, reached = [], 0
     for tile, positions in enumerate(np.array_split(np.arange(len(ordered)), 10), start=1):
@@ -103,12 +119,12 @@ def test_lift_deciles(model, held_out, scored):
         reached += labels.sum()
         lift, captured = labels.mean() / scored[LABEL].mean(), 100 * reached / scored[LABEL].sum()
         expected.append((tile, len(labels), int(labels.sum()), probabilities.mean(), lift, captured))
-    assert_same_rows(lift_table(model.score(held_out), LABEL, "probability", KEY).collect(), expected)
+    assert_same_rows(queries.lift_deciles(spark, folder).collect(), expected)
 
 
-def test_longer_contracts_move_all_log_odds_alike(model, held_out, exact, scored):
+def test_longer_contracts_move_all_log_odds_alike(spark, folder, exact, scored):
     monthly = scored[scored.contract == "Monthly"]
-    result = classifier.contract_scenario(model, held_out).toPandas()
+    result = queries.contract_scenario(spark, folder).toPandas()
     np.testing.assert_allclose(result.probability, monthly.probability)
     for column, contract in classifier.LONGER_CONTRACTS.items():
         assert np.abs(result[column] - exact.probability(monthly.assign(contract=contract))).mean() < 0.001
@@ -116,8 +132,8 @@ def test_longer_contracts_move_all_log_odds_alike(model, held_out, exact, scored
         assert np.ptp(np.log(odds_ratio)) < 1e-6
 
 
-def test_reasons_are_the_largest_contributions_and_add_up(model, split, held_out):
-    result = classifier.prediction_reasons(model, held_out).toPandas()
+def test_reasons_are_the_largest_contributions_and_add_up(spark, folder, model, split, held_out):
+    result = queries.prediction_reasons(spark, folder).toPandas()
     contributions = np.array(model.explain(held_out).toPandas().contributions.tolist())
     order = np.argsort(-contributions, axis=1)[:, :3]
     assert (result[["reason_1", "reason_2", "reason_3"]].to_numpy() == np.array(model.features)[order]).all()
@@ -129,17 +145,15 @@ def test_reasons_are_the_largest_contributions_and_add_up(model, split, held_out
     np.testing.assert_allclose(result.baseline, mean_training_log_odds)
 
 
-def test_global_explanation(model, held_out, train, scored):
-    penalised = ExactLogistic(train, LABEL, NUMBER_FEATURES, TEXT_FEATURES, penalty=0.001)
-    expected = penalised.contributions(scored).abs().mean()
-    result = explain_globally(model, held_out).toPandas().set_index("feature")
+def test_global_explanation(spark, folder, exact, scored):
+    expected = exact.contributions(scored).abs().mean()
+    result = queries.global_explanation(spark, folder).toPandas().set_index("feature")
     assert sorted(result.index) == sorted(expected.index)
     assert list(result.row_no) == list(range(1, 20)) and result.attribution.is_monotonic_decreasing
-    distinct = ["gender", "senior_citizen", "partner", "dependents", "contract", "paperless_billing", "payment_method"]
-    np.testing.assert_allclose(result.attribution[distinct], expected[distinct], atol=0.05)
+    np.testing.assert_allclose(result.attribution[expected.index], expected, atol=0.001)
 
 
-def test_penalty_search_reaches_each_optimum(spark, usual, train):
+def test_penalty_search_reaches_each_optimum(spark, folder, train):
     fitted, validation = train[train.draw < 0.56], train[train.draw >= 0.56]
     expected = []
     for trial, penalty in enumerate([0.001, 0.01, 0.1, 1.0], start=1):
@@ -149,6 +163,6 @@ def test_penalty_search_reaches_each_optimum(spark, usual, train):
             for rows in (fitted, validation)
         ]
         expected.append([trial, penalty, len(fitted), len(validation), *losses])
-    result = queries.penalty_search(spark, usual).toPandas()
+    result = queries.penalty_search(spark, folder).toPandas()
     np.testing.assert_allclose(result.drop(columns="chosen"), expected, rtol=1e-6)
     assert list(result.trial[result.chosen]) == [min(expected, key=lambda row: row[-1])[0]]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rowcast.models.explain import explain_boosted_globally, explain_rows
+from rowcast.models.logistic import SLIGHT_PENALTY
 from rowcast.models.store import publish_model
-from rowcast.operators.prepare import held_out_rows
-from rowcast.plans.credit import forecasts, limit_models, queries, queries_sql
+from rowcast.plans.credit import limit_models, queries, queries_sql
 from rowcast.plans.credit.accounts import DEFAULT_FLAG, FEATURES, LABEL, split_accounts
 from rowcast.plans.sql_parts import key_hash
 from rowcast.sources.parquet import read_source
@@ -33,6 +33,13 @@ def test_linear_predictions_are_least_squares(spark, folder):
     np.testing.assert_allclose(result.predicted_credit_limit, predict(test), rtol=1e-6, atol=0.01)
 
 
+def test_linear_evaluation(spark, folder):
+    train, test = (side[side[LABEL].notna()] for side in sides(folder))
+    r_squared, mae, rmse = regression_scores(test[LABEL], least_squares(train, LABEL, FEATURES)[0](test))
+    expected = (len(test), round(r_squared, 4), round(mae, 2), round(rmse, 2))
+    assert queries.linear_evaluation(spark, folder).first() == expected
+
+
 def test_applications_are_scored_once_by_the_stored_model(spark, folder):
     predict, _ = least_squares(sides(folder)[0], LABEL, FEATURES)
     typed = f"SELECT DISTINCT application_id, {queries_sql.TYPED_FEATURES} FROM credit_applications ORDER BY 1"
@@ -42,11 +49,11 @@ def test_applications_are_scored_once_by_the_stored_model(spark, folder):
     np.testing.assert_allclose(result.predicted_credit_limit, predict(applications), rtol=1e-6, atol=0.01)
 
 
-def test_errors_by_age_band(spark, usual):
-    train, test = sides(usual)
+def test_errors_by_age_band(spark, folder):
+    train, test = sides(folder)
     test = test[test[LABEL].notna()]
     errors = least_squares(train, LABEL, FEATURES)[0](test) - test[LABEL]
-    result = indexed(queries.error_by_age_band(spark, usual), "age_group")
+    result = indexed(queries.error_by_age_band(spark, folder), "age_group")
     assert set(result.index) == {"under 30", "30-39", "40-49", "50-59", "60+", "all"}
     for group, rows in {"under 30": test.age < 30, "60+": ~(test.age < 60), "all": errors.notna()}.items():
         error = errors[rows]
@@ -65,8 +72,8 @@ def test_cross_validation_fits_each_fold_without_it(spark, folder):
         np.testing.assert_allclose(result.loc[fold], [len(train), len(test), r_squared, mae, rmse], 1e-6, 1e-4)
 
 
-def test_forward_selection_equals_refitting_every_candidate(spark, usual):
-    train, test = (side[side[LABEL].notna()] for side in sides(usual))
+def test_forward_selection_equals_refitting_every_candidate(spark, folder):
+    train, test = (side[side[LABEL].notna()] for side in sides(folder))
 
     def r_squared(features, rows):
         return regression_scores(rows[LABEL], least_squares(train, LABEL, features)[0](rows))[0]
@@ -74,7 +81,7 @@ def test_forward_selection_equals_refitting_every_candidate(spark, usual):
     def best_addition(chosen):
         return max((r_squared([*chosen, name], train), name) for name in FEATURES if name not in chosen)
 
-    steps, chosen = queries.forward_selection(spark, usual).collect(), []
+    steps, chosen = queries.forward_selection(spark, folder).collect(), []
     for step in steps:
         reached, feature = best_addition(chosen)
         chosen.append(feature)
@@ -83,11 +90,11 @@ def test_forward_selection_equals_refitting_every_candidate(spark, usual):
     assert best_addition(chosen)[0] - steps[-1].train_r_squared < 0.001
 
 
-def test_linear_explanations_add_up(spark, small):
-    train, test = sides(small)
+def test_linear_explanations_add_up(spark, folder):
+    train, test = sides(folder)
     predict, coefficients = least_squares(train, LABEL, FEATURES)
     means = train[train[LABEL].notna()][FEATURES].astype(float).mean()
-    result = indexed(queries.prediction_explanations(spark, small), "id", "feature")
+    result = indexed(queries.prediction_explanations(spark, folder), "id", "feature")
     values = test[FEATURES].astype(float).fillna(means)
     np.testing.assert_allclose(result.feature_value.unstack()[FEATURES], values)
     np.testing.assert_allclose(result.contribution.unstack()[FEATURES], (values - means) * coefficients, atol=0.01)
@@ -95,22 +102,22 @@ def test_linear_explanations_add_up(spark, small):
     np.testing.assert_allclose(result.prediction.groupby("id").first(), predict(test), atol=0.01)
 
 
-def test_global_explanation_ranks_by_mean_contribution(spark, usual):
-    train, test = sides(usual)
+def test_global_explanation_ranks_by_mean_contribution(spark, folder):
+    train, test = sides(folder)
     _, coefficients = least_squares(train, LABEL, FEATURES)
     means = train[train[LABEL].notna()][FEATURES].astype(float).mean()
     distances = (test[FEATURES].astype(float) - means).abs().fillna(0).mean()
-    result = indexed(queries.global_explanation(spark, usual), "feature").loc[FEATURES]
+    result = indexed(queries.global_explanation(spark, folder), "feature").loc[FEATURES]
     attributions = distances * coefficients.abs()
     expected = [attributions.rank(ascending=False), means, distances, coefficients, attributions]
     np.testing.assert_allclose(result, np.column_stack(expected), rtol=1e-6)
 
 
-def test_forecasts_follow_the_altered_accounts(spark, small):
-    train, test = sides(small)
+def test_forecasts_follow_the_altered_accounts(spark, folder):
+    train, test = sides(folder)
     predict, coefficients = least_squares(train, LABEL, FEATURES)
-    altered = run_sql(small, queries_sql.SCENARIO_TABLE).df().sort_values(["scenario", "id"])
-    result = indexed(queries.forecast_study(spark, small), "scenario", "id")
+    altered = run_sql(folder, queries_sql.SCENARIO_TABLE).df().sort_values(["scenario", "id"])
+    result = indexed(queries.forecast_study(spark, folder), "scenario", "id")
     np.testing.assert_allclose(result.forecast, predict(altered), atol=0.01)
     np.testing.assert_allclose(result.base_prediction, predict(test.loc[altered.id]), atol=0.01)
     assert (result.limit_change["as_is"] == 0).all()
@@ -121,11 +128,13 @@ def test_forecasts_follow_the_altered_accounts(spark, small):
     np.testing.assert_allclose(result.top_contribution.abs(), sizes.max(axis=1), atol=0.01)
 
 
-def test_default_classifier_is_close_to_the_unpenalised_fit(spark, usual):
-    train, test = sides(usual)
+# Outliers in the awkward rows separate the labels, so those have no finite unpenalised optimum.
+@pytest.mark.parametrize(("folder", "penalty"), [("usual", 1e-10), ("awkward", SLIGHT_PENALTY)], indirect=["folder"])
+def test_default_classifier_is_close_to_the_converged_fit(spark, folder, penalty):
+    train, test = sides(folder)
     features = [LABEL, *[name for name in FEATURES if name != DEFAULT_FLAG]]
-    exact = ExactLogistic(train[train[DEFAULT_FLAG].isin([0, 1])], DEFAULT_FLAG, features, [])
-    result = indexed(queries.default_classifier(spark, usual), "id")
+    exact = ExactLogistic(train[train[DEFAULT_FLAG].isin([0, 1])], DEFAULT_FLAG, features, [], penalty)
+    result = indexed(queries.default_classifier(spark, folder), "id")
     assert list(result.index) == list(test.index)
     assert np.abs(result.probability - exact.probability(test)).mean() < 0.001
     assert (result.predicted_default == (result.probability >= 0.5)).all()
@@ -152,44 +161,46 @@ def test_boosting_beats_least_squares_and_reloads_unchanged(spark, usual, split,
     assert regression_scores(test[LABEL], fitted.predicted_credit_limit)[2] < 0.95 * linear_rmse
 
 
-def test_boosting_stops_at_the_first_small_improvement(spark, usual, boosted):
-    history = boosted.history_table(spark).toPandas()
+def test_boosting_stops_at_the_first_small_improvement(spark, awkward):
+    history = queries.boosting_history(spark, awkward).toPandas()
     assert list(history.round_no) == list(range(len(history))) and (history.trees == 4 * history.round_no).all()
-    assert (history.fit_rows + history.validation_rows == sides(usual)[0][LABEL].count()).all()
+    assert (history.fit_rows + history.validation_rows == sides(awkward)[0][LABEL].count()).all()
     assert list(history.kept) == [True] * (len(history) - 1) + [False]
     assert list(history.kept[1:]) == list(history.validation_mse.pct_change()[1:] <= -0.01)
-    assert boosted.model.tree_count == history.trees.iloc[-2]
 
 
 def test_boosted_model_has_the_error_of_its_last_kept_step(split, boosted):
     last = boosted.history[-2]
+    assert boosted.model.tree_count == last.trees
     scored = boosted.model.score(split.where("is_train"), "predicted")
     squared_error = scored.selectExpr(f"sum(pow(predicted - {LABEL}, 2))").first()[0]
     assert squared_error == pytest.approx(last.fit_rows * last.fit_mse + last.validation_rows * last.validation_mse)
 
 
-def test_boosted_explanations_add_up_and_rank_the_features(split, boosted):
-    held_out = held_out_rows(split)
-    explained = indexed(explain_rows(boosted.model, held_out, ["id"]), "id", "feature")
-    predicted = indexed(boosted.model.predict(held_out), "id").predicted_credit_limit
+def test_held_out_limits_do_not_affect_the_boosted_fit(split, boosted):
+    doctored = split.withColumn(LABEL, F.when(F.col("is_train"), F.col(LABEL)).otherwise(-1.0))
+    history = limit_models.fit_boosted_limit(doctored).history
+    np.testing.assert_allclose(history, boosted.history)
+
+
+def test_boosted_explanations_add_up_and_rank_the_features(spark, awkward):
+    explained = indexed(queries.boosted_explanations(spark, awkward), "id", "feature")
+    predicted = indexed(queries.boosted_predictions(spark, awkward), "id").predicted_credit_limit
     contributions = explained.contribution.unstack()
     np.testing.assert_allclose(contributions.sum(axis=1) + explained.baseline.iloc[0], predicted, atol=1e-6)
 
-    ranking = indexed(explain_boosted_globally(boosted.model, held_out), "feature")
+    ranking = indexed(queries.boosted_importance(spark, awkward), "feature")
     np.testing.assert_allclose(ranking.attribution, contributions.abs().mean())
     assert ranking.sort_values("row_no").attribution.is_monotonic_decreasing
     assert ranking.gain_share.sum() == pytest.approx(1)
     assert ((ranking.splits == 0) == (ranking.attribution == 0)).all()
 
 
-def test_scenario_impact_compares_both_models(spark, usual, split, boosted):
-    models = {"linear": limit_models.fit_linear_limit(split), "boosted": boosted.model}
-    impact = forecasts.scenario_impact(models, held_out_rows(split), read_source(spark, usual, queries.SCENARIOS))
-    result = indexed(impact, "scenario", "model")
-
-    train, test = sides(usual)
+def test_scenario_impact_compares_both_models(spark, awkward):
+    result = indexed(queries.scenario_impact(spark, awkward), "scenario", "model")
+    train, test = sides(awkward)
     predict, _ = least_squares(train, LABEL, FEATURES)
-    for scenario, altered in run_sql(usual, queries_sql.SCENARIO_TABLE).df().sort_values("id").groupby("scenario"):
+    for scenario, altered in run_sql(awkward, queries_sql.SCENARIO_TABLE).df().sort_values("id").groupby("scenario"):
         base, forecast = predict(test), predict(altered)
         moved = [(forecast - base > 0.01).sum(), (base - forecast > 0.01).sum()]
         np.testing.assert_allclose(result.loc[scenario, "linear"], [len(test), base.mean(), forecast.mean(), *moved])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from rowcast.plans.churn import queries as churn
 from rowcast.plans.churn import queries_sql as churn_sql
 from rowcast.plans.credit import queries as credit
 from rowcast.plans.credit import queries_sql as credit_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED_QUERIES = [
     pytest.param(query, getattr(statements, name.upper()), id=f"{analysis}-{name}")
@@ -32,3 +33,24 @@ def test_query_matches_its_statement(spark, folder, query, statement):
 def test_ordered_reports_come_in_order(spark, small, query):
     positions = [row[0] for row in query(spark, small).collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+@pytest.mark.parametrize(
+    ("query", "read_schema"),
+    [
+        (credit.limit_summary, "struct<limit_balance:double>"),
+        (credit.null_audit, "struct<limit_balance:double,sex:string,age:double>"),
+        (churn.rate_by_tenure_band, "struct<tenure:bigint,churn:string>"),
+    ],
+)
+def test_reports_read_only_their_columns(spark, small, query, read_schema):
+    assert f"ReadSchema: {read_schema}" in plan_of(query(spark, small), "formatted")
+
+
+def test_the_feature_view_filters_in_the_scan(spark, small):
+    assert "PushedFilters: [IsNotNull(limit_balance)]" in plan_of(credit.feature_view(spark, small), "formatted")
+
+
+@pytest.mark.parametrize("query", [credit.linear_predictions, credit.prediction_explanations, churn.prediction_reasons])
+def test_linear_models_score_inside_the_jvm_without_a_shuffle(spark, small, query):
+    assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, small)))

@@ -40,7 +40,8 @@ def test_only_ascii_numerals_convert(spark, texts):
 
 
 def test_safe_cast_of_other_types(spark):
-    assert evaluate(spark, lambda value: numerals.safe_cast(value, "bigint", "double"), [3.0, 1e30], "double") == [3, None]
+    narrowed = evaluate(spark, lambda value: numerals.safe_cast(value, "bigint", "double"), [3.0, 1e30], "double")
+    assert narrowed == [3, None]
     assert evaluate(spark, lambda value: numerals.safe_cast(value, "boolean"), ["true", "?"], "string") == [True, None]
 
 
@@ -64,7 +65,8 @@ def test_labels_compare_exactly(spark):
 
 def test_outcomes_flag_at_the_threshold(spark):
     rows = [(1, 0.5), (1, 0.49), (0, 0.5), (0, 0.49), (None, 0.9), (2, 0.9)]
-    tagged = local_frame(spark, rows, "actual int, score double").select(labels.outcome(F.col("actual"), F.col("score")))
+    scored = local_frame(spark, rows, "actual int, score double")
+    tagged = scored.select(labels.outcome(F.col("actual"), F.col("score")))
     assert [row[0] for row in tagged.collect()] == ["caught", "missed", "false alarm", "correctly kept", None, None]
 
 
@@ -86,7 +88,8 @@ def test_tile_arithmetic_equals_ntile(spark, tiles):
 
 
 def test_percentages_keep_exact_halves(spark):
-    halves = evaluate(spark, lambda part: F.round(arithmetic.percentage(part, F.lit(20_000)), 2), range(1, 400, 2), "int")
+    whole = F.lit(20_000)
+    halves = evaluate(spark, lambda part: F.round(arithmetic.percentage(part, whole), 2), range(1, 400, 2), "int")
     assert halves == [step / 100 for step in range(1, 201)]
 
 

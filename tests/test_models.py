@@ -31,12 +31,13 @@ def noise(seed):
 
 def test_least_squares_agrees_with_mllib(spark):
     rows = spark.range(500).select(noise(1).alias("a"), (1e6 * noise(2)).alias("b"), (noise(1) + noise(3)).alias("y"))
-    expected = LinearRegression(labelCol="y").fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows))
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    expected = LinearRegression(labelCol="y").fit(vectors)
     np.testing.assert_allclose(fit_linear(rows, "y", ["a", "b"]).coefficients, expected.coefficients, rtol=1e-8)
 
 
 def test_least_squares_copes_with_overlapping_constant_and_missing_features(spark):
-    features = {"a": noise(1), "b": noise(2), "total": noise(1) + noise(2), "constant": F.lit(0.1), "missing": F.lit(None)}
+    features = {"a": noise(1), "b": noise(2), "total": noise(1) + noise(2), "same": F.lit(0.1), "none": F.lit(None)}
     rows = spark.range(200).withColumns({**features, "y": 3 + 2 * noise(1) - noise(2)})
     predicted = fit_linear(rows, "y", list(features)).predict(rows).toPandas()
     np.testing.assert_allclose(predicted.predicted_y, predicted.y)
@@ -117,7 +118,7 @@ def test_a_missing_class_gives_a_constant_model_and_a_warning(spark, labels):
 @pytest.fixture(scope="module")
 def steps(spark):
     label = F.when((noise(1) < 0.5) & (noise(2) < 0.5), 10.0).otherwise(0.0)
-    return spark.range(2_000).select("id", noise(1).alias("a"), noise(2).alias("b"), F.lit(1.0).alias("idle"), label.alias("y"))
+    return spark.range(2_000).withColumns({"a": noise(1), "b": noise(2), "idle": F.lit(1.0), "y": label})
 
 
 def test_boosting_without_early_stopping_runs_to_its_limit_and_frees_its_cache(spark, steps):

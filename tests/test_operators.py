@@ -99,7 +99,8 @@ def test_limit_and_age_summaries(spark, folder, typed):
     exact = [len(typed), limits.min(), limits.mean(), limits.max(), limits.std(), 100 * limits.std() / limits.mean()]
     names = ["n", "min", "mean", "max", "std_dev", "cv_percent"]
     assert [summary[name] for name in names] == pytest.approx(exact, abs=0.00501)
-    assert all(is_near_quantile(summary[name], limits, share) for name, share in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
+    for name, share in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]:
+        assert is_near_quantile(summary[name], limits, share)
 
     amount, lowest, mean, median, highest = credit.age_summary(spark, folder).first()
     assert (amount, lowest, mean, highest) == (len(typed), *typed.age.agg(["min", "mean", "max"]).round(1))
@@ -111,7 +112,8 @@ def test_profile_by_sex(spark, folder, typed):
     assert [row.sex for row in profile] == [None, *sorted(typed.sex.dropna().unique())]
     for row_no, row in enumerate(profile, start=1):
         group = typed[typed.sex.isna() if row.sex is None else typed.sex == row.sex]
-        exact = [100 * len(group) / len(typed), group.credit_limit.mean(), 100 * group.default_payment_next_month.mean()]
+        default_rate = group.default_payment_next_month.mean()
+        exact = [100 * len(group) / len(typed), group.credit_limit.mean(), 100 * default_rate]
         assert (row.row_no, row.amount) == (row_no, len(group))
         assert [row.percent, row.mean_limit, row.default_rate_percent] == pytest.approx(exact, abs=0.00501)
         assert is_near_quantile(row.median_limit, group.credit_limit, 0.5)

@@ -34,7 +34,8 @@ def skewed(spark):
 def test_running_totals_equal_a_window_without_a_dominant_task(skewed, many_tasks):
     result = running_totals(skewed, ["id"], [F.desc("mostly_zero"), "id"], ["branch"], large_group_rows=1_000)
     ordered = Window.partitionBy("branch").orderBy(F.desc("mostly_zero"), "id")
-    expected = skewed.select("id", F.sum("id").over(ordered) - F.col("id"), F.sum("id").over(Window.partitionBy("branch")))
+    whole = Window.partitionBy("branch")
+    expected = skewed.select("id", F.sum("id").over(ordered) - F.col("id"), F.sum("id").over(whole))
     placed = result.select("id", "id_before", "id_total", F.spark_partition_id().alias("task")).toPandas()
     assert_same_rows(placed.drop(columns="task").values.tolist(), expected.collect())
     assert placed.task.value_counts().max() < ROWS / 3
@@ -63,7 +64,8 @@ def test_exact_quantiles_rank_only_the_values_near_them(skewed):
 
 
 def test_a_missed_bracket_fails_instead_of_approximating(skewed, monkeypatch):
-    monkeypatch.setattr(quantiles, "_brackets", lambda *_: quantiles._Brackets(np.zeros((1, 1)), np.ones((1, 1)), np.zeros(1)))
+    misplaced = quantiles._Brackets(lows=np.zeros((1, 1)), highs=np.ones((1, 1)), middles=np.zeros(1))
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: misplaced)
     with pytest.raises(PySparkException, match="missed its margin"):
         quantiles.exact_quantiles(skewed, ["spread"], 2).collect()
 

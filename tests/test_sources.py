@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv as python_csv
 import gzip
+import os
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowcast.session import local_frame, shared_folder
+from rowcast.session import local_frame, shared_folder, unique_name
 from rowcast.sources import catalog, csv
 from tests.support import assert_same_rows, plan_of
 
@@ -45,11 +46,23 @@ def test_a_managed_table_is_never_overwritten(spark, namespace):
 
 def test_a_view_follows_its_table(spark, namespace):
     catalog.replace_table(spark.range(3), f"{namespace}.numbers")
-    assert catalog.replace_view(spark, f"{namespace}.odd", f"SELECT * FROM {namespace}.numbers WHERE id % 2 = 1").count() == 1
+    view = catalog.replace_view(spark, f"{namespace}.odd", f"SELECT * FROM {namespace}.numbers WHERE id % 2 = 1")
+    assert view.count() == 1
     catalog.replace_table(spark.range(10), f"{namespace}.numbers")
     assert spark.table(f"{namespace}.odd").count() == 5
 
 
+def test_locations_may_hold_spaces_and_quotes_and_sources_may_be_relative(spark, tmp_path, small):
+    namespace = unique_name("odd_place")
+    catalog.create_namespace(spark, namespace, str(tmp_path / "it's 100% here"))
+    for rows in (2, 3):
+        assert catalog.replace_table(spark.range(rows), f"{namespace}.numbers").count() == rows
+    assert (tmp_path / "it's 100% here" / "numbers").is_dir()
+    relative = os.path.relpath(f"{small}/credit_scenarios.parquet")
+    registered = catalog.register_table(spark, f"{namespace}.source", relative)
+    assert registered.count() == spark.read.parquet(relative).count()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, conf):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
@@ -93,7 +106,8 @@ def test_filtering_does_not_parse_a_line_twice(spark):
 def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    lines = ["name,months,fee", " Ann , 12 ,1e1", "", "  ", '"Bo, ""B""",NA,""', "Cy,12 mo,1", 'Di,1,"2', "name,months,fee"]
+    header = "name,months,fee"
+    lines = [header, " Ann , 12 ,1e1", "", "  ", '"Bo, ""B""",NA,""', "Cy,12 mo,1", 'Di,1,"2', header]
     (folder / "north+1 100%.csv").write_text("\r\n".join(lines))
     (folder / "header_only.csv").write_text("name,months,fee\n")
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b'"name","months","fee"\n#Ed,-1,.5\n#Ed,-1,.5\n'))

@@ -59,7 +59,8 @@ def test_applications_are_appended_once(spark, awkward, namespace, inbox, progre
     source = f"{awkward}/credit_applications.parquet"
     run_with_a_crash(source, inbox, progress, lambda: applications.prepare_applications(feed, table, progress))
     typed = f"SELECT DISTINCT application_id, submitted_at::DATE, branch_id, {credit_sql.TYPED_FEATURES}"
-    assert_same_rows(read_table(spark, table).collect(), run_sql(awkward, f"{typed} FROM credit_applications").fetchall())
+    expected = run_sql(awkward, f"{typed} FROM credit_applications").fetchall()
+    assert_same_rows(read_table(spark, table).collect(), expected)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert not any(spark.conf.get(name, None) for name in STATE_STORE_DEFAULTS)
 
