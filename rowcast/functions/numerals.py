@@ -1,13 +1,12 @@
-"""Strict conversion of text to numbers, giving null where the text is no numeral.
+"""Strict conversion of text columns to numbers, giving null where the text is no numeral.
 
 ``try_cast`` alone is too forgiving for dirty exports: it reads ``'NaN'``, ``'1d'`` and ``'0x1p3'``
-as doubles and ignores control characters. Only ASCII numerals convert here.
+as doubles and ignores control characters. Only ASCII numerals convert here. Each conversion is one
+piece of SQL, since building it call by call for every column takes longer than a small query runs.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,30 +15,33 @@ INTEGER_NUMERAL = r"\A\s*+[+-]?+\d++\s*+\z"
 DECIMAL_NUMERAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 # Most codes are among these, and a set lookup is several times cheaper than a pattern.
-_ONE_DIGIT_NUMERALS = [str(number) for number in range(-9, 10)]
+_ONE_DIGIT_NUMERALS = ", ".join(f"'{number}'" for number in range(-9, 10))
+
+
+def _identifier(column: str) -> str:
+    return "`{}`".format(column.replace("`", "``"))
 
 
-def _numeral(text: Column, pattern: str) -> Column:
-    return F.when(text.isin(_ONE_DIGIT_NUMERALS) | text.rlike(pattern), text)
+def _numeral_or_null(column: str, pattern: str) -> Column:
+    text = _identifier(column)
+    return F.expr(f"CASE WHEN {text} IN ({_ONE_DIGIT_NUMERALS}) OR {text} RLIKE r'{pattern}' THEN {text} END")
 
 
-def to_bigint(text: Column) -> Column:
+def to_bigint(column: str) -> Column:
     """An optional sign and digits that fit 64 bits: ``' +02'`` converts, ``'2.0'`` does not."""
-    return _numeral(text, INTEGER_NUMERAL).try_cast("bigint")
+    return _numeral_or_null(column, INTEGER_NUMERAL).try_cast("bigint")
 
 
-def to_double(text: Column) -> Column:
+def to_double(column: str) -> Column:
     """A finite decimal numeral: ``'1e0'`` converts, ``'NaN'``, ``'1,0'`` and ``'1e999'`` do not."""
     # The remainder by infinity is the number itself if that is finite, and NaN if it overflowed.
-    return F.nanvl(_numeral(text, DECIMAL_NUMERAL).try_cast("double") % math.inf, F.lit(None))
+    return F.nanvl(_numeral_or_null(column, DECIMAL_NUMERAL).try_cast("double") % float("inf"), F.lit(None))
 
 
-def safe_cast(value: Column, target_type: str, source_type: str = "string") -> Column:
-    """Convert ``value`` to ``target_type``, giving null instead of failing."""
-    if source_type == target_type:
-        return value
+def safe_cast(column: str, target_type: str, source_type: str = "string") -> Column:
+    """Convert the named column to ``target_type``, giving null instead of failing."""
     if (source_type, target_type) == ("string", "bigint"):
-        return to_bigint(value)
+        return to_bigint(column)
     if (source_type, target_type) == ("string", "double"):
-        return to_double(value)
-    return value.try_cast(target_type)
+        return to_double(column)
+    return F.col(_identifier(column)).try_cast(target_type)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -20,11 +20,11 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from rowcast.functions.statistics import sample_variance
 from rowcast.models.categories import MAX_LISTED_CATEGORIES, Categories, learn_categories
-from rowcast.session import compiled_apart, run_together, scratch_folder
+from rowcast.operators.reshape import aggregate_columns
+from rowcast.session import compiled_apart, on_all_cores, run_together, scratch_folder
 
 # Up to this many slots, their scales are written into the plan. More are applied by MLlib.
 MAX_LISTED_SCALES = 2_000
-MIN_ROWS_PER_FILE = 5_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Encoding:
         fraction of the time that encoders and assemblers need, and outlives lost executors.
         """
         spark, scales = train.sparkSession, np.append(1.0, self.scales[self.scales > 0])
-        indexed, slots = self._with_slots(train)
+        indexed, slots = self._with_slots(on_all_cores(train))
         filled = dict(zip(self.means, self._filled_numbers()))
         numbers = [F.lit(1.0), *[filled[name] - mean for name, mean in self.means.items() if self.deviations[name]]]
         varying = [(slot, size) for slot, size in zip(slots, self.categories.sizes) if size > 1]
@@ -92,8 +92,7 @@ class Encoding:
             F.array(*values).alias("values"),
         )
         rows, folder = compiled_apart(indexed).select(sparse.alias("features"), *keep), scratch_folder(spark, "vectors")
-        rows_per_file = max(self.rows // spark.sparkContext.defaultParallelism + 1, MIN_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows.write.parquet(folder)
 
         schema = StructType([StructField("features", VectorUDT()), *rows.schema.fields[1:]])
         vectors = spark.read.schema(schema).parquet(folder)
@@ -111,9 +110,17 @@ class Encoding:
         return self.categories.attach(df, names), [F.col(name).cast("int") for name in names]
 
 
-def _deviation_when_filled(number: Column) -> Column:
-    """Nulls that take the mean count as rows but add nothing to the squared distances."""
-    return F.sqrt(sample_variance(number) * F.try_divide(F.count(number) - 1, F.count("*") - 1))
+def _learn_numbers(train: DataFrame, numbers: Sequence[str]) -> tuple[int, dict[str, float], dict[str, float]]:
+    """The row count, and each number's mean and its sample standard deviation once nulls are filled."""
+    if not numbers:
+        return train.count(), {}, {}
+    value, rows = F.col("value"), F.count("is_row")
+    # Nulls that take the mean count as rows but add nothing to the squared distances.
+    deviation = F.sqrt(sample_variance(value) * F.try_divide(F.count(value) - 1, rows - 1))
+    statistics = rows.alias("rows"), F.avg(value).alias("mean"), deviation.alias("deviation")
+    found = {row.column_name: row for row in aggregate_columns(train, numbers, *statistics).fillna(0).collect()}
+    means, deviations = ({name: found[name][field] for name in numbers} for field in ("mean", "deviation"))
+    return found[numbers[0]].rows, means, deviations
 
 
 def learn_encoding(
@@ -126,13 +133,7 @@ def learn_encoding(
     schema = train.schema
     numbers = [name for name in features if isinstance(schema[name].dataType, NumericType) and name not in categorical]
     texts = [name for name in features if name not in numbers]
-    moments = [F.struct(F.avg(name), _deviation_when_filled(F.col(name))) for name in numbers]
-
     # The two passes read different columns.
-    (rows, *by_number), categories = run_together(
-        train.sparkSession,
-        [train.agg(F.count("*"), *moments).first, lambda: learn_categories(train, texts, max_listed)],
-    )
-    means = {name: float(mean or 0.0) for name, (mean, _) in zip(numbers, by_number)}
-    deviations = {name: deviation or 0.0 for name, (_, deviation) in zip(numbers, by_number)}
+    passes = [partial(_learn_numbers, train, numbers), partial(learn_categories, train, texts, max_listed)]
+    (rows, means, deviations), categories = run_together(train.sparkSession, passes)
     return Encoding(rows, means, deviations, categories)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.numerals import safe_cast
-from rowcast.operators.reshape import aggregate_columns, for_sketching, per_column, stack, with_every_column
+from rowcast.operators.reshape import aggregate_columns, per_column, stack, with_every_column
 from rowcast.operators.running import top_rows
+from rowcast.session import in_bounded_tasks
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -46,11 +47,9 @@ def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     columns = list(types)
     text, rows = F.col("value"), F.col("count")
     target_type = per_column([types[name] for name in columns])
-    converts = F.coalesce(
-        *[F.when(target_type == wanted, safe_cast(text, wanted).isNotNull()) for wanted in sorted(set(types.values()))]
-    )
+    checks = [F.when(target_type == wanted, safe_cast("value", wanted).isNotNull()) for wanted in set(types.values())]
     texts = stack(df, columns, "string").groupBy("column_no", "value").count()
-    texts = with_every_column(texts, columns).withColumn("converts", converts)
+    texts = with_every_column(texts, columns).withColumn("converts", F.coalesce(*checks))
     fails = text.isNotNull() & ~F.col("converts")
     top_failure = F.min(F.when(fails, F.struct((-rows).alias("rank"), text)))
     audit = texts.groupBy("column_no").agg(
@@ -68,7 +67,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     """For every column, its exact filled and null counts and an estimate of its distinct values."""
     hashes = df.select(*[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in df.columns])
     return aggregate_columns(
-        for_sketching(hashes),
+        in_bounded_tasks(hashes),
         df.columns,
         F.count("value").alias("filled_rows"),
         (F.count("is_row") - F.count("value")).alias("null_rows"),

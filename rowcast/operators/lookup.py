@@ -26,7 +26,8 @@ def lookup_join(
         whole = table.select(F.col("key").alias("_key"), *values)
         return keyed.join(F.broadcast(whole), "_key", "left").drop("_key")
 
-    frequent = table.orderBy(F.desc("frequency"), "key").limit(broadcast_rows)
+    # Fewer than `broadcast_rows` keys can each have more than that fraction of the total.
+    frequent = table.where(F.col("frequency") > table.agg(F.sum("frequency") / broadcast_rows).scalar())
     frequent = frequent.select(F.col("key").alias("_key"), entry.alias("_frequent"))
     unsalted = F.lit(-1)
     rare = table.select(F.struct("key", unsalted.alias("salt")).alias("_salted"), entry.alias("_rare"))

@@ -18,7 +18,7 @@ def repair_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the named columns in place. What does not convert becomes null; no row fails."""
     current = dict(df.dtypes)
     wrong = {name: wanted for name, wanted in types.items() if current[name] != wanted}
-    return df.withColumns({name: safe_cast(F.col(name), wanted, current[name]) for name, wanted in wrong.items()})
+    return df.withColumns({name: safe_cast(name, wanted, current[name]) for name, wanted in wrong.items()})
 
 
 def with_totals(df: DataFrame, totals: Mapping[str, Sequence[str]]) -> DataFrame:

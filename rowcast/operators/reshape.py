@@ -8,9 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every task sends its sketch of a column to one merging task. This bounds how many arrive there.
-MAX_SKETCH_TASKS = 8_192
-
 
 def stack(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per input row and column: ``column_no``, ``value`` and the ``keep`` columns.
@@ -51,8 +48,3 @@ def aggregate_columns(
     """
     values = with_every_column(stack(df, columns, value_type, [F.lit(True).alias("is_row"), *keep]), columns)
     return named_columns(values.groupBy("column_no").agg(*aggregates), columns)
-
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in few enough tasks that their partial sketches merge quickly."""
-    return df.coalesce(MAX_SKETCH_TASKS)

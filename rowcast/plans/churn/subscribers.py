@@ -72,7 +72,7 @@ def has_churned() -> Column:
 def with_numeric_charges(subscribers: DataFrame) -> DataFrame:
     """Add ``total_charges_num``. Exports hold the charges as text, blank for new customers."""
     source_type = dict(subscribers.dtypes)["total_charges"]
-    return subscribers.withColumn("total_charges_num", safe_cast(F.col("total_charges"), "double", source_type))
+    return subscribers.withColumn("total_charges_num", safe_cast("total_charges", "double", source_type))
 
 
 def labelled_subscribers(subscribers: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MAX_SUMMARY_TASKS = 8_192
 
 
 def build_session(app_name: str = "rowcast", settings: dict[str, str] | None = None) -> SparkSession:
@@ -66,6 +67,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread an input that would leave most cores idle in heavy work. A large one is left where it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.select().rdd.getNumPartitions() <= cores else df
+
+
+def in_bounded_tasks(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, for work that merges a sketch or histogram from each."""
+    return df.coalesce(max(MAX_SUMMARY_TASKS, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def compiled_apart(df: DataFrame) -> DataFrame:
     """The same rows in the same tasks, with whatever follows generated as a separate Java method.
 

@@ -116,4 +116,5 @@ def replace_view(spark: SparkSession, view: str, query: str) -> DataFrame:
 def column_catalog(spark: SparkSession, table: str) -> DataFrame:
     """The columns of a table or view as the catalog has them, in order. No data is read."""
     columns = [(position, *column) for position, column in enumerate(spark.table(table).dtypes, start=1)]
-    return local_frame(spark, columns, "ordinal_position bigint, column_name string, data_type string")
+    schema = "ordinal_position bigint, column_name string, data_type string"
+    return local_frame(spark, columns, schema).orderBy("ordinal_position")

@@ -21,6 +21,10 @@ def evaluate(spark, expression, values, value_type):
     return [row[0] for row in frame.select(expression(F.col("value"))).collect()]
 
 
+def convert(spark, values, source_type, target_type):
+    return evaluate(spark, lambda _: numerals.safe_cast("value", target_type, source_type), values, source_type)
+
+
 def read_integer(text):
     is_numeral = re.fullmatch(r"\s*[+-]?\d+\s*", text, re.ASCII)
     return int(text) if is_numeral and -(2**63) <= int(text) < 2**63 else None
@@ -35,14 +39,13 @@ def read_decimal(text):
 @given(st.lists(st.text("0123456789+-.eEdfx, \t\n\x0b\x1c\x00 \uff12", max_size=6), min_size=50, max_size=100))
 def test_only_ascii_numerals_convert(spark, texts):
     texts = texts + ODD_NUMERALS
-    assert evaluate(spark, numerals.to_bigint, texts, "string") == list(map(read_integer, texts))
-    assert evaluate(spark, numerals.to_double, texts, "string") == list(map(read_decimal, texts))
+    assert convert(spark, texts, "string", "bigint") == list(map(read_integer, texts))
+    assert convert(spark, texts, "string", "double") == list(map(read_decimal, texts))
 
 
 def test_safe_cast_of_other_types(spark):
-    narrowed = evaluate(spark, lambda value: numerals.safe_cast(value, "bigint", "double"), [3.0, 1e30], "double")
-    assert narrowed == [3, None]
-    assert evaluate(spark, lambda value: numerals.safe_cast(value, "boolean"), ["true", "?"], "string") == [True, None]
+    assert convert(spark, [3.0, 1e30], "double", "bigint") == [3, None]
+    assert convert(spark, ["true", "?"], "string", "boolean") == [True, None]
 
 
 def test_bands_exclude_their_upper_edge_and_the_last_takes_null(spark):
