@@ -99,6 +99,12 @@ def merge_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     churn_tables.merge_updates(_read(spark, args.source), _table(args))
 
 
+def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a table's earlier versions, which the catalog no longer uses."""
+    for folder in catalog.superseded_versions(spark, _table(args)):
+        print(folder)
+
+
 def stream_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append subscriber CSV exports to a table as they arrive."""
     settings, batch = _stream_settings(args), args.files_per_batch
@@ -139,6 +145,7 @@ JOBS: dict[Job, Sequence[str]] = {
     retrain_churn: ["folder", "model"],
     store_subscribers: ["source", "table", "quarantine"],
     merge_updates: ["source", "table"],
+    list_superseded: ["table"],
     stream_exports: ["folder", "table", "quarantine", "checkpoint"],
     stream_applications: ["folder", "table", "checkpoint"],
     stream_application_profile: ["folder", "table", "checkpoint"],

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowcast.functions.quoting import identifier
+
 # In Java patterns \s and \d are ASCII only. Possessive quantifiers keep long text linear.
 INTEGER_NUMERAL = r"\A\s*+[+-]?+\d++\s*+\z"
 DECIMAL_NUMERAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
@@ -18,12 +20,8 @@ DECIMAL_NUMERAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\
 _ONE_DIGIT_NUMERALS = ", ".join(f"'{number}'" for number in range(-9, 10))
 
 
-def _identifier(column: str) -> str:
-    return "`{}`".format(column.replace("`", "``"))
-
-
 def _numeral_or_null(column: str, pattern: str) -> Column:
-    text = _identifier(column)
+    text = identifier(column)
     return F.expr(f"CASE WHEN {text} IN ({_ONE_DIGIT_NUMERALS}) OR {text} RLIKE r'{pattern}' THEN {text} END")
 
 
@@ -44,4 +42,4 @@ def safe_cast(column: str, target_type: str, source_type: str = "string") -> Col
         return to_bigint(column)
     if (source_type, target_type) == ("string", "double"):
         return to_double(column)
-    return F.col(_identifier(column)).try_cast(target_type)
+    return F.col(identifier(column)).try_cast(target_type)

@@ -45,3 +45,10 @@ class Model(ABC):
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_<label>``."""
         return self.score(df, f"predicted_{self.label}")
+
+
+def require_numeric(df: DataFrame, columns: Sequence[str]) -> None:
+    """Refuse text columns, which a cast would turn into an error or into nulls halfway through a fit."""
+    types = dict(df.dtypes)
+    if texts := [name for name in columns if types[name] == "string"]:
+        raise ValueError(f"regression needs numbers; convert {', '.join(texts)} with repair_types first")

@@ -137,13 +137,22 @@ class TabledCategories(Categories):
         table = self.table.select("*", self._slot()).drop("value").join(by_slot, "slot").select(*Category._fields)
         return TabledCategories(self.features, checkpoint(table))
 
+    @cached_property
+    def _short_lists(self) -> ListedCategories:
+        """The features that need no join, since usually only one or two have long lists."""
+        few = [name for name, size in zip(self.features, self.sizes) if size * len(self.sizes) <= MAX_LISTED_CATEGORIES]
+        found = read_categories(self.table.where(F.col("feature").isin(few)), few)
+        return found if isinstance(found, ListedCategories) else ListedCategories([], [])
+
     def attach(self, df: DataFrame, outputs: Sequence[str]) -> DataFrame:
-        for feature, output, size in zip(self.features, outputs, self.sizes):
-            values = self.table.where(F.col("feature") == feature).select(
-                _digest(F.col("category")).alias("key"), "frequency", F.col("value").alias(output)
-            )
-            df = lookup_join(df, _digest(F.col(feature).cast("string")), values, size)
-        return df
+        output_of, listed = dict(zip(self.features, outputs)), self._short_lists
+        for feature, size in zip(self.features, self.sizes):
+            if feature not in listed.features:
+                values = self.table.where(F.col("feature") == feature).select(
+                    _digest(F.col("category")).alias("key"), "frequency", F.col("value").alias(output_of[feature])
+                )
+                df = lookup_join(df, _digest(F.col(feature).cast("string")), values, size)
+        return listed.attach(df, [output_of[feature] for feature in listed.features])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.table

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.arithmetic import row_total
-from rowcast.models.base import CONTRIBUTIONS, Model
+from rowcast.models.base import CONTRIBUTIONS, Model, require_numeric
 from rowcast.operators.moments import PairMoments, collect_moments
 from rowcast.session import compiled_apart, local_frame
 
@@ -81,6 +81,7 @@ def linear_from_moments(moments: PairMoments, label: str, features: Sequence[str
 
 def fit_linear(train: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
     """Fit the label on numeric features, with an intercept. Rows without a label are left out."""
+    require_numeric(train, [*features, label])
     moments = collect_moments(train.where(F.col(label).isNotNull()), [*features, label])[0]
     if not moments.pairs.any():
         warnings.warn(f"no training row has a {label}; the model predicts 0", stacklevel=2)

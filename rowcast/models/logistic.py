@@ -33,7 +33,6 @@ NEWTON_MAX_SLOTS = 512
 NEWTON_STEPS = 30
 NEWTON_TOLERANCE = 1e-3
 GRADIENT_STEPS = 500
-GRADIENT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -170,12 +169,7 @@ def _solve(examples: DataFrame, slots: int, total_weight: float, penalty: float)
         fit = newton.fit(examples.unionByName(_penalty_rows(examples.sparkSession, slots, penalty * total_weight)))
     if fit is None or fit.summary.numIterations >= NEWTON_STEPS:
         fit = LogisticRegression(
-            weightCol="weight",
-            regParam=penalty,
-            standardization=False,
-            maxIter=GRADIENT_STEPS,
-            tol=GRADIENT_TOLERANCE,
-            aggregationDepth=3,
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=GRADIENT_STEPS, aggregationDepth=3
         ).fit(examples)
     coefficients = fit.coefficients.toArray()
     return fit.intercept + float(coefficients[0]), coefficients[1:]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.numerals import safe_cast
+from rowcast.functions.quoting import identifier
 from rowcast.operators.reshape import aggregate_columns, per_column, stack, with_every_column
 from rowcast.operators.running import top_rows
 from rowcast.session import in_bounded_tasks
@@ -21,16 +22,20 @@ def row_count(df: DataFrame) -> Column:
     return df.agg(F.count("*")).scalar()
 
 
+def _column_count(df: DataFrame) -> Column:
+    return F.lit(len(df.columns)).cast("bigint").alias("column_count")
+
+
 def shape(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``column_count``."""
-    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).cast("bigint").alias("column_count"))
+    return df.agg(F.count("*").alias("row_count"), _column_count(df))
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows in the order of all columns, nulls last, each with the table's shape."""
-    first = top_rows(df, rows, *[df[position].asc_nulls_last() for position in range(len(df.columns))])
-    size = {"row_count": row_count(df), "column_count": F.lit(len(df.columns)).cast("bigint")}
-    return first.select("row_no", *[value.alias(name) for name, value in size.items()], df["*"])
+    columns = [F.col(identifier(name)) for name in df.columns]
+    first = top_rows(df, rows, *[column.asc_nulls_last() for column in columns])
+    return first.select("row_no", row_count(df).alias("row_count"), _column_count(df), *columns)
 
 
 def null_audit(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -3,12 +3,13 @@
 A table is replaced by writing its rows to a new folder and then pointing the catalog entry at it.
 Readers therefore see the old rows or the new ones, a stopped job leaves the old table intact, and
 a query may read the table that it replaces. No file is ever removed: earlier versions stay beside
-the current one until the storage's retention rules expire them.
+the current one, and ``superseded_versions`` lists them for whoever looks after the storage.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 from urllib.parse import unquote, urlparse
@@ -16,22 +17,14 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowcast.functions.quoting import qualified, text_literal
 from rowcast.session import local_frame, run_together, shared_folder, unique_name
 
 
-def quoted(name: str) -> str:
-    """A dotted catalog name, safe to put in SQL text."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in name.split("."))
-
-
-def _text_literal(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
-
-
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace unless it exists. Its tables go under ``location``, or the warehouse."""
-    placement = f" LOCATION {_text_literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}{placement}")
+    placement = f" LOCATION {text_literal(location)}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(namespace)}{placement}")
 
 
 def scratch_namespace(spark: SparkSession) -> str:
@@ -44,7 +37,7 @@ def scratch_namespace(spark: SparkSession) -> str:
 def table_folder(spark: SparkSession, table: str) -> str:
     """The folder that holds the files of ``table``, inside its namespace's location."""
     namespace, _, name = table.rpartition(".")
-    location = spark.catalog.getDatabase(quoted(namespace or spark.catalog.currentDatabase())).locationUri
+    location = spark.catalog.getDatabase(qualified(namespace or spark.catalog.currentDatabase())).locationUri
     return f"{unquote(location).rstrip('/')}/{name}"
 
 
@@ -63,9 +56,9 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
     if not _is_registered(spark, table):
         return spark.catalog.createTable(table, path, "parquet", schema)
     if spark.table(table).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {_text_literal(path)}")
+        spark.sql(f"ALTER TABLE {qualified(table)} SET LOCATION {text_literal(path)}")
         return read_table(spark, table)
-    spark.sql(f"DROP TABLE {quoted(table)}")
+    spark.sql(f"DROP TABLE {qualified(table)}")
     return spark.catalog.createTable(table, path, "parquet", schema)
 
 
@@ -91,6 +84,18 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return register_table(df.sparkSession, table, version, df.schema)
 
 
+def superseded_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders of versions older than the table's current one. Only their listing is read."""
+
+    def versions(rows: DataFrame) -> set[str]:
+        found = (re.match(r".*/version_\w+(?=/)", path) for path in rows.inputFiles())
+        return {unquote(match.group()) for match in found if match}
+
+    current = min(versions(read_table(spark, table)), default="")
+    all_files = spark.read.load(table_folder(spark, table), "binaryFile", recursiveFileLookup=True)
+    return sorted(version for version in versions(all_files) if version < current)
+
+
 def replace_tables(
     spark: SparkSession, namespace: str, builders: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
@@ -109,7 +114,7 @@ def append_to_table(df: DataFrame, table: str) -> None:
 
 def replace_view(spark: SparkSession, view: str, query: str) -> DataFrame:
     """Publish the SQL text ``query`` under a name. A view stores no rows."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS {query}")
     return spark.table(view)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowcast.sources.catalog import append_to_table, quoted, read_table, register_table, replace_table, replace_view
+from rowcast.functions.quoting import identifier, qualified
+from rowcast.sources.catalog import append_to_table, read_table, register_table, replace_table, replace_view
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class UpsertTable:
         loaded = rows.withColumns({name: F.lit(None).cast(update_schema[name].dataType) for name in self.version})
         replace_table(loaded, self._base)
         replace_table(loaded.limit(0), self._changes)
-        base, changes, key = quoted(self._base), quoted(self._changes), quoted(self.key)
+        base, changes, key = qualified(self._base), qualified(self._changes), identifier(self.key)
         replace_view(
             self.spark,
             self.name,
@@ -62,7 +63,7 @@ class UpsertTable:
             SELECT base.* FROM {base} AS base LEFT ANTI JOIN {changes} AS changed ON base.{key} = changed.{key}
             UNION ALL
             SELECT latest.* FROM (
-                SELECT max_by(struct(*), struct({", ".join(map(quoted, self.version))})) AS latest
+                SELECT max_by(struct(*), struct({", ".join(map(identifier, self.version))})) AS latest
                 FROM {changes} GROUP BY {key}
             )
             """,

@@ -43,6 +43,11 @@ def test_least_squares_copes_with_overlapping_constant_and_missing_features(spar
     np.testing.assert_allclose(predicted.predicted_y, predicted.y)
 
 
+def test_regression_refuses_text_features(spark):
+    with pytest.raises(ValueError, match="convert code"):
+        fit_linear(spark.range(3).withColumn("code", F.lit("1")), "id", ["code"])
+
+
 @pytest.mark.parametrize(("max_listed", "form"), [(100, ListedCategories), (2, TabledCategories)])
 def test_encoding_learns_only_from_training_rows(spark, max_listed, form):
     schema = "id int, amount double, plan string, code int"

@@ -37,6 +37,13 @@ def test_a_failed_write_leaves_the_old_table_and_does_not_block_the_next(spark,
     assert catalog.replace_table(spark.range(9), table).count() == 9
 
 
+def test_superseded_versions_are_all_but_the_current_one(spark, namespace):
+    table = f"{namespace}.numbers"
+    for rows in (1, 2, 3):
+        catalog.replace_table(spark.range(rows), table)
+    assert [spark.read.parquet(folder).count() for folder in catalog.superseded_versions(spark, table)] == [1, 2]
+
+
 def test_a_managed_table_is_never_overwritten(spark, namespace):
     spark.range(3).write.saveAsTable(f"{namespace}.managed")
     with pytest.raises(ValueError, match="managed"):
