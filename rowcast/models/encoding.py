@@ -36,11 +36,6 @@ class Encoding:
     deviations: Mapping[str, float]
     categories: Categories
 
-    @property
-    def width(self) -> int:
-        """The number of slots."""
-        return len(self.means) + sum(self.categories.sizes)
-
     @cached_property
     def category_shares(self) -> np.ndarray:
         """For each category slot, the share of the training rows that fill it."""
@@ -75,25 +70,15 @@ class Encoding:
         """
         spark, scales = train.sparkSession, np.append(1.0, self.scales[self.scales > 0])
         indexed, slots = self._with_slots(on_all_cores(train))
-        filled = dict(zip(self.means, self._filled_numbers()))
-        numbers = [F.lit(1.0), *[filled[name] - mean for name, mean in self.means.items() if self.deviations[name]]]
-        varying = [(slot, size) for slot, size in zip(slots, self.categories.sizes) if size > 1]
-        first_slots = accumulate((size for _, size in varying), initial=len(numbers))
-        indices = [*map(F.lit, range(len(numbers))), *[slot + first for (slot, _), first in zip(varying, first_slots)]]
-        values = [*numbers, *[F.lit(1.0)] * len(varying)]
-        if scaled_in_plan := len(scales) <= MAX_LISTED_SCALES:
+        indices, values = self._filled_entries(slots)
+        scaled_in_plan = len(scales) <= MAX_LISTED_SCALES
+        if scaled_in_plan:
             listed = F.lit(scales)
             values = [value * F.get(listed, index) for value, index in zip(values, indices)]
 
-        sparse = F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(len(scales)).alias("size"),
-            F.array(*indices).alias("indices"),
-            F.array(*values).alias("values"),
-        )
-        rows, folder = compiled_apart(indexed).select(sparse.alias("features"), *keep), scratch_folder(spark, "vectors")
+        folder = scratch_folder(spark, "vectors")
+        rows = compiled_apart(indexed).select(_sparse_layout(len(scales), indices, values).alias("features"), *keep)
         rows.write.parquet(folder)
-
         schema = StructType([StructField("features", VectorUDT()), *rows.schema.fields[1:]])
         vectors = spark.read.schema(schema).parquet(folder)
         if scaled_in_plan:
@@ -101,6 +86,15 @@ class Encoding:
         scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="_unscaled", outputCol="features")
         return scaler.transform(vectors.withColumnRenamed("features", "_unscaled")).drop("_unscaled")
 
+    def _filled_entries(self, slots: Sequence[Column]) -> tuple[list[Column], list[Column]]:
+        """The positions in a training row's vector that are not empty, and their unscaled values."""
+        filled = dict(zip(self.means, self._filled_numbers()))
+        numbers = [F.lit(1.0), *[filled[name] - mean for name, mean in self.means.items() if self.deviations[name]]]
+        varying = [(slot, size) for slot, size in zip(slots, self.categories.sizes) if size > 1]
+        first_slots = accumulate((size for _, size in varying), initial=len(numbers))
+        indices = [*map(F.lit, range(len(numbers))), *[slot + first for (slot, _), first in zip(varying, first_slots)]]
+        return indices, [*numbers, *[F.lit(1.0)] * len(varying)]
+
     def _filled_numbers(self) -> list[Column]:
         return [F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in self.means.items()]
 
@@ -110,6 +104,16 @@ class Encoding:
         return self.categories.attach(df, names), [F.col(name).cast("int") for name in names]
 
 
+def _sparse_layout(size: int, indices: Sequence[Column], values: Sequence[Column]) -> Column:
+    """The struct that ``VectorUDT`` stores; type 0 means sparse."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        F.array(*indices).alias("indices"),
+        F.array(*values).alias("values"),
+    )
+
+
 def _learn_numbers(train: DataFrame, numbers: Sequence[str]) -> tuple[int, dict[str, float], dict[str, float]]:
     """The row count, and each number's mean and its sample standard deviation once nulls are filled."""
     if not numbers:

@@ -35,11 +35,8 @@ def split_balance(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def population_stability(known: DataFrame, new: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """The population stability index ``psi`` of each column, with its ``bins`` and both means.
-
-    Bins are cut at the exact quantiles of the ``known`` rows, and nulls have a bin of their own.
-    """
+def _bin_counts(known: DataFrame, new: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """The rows and the sum of values that each side has in every ``column_no`` and ``bin_no``."""
     runs = value_runs(known, columns, bins)
     edges = np.full((len(columns), bins - 1), np.inf)
     for column_no, *quantiles in runs.groupBy("column_no").agg(*quantiles_of_runs(bins)).collect():
@@ -53,13 +50,20 @@ def population_stability(known: DataFrame, new: DataFrame, columns: Sequence[str
     known_nulls = by_column.agg((row_count(known) - F.coalesce(F.sum(rows), F.lit(0))).alias("known_rows"))
     new_values = stack(new, columns, "double").withColumns({"new_rows": F.lit(1), "new_sum": value})
     bin_no = row_total((value > per_column(edge)).cast("int") for edge in edges.T)
-    binned = (
+    return (
         known_values.unionByName(known_nulls.where(F.col("known_rows") > 0), allowMissingColumns=True)
         .unionByName(new_values, allowMissingColumns=True)
         .groupBy("column_no", bin_no.alias("bin_no"))
         .agg(*[F.sum(name).alias(name) for name in ("known_rows", "known_sum", "new_rows", "new_sum")])
     )
 
+
+def population_stability(known: DataFrame, new: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """The population stability index ``psi`` of each column, with its ``bins`` and both means.
+
+    Bins are cut at the exact quantiles of the ``known`` rows, and nulls have a bin of their own.
+    """
+
     def share(side: str) -> Column:
         all_rows = F.sum(f"{side}_rows").over(Window.partitionBy("column_no"))
         return F.greatest(F.try_divide(F.col(f"{side}_rows"), all_rows), F.lit(MIN_BIN_SHARE))
@@ -68,6 +72,7 @@ def population_stability(known: DataFrame, new: DataFrame, columns: Sequence[str
         filled_rows = F.sum(F.when(F.col("bin_no").isNotNull(), F.col(f"{side}_rows")))
         return F.try_divide(F.sum(f"{side}_sum"), filled_rows).alias(f"{side}_mean")
 
+    binned = _bin_counts(known, new, columns, bins)
     shares = binned.withColumns({"known_share": share("known"), "new_share": share("new")})
     before, after = F.col("known_share"), F.col("new_share")
     by_column = with_every_column(shares, columns).groupBy("column_no").agg(

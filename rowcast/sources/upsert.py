@@ -31,7 +31,7 @@ class UpsertTable:
     key: str
     version: Sequence[str]
     """The update that is highest in these columns wins, null being lowest. The last is its unique id."""
-    fold_in_share: float = 0.2
+    fold_in_share: float = 0.1
 
     @property
     def _base(self) -> str:

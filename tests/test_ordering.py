@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,11 +62,11 @@ def test_exact_quantiles_rank_only_the_values_near_them(skewed):
     assert quantiles.value_runs(skewed, ["spread"], 4).count() < ROWS / 50
 
 
-def test_a_missed_bracket_fails_instead_of_approximating(skewed, monkeypatch):
+def test_the_result_stays_exact_when_a_sketch_misses(skewed, monkeypatch):
     misplaced = quantiles._Brackets(lows=np.zeros((1, 1)), highs=np.ones((1, 1)), middles=np.zeros(1))
     monkeypatch.setattr(quantiles, "_brackets", lambda *_: misplaced)
-    with pytest.raises(PySparkException, match="missed its margin"):
-        quantiles.exact_quantiles(skewed, ["spread"], 2).collect()
+    median = np.quantile(skewed.toPandas().spread, 0.5, method="inverted_cdf")
+    assert quantiles.exact_quantiles(skewed, ["spread"], 2).first().quantiles == [median]
 
 
 def test_profile_keeps_its_digits_far_from_zero(skewed):
