@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rowcast.functions.arithmetic import tile_at
 from rowcast.session import checkpoint
 
-# A group with more rows than this is spread over several tasks.
+# A group of more than this many rows is cut into ranges: four at this size, and more in proportion.
 LARGE_GROUP_ROWS = 100_000
+RANGES_PER_LARGE_GROUP = 4
 
 
 def running_totals(
@@ -31,21 +32,22 @@ def running_totals(
     ``df`` is read more than once, so checkpoint it first if it is costly to compute.
     """
     group_hash = F.xxhash64(*group_by) if group_by else F.lit(0)
-    large_groups = _largest_groups(df, group_hash, large_group_rows)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large_groups = _largest_groups(df, group_hash, large_group_rows, partitions)
     if not large_groups:
         return _totals_by_window(df, amounts, order_by, group_by)
+    ranges = min(partitions, RANGES_PER_LARGE_GROUP * sum(large_groups.values()) // large_group_rows)
     if not group_by:
-        return _totals_by_range(df, amounts, order_by, group_by)
-    is_large = group_hash.isin(large_groups)
-    large = _totals_by_range(df.where(is_large), amounts, order_by, group_by)
+        return _totals_by_range(df, amounts, order_by, group_by, ranges)
+    is_large = group_hash.isin(*large_groups)
+    large = _totals_by_range(df.where(is_large), amounts, order_by, group_by, ranges)
     return large.unionByName(_totals_by_window(df.where(~is_large), amounts, order_by, group_by))
 
 
-def _largest_groups(df: DataFrame, group_hash: Column, more_rows_than: int) -> list[int]:
-    """At most one group per shuffle partition; any other has less than a partition's share of rows."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _largest_groups(df: DataFrame, group_hash: Column, more_rows_than: int, partitions: int) -> dict[int, int]:
+    """The sizes of at most ``partitions`` groups. Any other has less than one partition's share of rows."""
     sizes = df.groupBy(group_hash.alias("group_hash")).count().where(F.col("count") > more_rows_than)
-    return [row.group_hash for row in sizes.orderBy(F.desc("count")).limit(partitions).collect()]
+    return dict(sizes.orderBy(F.desc("count")).limit(partitions).collect())
 
 
 def _sums(amounts: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:
@@ -62,20 +64,24 @@ def _totals_by_window(
 
 
 def _totals_by_range(
-    df: DataFrame, amounts: Sequence[str], order_by: Sequence[Column | str], group_by: Sequence[str]
+    df: DataFrame, amounts: Sequence[str], order_by: Sequence[Column | str], group_by: Sequence[str], ranges: int
 ) -> DataFrame:
+    """Each piece, the part of one group that lies in one range, is totalled on its own."""
     # Range borders come from a sample. The checkpoint fixes them for both readers below.
-    ranged = df.repartitionByRange(*group_by, *order_by)
-    ranged = checkpoint(ranged.withColumn("_piece", F.struct(F.spark_partition_id().alias("_range"), *group_by)))
-
-    across_pieces = Window.partitionBy(*[F.col("_piece")[key] for key in group_by]).orderBy("_piece._range")
-    pieces = ranged.groupBy("_piece").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    offsets = pieces.withColumns(_sums(amounts, across_pieces)).drop(*amounts)
-
-    within_piece = _sums(amounts, Window.partitionBy("_piece").orderBy(*order_by))
-    before = [f"{amount}_before" for amount in amounts]
-    shifted = {name: F.col(name) + within_piece[name] for name in before}
-    return ranged.join(offsets, "_piece").withColumns(shifted).drop("_piece")
+    ranged = df.repartitionByRange(ranges, *group_by, *order_by)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    piece = ["_range", *group_by]
+
+    # There are no more pieces than ranges plus large groups: at most twice the shuffle partitions.
+    pieces = ranged.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    offsets = _sums(amounts, Window.partitionBy(*group_by).orderBy("_range"))
+    pieces = pieces.withColumns(offsets).select(F.struct(*piece).alias("_piece"), *offsets)
+
+    # Hashing would send several ranges to one task; placing them by number gives each its own.
+    placed = ranged.repartitionById(ranges, "_range").withColumn("_piece", F.struct(*piece))
+    within_piece = _sums(amounts, Window.partitionBy(*piece).orderBy(*order_by))
+    shifted = {name: F.col(name) + within_piece[name] for name in offsets if name.endswith("_before")}
+    return placed.join(F.broadcast(pieces), "_piece").withColumns(shifted).drop("_piece", "_range")
 
 
 def number_rows(report: DataFrame, *order_by: Column | str) -> DataFrame:

@@ -54,3 +54,24 @@ def test_the_feature_view_filters_in_the_scan(spark, small):
 @pytest.mark.parametrize("query", [credit.linear_predictions, credit.prediction_explanations, churn.prediction_reasons])
 def test_linear_models_score_inside_the_jvm_without_a_shuffle(spark, small, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, small)))
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (credit.null_audit, 1),
+        (credit.cast_audit, 10),
+        (credit.column_profile, 26),
+        (credit.correlation_matrix, 325),
+        (credit.rank_correlations, 7),
+        (credit.application_drift, 25),
+        (credit.baseline_evaluation, 2),
+        (churn.column_cardinality, 21),
+        (churn.feature_auc, 4),
+        (churn.riskiest_segments, 0),
+    ],
+)
+def test_empty_tables_give_zero_counts_and_null_statistics(spark, empty, query, rows):
+    result = query(spark, empty).collect()
+    assert len(result) == rows
+    assert not any(value for row in result for value in row if not isinstance(value, str))

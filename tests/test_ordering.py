@@ -37,7 +37,7 @@ def test_running_totals_equal_a_window_without_a_dominant_task(skewed, many_task
     expected = skewed.select("id", F.sum("id").over(ordered) - F.col("id"), F.sum("id").over(whole))
     placed = result.select("id", "id_before", "id_total", F.spark_partition_id().alias("task")).toPandas()
     assert_same_rows(placed.drop(columns="task").values.tolist(), expected.collect())
-    assert placed.task.value_counts().max() < ROWS / 3
+    assert placed.task.value_counts().max() < ROWS / 8
 
 
 def test_group_tiles_equal_ntile(skewed, many_tasks):
@@ -49,7 +49,7 @@ def test_group_tiles_equal_ntile(skewed, many_tasks):
 def test_a_long_report_is_numbered_in_pieces(spark, many_tasks):
     rows = LARGE_GROUP_ROWS + 1
     numbered = number_rows(spark.range(rows), F.desc("id"))
-    assert "hashpartitioning(_piece" in plan_of(numbered)
+    assert "shufflepartitionidpassthrough" in plan_of(numbered)
     assert [tuple(row) for row in numbered.collect()] == [(place, rows - place) for place in range(1, rows + 1)]
 
 
