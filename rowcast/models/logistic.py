@@ -20,7 +20,7 @@ from rowcast.functions.labels import DEFAULT_THRESHOLD, value_label
 from rowcast.models.base import CONTRIBUTIONS, Model
 from rowcast.models.categories import Categories, read_categories
 from rowcast.models.encoding import Encoding, learn_encoding
-from rowcast.session import local_frame, run_together
+from rowcast.session import in_bounded_tasks, local_frame, run_together
 
 PROBABILITY = "probability"
 
@@ -154,7 +154,7 @@ def fit_logistic_path(
 
     target = F.col(label).cast("double").alias("label")
     examples = encoding.write_vectors(train, target, value_label(F.col(label), weights).alias("weight"))
-    solve = partial(_solve, examples, int(np.count_nonzero(encoding.scales)), encoding.rows)
+    solve = partial(_solve, in_bounded_tasks(examples), int(np.count_nonzero(encoding.scales)), encoding.rows)
     solutions = run_together(spark, [partial(solve, penalty) for penalty in penalties])
     return [_to_model(label, encoding, *solution) for solution in solutions]
 

@@ -52,7 +52,8 @@ def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     columns = list(types)
     text, rows = F.col("value"), F.col("count")
     target_type = per_column([types[name] for name in columns])
-    checks = [F.when(target_type == wanted, safe_cast("value", wanted).isNotNull()) for wanted in set(types.values())]
+    targets = sorted(set(types.values()))
+    checks = [F.when(target_type == wanted, safe_cast("value", wanted).isNotNull()) for wanted in targets]
     texts = stack(df, columns, "string").groupBy("column_no", "value").count()
     texts = with_every_column(texts, columns).withColumn("converts", F.coalesce(*checks))
     fails = text.isNotNull() & ~F.col("converts")

@@ -74,7 +74,7 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 
 
 def in_bounded_tasks(df: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, for work that merges a sketch or histogram from each."""
+    """The same rows in a bounded number of tasks, for work that merges a large summary from each."""
     return df.coalesce(max(MAX_SUMMARY_TASKS, df.sparkSession.sparkContext.defaultParallelism))
 
 
