@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from typing import TypeVar
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowcast.sources.files import own_folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,6 +64,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, which is removed when the ``with`` block ends."""
+    return own_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once into the shared folder, for the length of a ``with`` block. Reads prune its columns."""
+    with temporary_folder(df.sparkSession) as folder:
+        df.write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/rows", compression="zstd")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
