@@ -29,7 +29,9 @@ MAX_EXAMPLES = 20_000
 MAX_SUSPECTS = 50_000
 MIN_TOXIC_TEXTS = 3
 MIN_LIFT = 10.0
-BLAMED_WORDS = 2
+# A toxic text is blamed on this many of its words at most, and on none far less suspect than its worst.
+BLAMED_WORDS = 5
+BLAMED_SHARE_OF_LIFT = 1 / 3
 FITTING_STEPS = 200
 
 
@@ -98,7 +100,7 @@ def _decoded(text: pa.StringScalar) -> str:
 
 
 def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Words and stems that are far commoner in toxic texts, and are the best explanation of at least one.
+    """Words and stems that are far commoner in toxic texts, and are among the best explanations of at least one.
 
     The second test clears harmless words that only share a much-copied toxic text with real insults.
     """
@@ -132,7 +134,8 @@ def _blame(batches: Iterator[pa.RecordBatch], lifts: dict[str, float]) -> Iterat
         for text in batch["text"]:
             fitting = (filter(lifts.__contains__, lexicon_keys(word)) for word in TOKEN.findall(_decoded(text).lower()))
             best = filter(None, (max(keys, key=lifts.get, default=None) for keys in fitting))
-            blamed.update(heapq.nlargest(BLAMED_WORDS, best, key=lifts.get))
+            worst = heapq.nlargest(BLAMED_WORDS, best, key=lifts.get)
+            blamed.update(key for key in worst if lifts[key] >= BLAMED_SHARE_OF_LIFT * lifts[worst[0]])
         yield pa.record_batch({"key": pa.array(list(blamed), pa.string())})
 
 
