@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def identifier(name: str) -> str:
     """One name, whatever dots, spaces or backticks it holds."""
     return "`{}`".format(name.replace("`", "``"))
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(identifier(name))
+
+
 def qualified(name: str) -> str:
     """A catalog name whose parts are separated by dots."""
     return ".".join(map(identifier, name.split(".")))

@@ -1,24 +1,41 @@
-"""Namespaces, stored tables and views.
+"""Namespaces, and stored tables and views whose names outlive the process.
 
-A table is replaced by writing its rows to a new folder and then pointing the catalog entry at it.
-Readers therefore see the old rows or the new ones, a stopped job leaves the old table intact, and
-a query may read the table that it replaces. No file is ever removed: earlier versions stay beside
-the current one, and ``superseded_versions`` lists them for whoever looks after the storage.
+Every name has a folder in its namespace's location, and the folder's latest record says what the name stands
+for. A table is replaced by writing its rows to a new version folder and then adding a record. ``read_table``
+therefore sees the old rows or the new ones, a stopped job leaves the old table intact, and a query may read the
+table that it replaces. Spark's catalog only mirrors the records, so no metastore is needed.
+
+Earlier versions are never removed; ``superseded_versions`` lists them for whoever looks after the storage.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowcast.functions.quoting import qualified, text_literal
+from rowcast.functions.quoting import identifier, qualified, text_literal
 from rowcast.session import local_frame, run_together, shared_folder, unique_name
+from rowcast.sources.files import add_record, latest_record, list_names
+
+# A part is a table that only serves another object, and is not listed.
+TABLE, VIEW, MODEL, PART = "table", "view", "model", "part"
+
+_MIRRORING = threading.RLock()
+
+
+class Buckets(NamedTuple):
+    """Files that are dealt out and sorted by a key, so that a join on that key does not shuffle them."""
+
+    key: str
+    count: int
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -34,54 +51,112 @@ def scratch_namespace(spark: SparkSession) -> str:
     return namespace
 
 
+def namespace_folder(spark: SparkSession, namespace: str) -> str:
+    """The location of a namespace, or of the current one if the name is empty."""
+    return unquote(spark.catalog.getDatabase(qualified(namespace or spark.catalog.currentDatabase())).locationUri)
+
+
 def table_folder(spark: SparkSession, table: str) -> str:
-    """The folder that holds the files of ``table``, inside its namespace's location."""
+    """The folder that holds the records and files of ``table``, inside its namespace's location."""
     namespace, _, name = table.rpartition(".")
-    location = spark.catalog.getDatabase(qualified(namespace or spark.catalog.currentDatabase())).locationUri
-    return f"{unquote(location).rstrip('/')}/{name}"
+    return f"{namespace_folder(spark, namespace).rstrip('/')}/{name.lower()}"
+
+
+def absolute(path: str) -> str:
+    """A path that means the same to the catalog and to any later process."""
+    return path if urlparse(path).scheme else os.path.abspath(path)
+
+
+def describe(spark: SparkSession, name: str) -> dict | None:
+    """The current record of a name, with its ``kind`` and ``note``; None if nothing was stored under it."""
+    return latest_record(spark, table_folder(spark, name))
+
+
+def list_objects(spark: SparkSession, namespace: str) -> dict[str, str]:
+    """The names of the tables, views and models that any process has stored in a namespace, with their kinds."""
+    folder = namespace_folder(spark, namespace)
+    records = {name: latest_record(spark, f"{folder}/{name}") for name in list_names(spark, folder)}
+    return {name: record["kind"] for name, record in records.items() if record and record["kind"] != PART}
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a table or view, even if another session has changed it."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
-def register_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> DataFrame:
-    """Make ``table`` name the Parquet data at ``path``, without copying it."""
-    if not urlparse(path).scheme:
-        # The catalog would resolve a relative path against the namespace's location.
-        path = os.path.abspath(path)
-    schema = (schema or spark.read.parquet(path).schema).toNullable()
-    if not _is_registered(spark, table):
-        return spark.catalog.createTable(table, path, "parquet", schema)
-    if spark.table(table).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {qualified(table)} SET LOCATION {text_literal(path)}")
-        return read_table(spark, table)
-    spark.sql(f"DROP TABLE {qualified(table)}")
-    return spark.catalog.createTable(table, path, "parquet", schema)
-
-
-def _is_registered(spark: SparkSession, table: str) -> bool:
-    """Whether the name is taken by an entry that can be redirected or dropped without losing files."""
-    if not spark.catalog.tableExists(table):
-        return False
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is a view or a managed table; drop it or choose another name")
-    return True
+    """The current rows of a table or view, even if another process has made or changed it."""
+    with _MIRRORING:
+        if record := describe(spark, table):
+            _mirror(spark, table, record)
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+
+
+def register_table(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    schema: StructType | None = None,
+    kind: str = TABLE,
+    buckets: Buckets | None = None,
+    nested: bool = False,
+    note: object = None,
+) -> DataFrame:
+    """Make ``table`` name the Parquet data at ``path``, or in its sub-folders if ``nested``, without copying it.
+
+    ``note`` is any JSON value; it is committed together with the rows.
+    """
+    columns = (schema or spark.read.parquet(path).schema).toNullable().toDDL()
+    layout = f"({columns}) USING parquet" + " OPTIONS (recursiveFileLookup 'true')" * nested
+    if buckets:
+        key = identifier(buckets.key)
+        layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS"
+    _require_replaceable(spark, table)
+    add_record(spark, table_folder(spark, table), {"kind": kind, "layout": layout, "path": absolute(path), "note": note})
+    return read_table(spark, table)
+
+
+def _mirror(spark: SparkSession, name: str, record: dict) -> None:
+    """Make Spark's catalog agree with a record. A table entry's comment is the layout that it was created with."""
+    if record["kind"] == VIEW:
+        for table, location in record["reads"].items():
+            create_namespace(spark, table.rpartition(".")[0] or spark.catalog.currentDatabase(), location)
+            read_table(spark, table)
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} AS {record['query']}")
+        return
+    layout, location = record["layout"], f"LOCATION {text_literal(record['path'])}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description == layout:
+            spark.sql(f"ALTER TABLE {qualified(name)} SET {location}")
+            return
+        _require_replaceable(spark, name)
+        spark.sql(f"DROP TABLE {qualified(name)}")
+    spark.sql(f"CREATE TABLE {qualified(name)} {layout} {location} COMMENT {text_literal(layout)}")
+
+
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    """Fail if the name is taken by an entry that cannot be redirected or dropped without losing files."""
+    with _MIRRORING:
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a view or a managed table; drop it or choose another name")
 
 
 def new_version_folder(spark: SparkSession, table: str) -> str:
     """An unused folder for the next content of ``table``. Fails at once if the name cannot be taken."""
-    _is_registered(spark, table)
+    _require_replaceable(spark, table)
     return f"{table_folder(spark, table)}/{unique_name('version')}"
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
+def replace_table(
+    df: DataFrame, table: str, kind: str = TABLE, buckets: Buckets | None = None, note: object = None
+) -> DataFrame:
     """Store ``df`` as the whole content of ``table`` and return the stored rows."""
-    version = new_version_folder(df.sparkSession, table)
-    df.write.parquet(version)
-    return register_table(df.sparkSession, table, version, df.schema)
+    spark = df.sparkSession
+    version = new_version_folder(spark, table)
+    if buckets:
+        # Spark writes buckets only through a catalog entry. Dropping an external one leaves its files.
+        draft, dealt = qualified(unique_name(table)), df.repartition(buckets.count, identifier(buckets.key))
+        dealt.write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(draft, "parquet", path=version)
+        spark.sql(f"DROP TABLE {draft}")
+    else:
+        df.write.parquet(version)
+    return register_table(spark, table, version, df.schema, kind, buckets, note=note)
 
 
 def superseded_versions(spark: SparkSession, table: str) -> list[str]:
@@ -109,17 +184,24 @@ def replace_tables(
 
 def append_to_table(df: DataFrame, table: str) -> None:
     """Add rows to a stored table, matching columns by name."""
-    df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+    df.select(*map(identifier, read_table(df.sparkSession, table).columns)).write.insertInto(table)
+
 
+def replace_view(spark: SparkSession, view: str, query: str, reads: Sequence[str] = ()) -> DataFrame:
+    """Publish the SQL text ``query`` under a name. A view stores no rows.
 
-def replace_view(spark: SparkSession, view: str, query: str) -> DataFrame:
-    """Publish the SQL text ``query`` under a name. A view stores no rows."""
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS {query}")
-    return spark.table(view)
+    ``reads`` names the stored tables in the query, so that a later process can find them too.
+    """
+    locations = {table: namespace_folder(spark, table.rpartition(".")[0]) for table in reads}
+    record = {"kind": VIEW, "query": query, "reads": locations, "note": None}
+    with _MIRRORING:
+        _mirror(spark, view, record)
+        add_record(spark, table_folder(spark, view), record)
+        return spark.table(view)
 
 
 def column_catalog(spark: SparkSession, table: str) -> DataFrame:
     """The columns of a table or view as the catalog has them, in order. No data is read."""
-    columns = [(position, *column) for position, column in enumerate(spark.table(table).dtypes, start=1)]
+    columns = [(position, *column) for position, column in enumerate(read_table(spark, table).dtypes, start=1)]
     schema = "ordinal_position bigint, column_name string, data_type string"
     return local_frame(spark, columns, schema).orderBy("ordinal_position")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -51,6 +51,16 @@ def latest_record(spark: SparkSession, folder: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a hidden draft, which then becomes ``folder/name``. Does nothing if that exists."""
+    system, target = _locate(spark, f"{folder}/{name}")
+    if not system.exists(target):
+        draft = f"{folder}/_draft_{uuid.uuid4().hex}"
+        write(draft)
+        if not system.rename(_locate(spark, draft)[1], target):
+            raise OSError(f"could not commit {name} in {folder}")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new random name inside ``parent``, and remove that folder alone when the block ends."""
