@@ -37,6 +37,17 @@ def test_a_failed_write_leaves_the_old_table_and_does_not_block_the_next(spark,
     assert catalog.replace_table(spark.range(9), table).count() == 9
 
 
+def test_a_stop_while_the_columns_change_leaves_a_whole_table(spark, namespace):
+    table = f"{namespace}.numbers"
+    catalog.replace_table(spark.range(5), table)
+    catalog.replace_view(spark, f"{namespace}.everything", f"SELECT * FROM {table}", [table])
+    catalog.replace_table(spark.range(2).toDF("other"), table)
+    # A stop between dropping the old catalog entry and creating the new one leaves no entry at all.
+    spark.sql(f"DROP TABLE {table}")
+    assert [row.other for row in catalog.read_table(spark, f"{namespace}.everything").orderBy("other").collect()] == [0, 1]
+    assert catalog.list_objects(spark, namespace) == {"everything": "view", "numbers": "table"}
+
+
 def test_superseded_versions_are_all_but_the_current_one(spark, namespace):
     table = f"{namespace}.numbers"
     for rows in (1, 2, 3):
@@ -143,6 +154,26 @@ def test_a_long_file_is_read_in_splits_and_loses_only_its_first_line(spark, tmp_
     assert sorted(int(row.line_text) for row in lines.collect()) == list(range(1, 20_000))
 
 
+def test_only_line_one_is_skipped_even_if_blank_and_files_are_scanned_once(spark, tmp_path, settings):
+    for number, first_line in enumerate(["", "  ", "name,n"] * 4):
+        (tmp_path / f"{number}.csv").write_text(f"{first_line}\nA,1\nB,2\n")
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    lines = csv.read_lines(spark, str(tmp_path))
+    assert sorted(row.line_text for row in lines.collect()) == ["A,1"] * 12 + ["B,2"] * 12
+    assert plan_of(lines).count("FileScan") == 1
+
+
+def test_a_differing_header_fails_an_inferred_load_and_leaves_the_table(spark, namespace, tmp_path):
+    folder, table, quarantine = tmp_path / "exports", f"{namespace}.pairs", str(tmp_path / "quarantine")
+    folder.mkdir()
+    (folder / "a [1] 100%.csv").write_text("low,high\n1,2\n")
+    csv.load_csv(spark, str(folder), table, quarantine)
+    (folder / "b.csv").write_text("high,low\n4,3\n")
+    with pytest.raises(ValueError, match="b.csv has the header 'high,low'"):
+        csv.load_csv(spark, str(folder), table, quarantine)
+    assert catalog.read_table(spark, table).collect() == [(1, 2)]
+
+
 def test_lines_are_read_as_written(spark, tmp_path):
     lines = ["\x00a", '"a', "a\\", " a ", "#a", "a\uffffb", "a\x00", '""', "a\x0bb\x85c\u2028d", "\t"]
     (tmp_path / "odd.csv").write_text("\n".join(["\ufeffheader", *lines]), encoding="utf-8")
