@@ -4,19 +4,34 @@ Updates are scattered over all keys, so on plain Parquet even a small batch woul
 or bucket. A merge therefore stores only the rows that change, in ``<table>_changes``, and the name
 ``<table>`` is a view that lays them over ``<table>_base``. The changes are folded into the base once
 they are a sizeable share of it, which keeps the rewriting in proportion to the updates.
+
+The base is bucketed by key, so a read shuffles only the changes. Rows whose key is null or would overfill a
+bucket lie in ``<table>_apart`` instead, and meet only the changes of those few keys, by broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowcast.functions.quoting import identifier, qualified
-from rowcast.sources.catalog import append_to_table, read_table, register_table, replace_table, replace_view
+from rowcast.session import run_together
+from rowcast.sources.catalog import (
+    PART,
+    Buckets,
+    append_to_table,
+    read_table,
+    register_table,
+    replace_table,
+    replace_view,
+)
+
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 
 
 @dataclass(frozen=True)
@@ -32,11 +47,16 @@ class UpsertTable:
     version: Sequence[str]
     """The update that is highest in these columns wins, null being lowest. The last is its unique id."""
     fold_in_share: float = 0.1
+    bucket_rows: int = 4_000_000
 
     @property
     def _base(self) -> str:
         return f"{self.name}_base"
 
+    @property
+    def _apart(self) -> str:
+        return f"{self.name}_apart"
+
     @property
     def _changes(self) -> str:
         return f"{self.name}_changes"
@@ -50,30 +70,35 @@ class UpsertTable:
         """Start afresh from ``rows``, whose version columns are null until an update replaces them."""
         no_updates = self.spark.createDataFrame([], update_schema).limit(0)
         no_updates.write.mode("append").parquet(quarantine_folder)
-        register_table(self.spark, self.quarantine, quarantine_folder, update_schema)
+        register_table(self.spark, self.quarantine, quarantine_folder, update_schema, PART)
 
         loaded = rows.withColumns({name: F.lit(None).cast(update_schema[name].dataType) for name in self.version})
-        replace_table(loaded, self._base)
-        replace_table(loaded.limit(0), self._changes)
-        base, changes, key = qualified(self._base), qualified(self._changes), identifier(self.key)
-        replace_view(
-            self.spark,
-            self.name,
-            f"""
+        total = rows.count()
+        buckets = self._buckets(total)
+        # Fewer keys than buckets can each have more than a bucket's share of the rows.
+        dominant = rows.groupBy(identifier(self.key)).count().where(F.col("count") > max(total / buckets.count, 1))
+        self._store(loaded, buckets, dominant)
+
+        parts = [self._base, self._apart, self._changes]
+        (base, apart, changes), key = map(qualified, parts), identifier(self.key)
+        query = f"""
             SELECT base.* FROM {base} AS base LEFT ANTI JOIN {changes} AS changed ON base.{key} = changed.{key}
             UNION ALL
+            SELECT /*+ BROADCAST(changed) */ apart.* FROM {apart} AS apart LEFT ANTI JOIN (
+                SELECT /*+ BROADCAST(dominant) */ DISTINCT {key}
+                FROM {changes} LEFT SEMI JOIN (SELECT DISTINCT {key} FROM {apart}) AS dominant USING ({key})
+            ) AS changed ON apart.{key} = changed.{key}
+            UNION ALL
             SELECT latest.* FROM (
                 SELECT max_by(struct(*), struct({", ".join(map(identifier, self.version))})) AS latest
                 FROM {changes} GROUP BY {key}
             )
-            """,
-        )
+        """
+        replace_view(self.spark, self.name, query, parts)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        self.spark.catalog.refreshTable(self._base)
-        self.spark.catalog.refreshTable(self._changes)
-        return self.spark.table(self.name)
+        return read_table(self.spark, self.name)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch. An update that is no newer than the stored row of its key writes nothing."""
@@ -88,18 +113,35 @@ class UpsertTable:
                 append_to_table(winners.join(self._outdated(winners), self.key, "left_anti"), self._changes)
         finally:
             winners.unpersist()
-        if read_table(self.spark, self._changes).count() > self.fold_in_share * self.spark.table(self._base).count():
+        changes, *stored = (read_table(self.spark, part).count() for part in (self._changes, self._base, self._apart))
+        if changes > self.fold_in_share * sum(stored):
             self.fold_in()
 
     def fold_in(self) -> None:
-        """Rewrite the base with the changes applied. Between the two steps the changes merely repeat it."""
-        folded = replace_table(self.read(), self._base)
-        replace_table(folded.limit(0), self._changes)
+        """Rewrite the stored rows with the changes applied. Until they are cleared, the changes merely repeat them.
+
+        Updates never make a key dominant, so the same keys stay apart and no row moves between the two tables.
+        """
+        base, apart = read_table(self.spark, self._base), read_table(self.spark, self._apart)
+        rows = base.count() + read_table(self.spark, self._changes).count()
+        self._store(self.read(), self._buckets(rows), apart.select(identifier(self.key)).distinct())
+
+    def _buckets(self, rows: int) -> Buckets:
+        return Buckets(self.key, min(max(rows // self.bucket_rows, MIN_BUCKETS), MAX_BUCKETS))
+
+    def _store(self, rows: DataFrame, buckets: Buckets, dominant: DataFrame) -> None:
+        key = F.col(identifier(self.key))
+        hashes = [row[0] for row in dominant.select(F.xxhash64(key)).collect()]
+        is_apart = key.isNull() | F.xxhash64(key).isin(hashes)
+        store_base = partial(replace_table, rows.where(~is_apart), self._base, PART, buckets)
+        run_together(self.spark, [store_base, partial(replace_table, rows.where(is_apart), self._apart, PART)])
+        replace_table(rows.limit(0), self._changes, PART)
 
     def _outdated(self, winners: DataFrame) -> DataFrame:
         """The keys whose stored row is at least as new as their winner. Only keys and versions are read."""
         version = F.struct(*self.version)
-        stored = read_table(self.spark, self._base).unionByName(read_table(self.spark, self._changes))
+        base, apart, changes = (read_table(self.spark, part) for part in (self._base, self._apart, self._changes))
+        stored = base.unionByName(apart).unionByName(changes)
         stored = stored.where(F.col(self.version[-1]).isNotNull()).select(self.key, version.alias("stored"))
         offered = winners.select(self.key, version.alias("offered"))
         return stored.join(offered, self.key).where(F.col("stored") >= F.col("offered")).select(self.key)
