@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowcast.sources.catalog import replace_table, table_folder
+from rowcast.sources.catalog import describe, read_table, register_table, replace_table, table_folder
+from rowcast.sources.files import write_once
 
 FILES_PER_BATCH = 1_000
 
@@ -37,10 +38,6 @@ class StreamSettings:
     state_partitions: int | None = None
     """Fixed at the first start; by default the session's number of shuffle partitions."""
 
-    def for_part(self, name: str) -> StreamSettings:
-        """The settings for one of several queries that make up a job."""
-        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
-
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
@@ -84,37 +81,90 @@ def _writer(stream: DataFrame, settings: StreamSettings) -> Iterator[DataStreamW
                 conf.set(name, value)
 
 
-def stream_to_folder(stream: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
-    """Append to a Parquet folder. Spark's file log makes each batch count exactly once."""
-    with _writer(stream, settings) as writer:
-        return writer.start(folder, format="parquet")
+def _appended_rows(spark: SparkSession, table: str) -> str:
+    return f"{table_folder(spark, table)}/appended"
 
 
 def stream_to_table(stream: DataFrame, table: str, settings: StreamSettings) -> StreamingQuery:
-    """``stream_to_folder`` for a catalog table, which is created if missing."""
+    """Append to a table, which is created if missing. Spark's file log makes each batch count exactly once."""
+    spark = stream.sparkSession
     with _writer(stream, settings) as writer:
-        return writer.toTable(table, format="parquet", path=table_folder(stream.sparkSession, table))
+        query = writer.start(_appended_rows(spark, table), format="parquet")
+    register_table(spark, table, _appended_rows(spark, table), stream.schema)
+    return query
 
 
-def keep_table_current(
-    aggregate: DataFrame,
+def stream_with_quarantine(
+    stream: DataFrame,
+    accepted: Callable[[DataFrame], DataFrame],
+    rejected: Callable[[DataFrame], DataFrame],
     table: str,
+    quarantine: str,
     settings: StreamSettings,
-    report: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """After each batch, replace ``table`` by the whole aggregate, or by a ``report`` on it.
+    """Compute each batch once; append its ``accepted`` rows to a table and its ``rejected`` ones to a folder.
+
+    Either part appears as a sub-folder named after the batch, so a batch that is repeated adds only what is missing.
+    """
+    spark = stream.sparkSession
+    folder = _appended_rows(spark, table)
+    write_once(spark, folder, "start", spark.createDataFrame([], accepted(stream).schema).limit(0).write.parquet)
+    register_table(spark, table, folder, accepted(stream).schema, nested=True)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_no:012d}"
+        batch.persist()
+        try:
+            write_once(spark, folder, name, accepted(batch).write.parquet)
+            write_once(spark, quarantine, f"load={name}", rejected(batch).write.parquet)
+        finally:
+            batch.unpersist()
+        spark.catalog.refreshTable(table)
+
+    with _writer(stream, settings) as writer:
+        return writer.foreachBatch(append).start()
+
+
+def keep_table_current(aggregate: DataFrame, table: str, settings: StreamSettings) -> StreamingQuery:
+    """After each batch, replace ``table`` by the whole of a small aggregate.
 
     A batch that is repeated after a stop writes the same rows again.
     """
 
     def publish(state: DataFrame, _batch_no: int) -> None:
-        replace_table(report(state) if report else state, table)
+        replace_table(state, table)
         aggregate.sparkSession.catalog.refreshTable(table)
 
     with _writer(aggregate, settings) as writer:
         return writer.outputMode("complete").foreachBatch(publish).start()
 
 
+def accumulate_in_table(
+    changes: DataFrame, add_up: Callable[[DataFrame], DataFrame], table: str, settings: StreamSettings
+) -> StreamingQuery:
+    """After each batch, replace ``table`` by ``add_up`` of its own rows and the batch's ``changes``.
+
+    The batch number is committed with the rows, so a batch that is repeated after a stop is not added again.
+    """
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        applied = (describe(spark, table) or {}).get("note")
+        if batch_no == 0:
+            replace_table(add_up(batch), table, note=batch_no)
+        elif applied == batch_no - 1:
+            replace_table(add_up(batch.union(read_table(spark, table).select(*batch.columns))), table, note=batch_no)
+        elif applied == batch_no:
+            # The batch must still run for Spark to commit its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(f"{table} does not hold the totals that belong to {settings.checkpoint}")
+        changes.sparkSession.catalog.refreshTable(table)
+
+    with _writer(changes, settings) as writer:
+        return writer.foreachBatch(add).start()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:

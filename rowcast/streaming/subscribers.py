@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowcast.functions.arithmetic import percentage
 from rowcast.models.logistic import PROBABILITY
 from rowcast.models.store import load_model
 from rowcast.plans.churn.classifier import model_decision
-from rowcast.plans.churn.subscribers import KEY, SCHEMA, UPDATE_KEY, UPDATE_VERSION, has_churned, with_numeric_charges
+from rowcast.plans.churn.subscribers import KEY, SCHEMA, UPDATE_KEY, has_churned, with_numeric_charges
 from rowcast.sources.csv import accepted_rows, parse_lines, rejected_lines, stream_lines
 from rowcast.streaming.feeds import (
     FILES_PER_BATCH,
     StreamSettings,
+    accumulate_in_table,
     first_deliveries,
-    keep_table_current,
-    stream_to_folder,
     stream_to_table,
+    stream_with_quarantine,
 )
 
+BEFORE_ALL_TIMES = -(1 << 63)
+
 
 def load_arriving_exports(
     spark: SparkSession,
@@ -29,16 +37,12 @@ def load_arriving_exports(
     quarantine: str,
     settings: StreamSettings,
     files_per_batch: int = FILES_PER_BATCH,
-) -> list[StreamingQuery]:
-    """Append the good lines of each new CSV file to ``table`` and the others to ``quarantine``.
-
-    The two outputs are separate queries, so that each gets every file exactly once.
-    """
+) -> StreamingQuery:
+    """Read each new CSV file once; append its good lines to ``table`` and the others to ``quarantine``."""
     parsed = parse_lines(stream_lines(spark, folder, files_per_batch), SCHEMA)
-    return [
-        stream_to_table(accepted_rows(parsed, "file_name"), table, settings.for_part("accepted")),
-        stream_to_folder(rejected_lines(parsed), quarantine, settings.for_part("rejected")),
-    ]
+    return stream_with_quarantine(
+        parsed, lambda lines: accepted_rows(lines, "file_name"), rejected_lines, table, quarantine, settings
+    )
 
 
 def score_updates(feed: DataFrame, model_name: str, table: str, settings: StreamSettings) -> StreamingQuery:
@@ -52,17 +56,44 @@ def score_updates(feed: DataFrame, model_name: str, table: str, settings: Stream
 def track_churn_by_contract(feed: DataFrame, table: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the churn rate by contract current over each customer's latest state.
 
-    The latest state is a running maximum, which ignores order and repeats, and which combines a busy
-    customer's updates before the shuffle. A batch writes only its own customers' states; the report
-    then counts all states in the partitions where they lie.
+    A batch touches only its own customers. One whose state changes is taken out of the old contract's totals and
+    added to the new one's, so the work follows the updates and not the history.
     """
-    state = F.struct(*UPDATE_VERSION, "contract", has_churned().alias("churned"))
-    latest = feed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(state).alias("state"))
 
-    def rates(customers: DataFrame) -> DataFrame:
-        total, churned = F.count("*"), F.sum("state.churned")
-        rate = F.round(percentage(churned, total), 2)
-        by_contract = customers.groupBy("state.contract")
-        return by_contract.agg(total.alias("total"), churned.alias("churned"), rate.alias("churn_rate_pct"))
+    def rates(changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy("contract").agg(F.sum("total").alias("total"), F.sum("churned").alias("churned"))
+        rate = F.round(percentage(F.col("churned"), F.col("total")), 2)
+        return totals.where(F.col("total") > 0).withColumn("churn_rate_pct", rate)
+
+    return accumulate_in_table(_contract_changes(feed), rates, table, settings)
+
+
+def _contract_changes(feed: DataFrame) -> DataFrame:
+    """What each customer's newest update adds to and takes from ``total`` and ``churned`` of a ``contract``."""
+    key, state_columns = KEY, ["changed", UPDATE_KEY, "contract", "churned"]
+
+    def newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Combines a busy customer's updates where they are read, before the shuffle."""
+        for batch in batches:
+            ordered = batch.sort_by([(name, "descending") for name in state_columns[:2]])
+            yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
+
+    def change(_customer: tuple, updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        offered = (row for some in updates for row in zip(*[some[name].tolist() for name in state_columns]))
+        new, old = max(offered, key=lambda row: row[:2]), state.getOption
+        if old is None or new[:2] > old[:2]:
+            state.update(new)
+            if old is None or new[2:] != old[2:]:
+                rows = [(row[2], sign, sign * row[3]) for row, sign in ((new, 1), (old, -1)) if row]
+                yield pd.DataFrame(rows, columns=["contract", "total", "churned"])
 
-    return keep_table_current(latest, table, settings, rates)
+    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', changed_at)")
+    changed = F.coalesce(microseconds, F.lit(BEFORE_ALL_TIMES)).alias("changed")
+    states = feed.where(F.col(KEY).isNotNull()).select(KEY, changed, UPDATE_KEY, "contract", has_churned().alias("churned"))
+    return states.mapInArrow(newest_of_each, states.schema).groupBy(KEY).applyInPandasWithState(
+        change,
+        "contract string, total bigint, churned bigint",
+        states.drop(KEY).schema,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )

@@ -84,6 +84,15 @@ def test_churn_rates_follow_each_customers_latest_state(spark, awkward, namespac
     rates = f"SELECT contract, {churn_sql.CHURN_COUNTS} FROM ({churn_sql.LATEST_UPDATES}) GROUP BY contract"
     assert_same_rows(spark.table(table).collect(), run_sql(awkward, rates).fetchall())
 
+    newer = "SELECT * REPLACE (TIMESTAMP '2030-01-01' AS changed_at, 'Lifetime' AS contract) FROM subscriber_updates"
+    ten_customers = f"SELECT DISTINCT ON (customer_id) * FROM ({newer}) WHERE customer_id IS NOT NULL LIMIT 10"
+    run_sql(awkward, ten_customers).write_parquet(str(inbox / "3.parquet"))
+    resumed = subscribers.track_churn_by_contract(feed, table, progress)
+    await_all(resumed)
+    state, totals = resumed.lastProgress.stateOperators[0], dict(spark.table(table).select("contract", "total").collect())
+    assert (state.numRowsUpdated, totals["Lifetime"]) == (10, 10) and state.numRowsTotal == sum(totals.values()) > 100
+    assert state.customMetrics["rocksdbGetCount"] <= 30 and state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+
 
 def test_updates_are_scored_once_as_in_a_batch(spark, awkward, namespace, inbox, progress):
     name, table = f"{namespace}.model", f"{namespace}.scores"
@@ -105,8 +114,8 @@ def test_exports_are_loaded_once_as_in_a_batch(spark, awkward, namespace, inbox,
         forget_last_commit(progress)
         for name, lines in arrivals:
             (inbox / name).write_text("\n".join(lines), encoding="utf-8")
-        await_all(*subscribers.load_arriving_exports(spark, str(inbox), table, quarantine, progress, 2))
+        await_all(subscribers.load_arriving_exports(spark, str(inbox), table, quarantine, progress, 2))
 
     batch = load_csv(spark, str(inbox), f"{namespace}.loaded", str(tmp_path / "batch_quarantine"), SCHEMA)
     assert_same_rows(read_table(spark, table).drop("file_name").collect(), batch.table.collect())
-    assert_same_rows(spark.read.parquet(quarantine).collect(), batch.rejected.collect())
+    assert_same_rows(spark.read.parquet(quarantine).drop("load").collect(), batch.rejected.collect())
