@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowcast.llm.batches import offsets_of, ranges, to_binary
 from rowcast.llm.frames import id_and_text
-from rowcast.llm.tokens import read_vocabulary, tokenize
+from rowcast.llm.tokens import Vocabulary, tokenize
 
 WINDOW = 1024
 DOCUMENTS_PER_STREAM = 32_768
@@ -77,7 +77,7 @@ def pack_documents(
     """
     texts = id_and_text(docs)
     streams = max(1, -(-texts.count() // documents_per_stream))
-    cut = partial(_cut, vocabulary=read_vocabulary(tokenizer_path), window=window, end_id=end_id)
+    cut = partial(_cut, vocabulary=Vocabulary(tokenizer_path), window=window, end_id=end_id)
     pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
     layout, payload = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] * keep_ids
@@ -107,7 +107,7 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in tokenize(batches, vocabulary, end_id):
         doc_tokens = np.diff(offsets)
         counts = -(-doc_tokens // window)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowcast.llm import rans
 from rowcast.llm.batches import from_binary, offsets_of, ranges, slices, to_binary
 from rowcast.llm.frames import id_and_text
-from rowcast.llm.tokens import id_limit, read_vocabulary, tokenize
+from rowcast.llm.tokens import Vocabulary, tokenize
 from rowcast.operators.running import running_totals
 from rowcast.session import temporary_table
 
@@ -51,8 +51,8 @@ def write_tokens(
     """
     if not 0 < block_ids <= rans.MAX_BLOCK_IDS:
         raise ValueError(f"block_ids must lie between 1 and {rans.MAX_BLOCK_IDS}")
-    vocabulary = read_vocabulary(tokenizer_path)
-    limit = id_limit(vocabulary, end_id)
+    vocabulary = Vocabulary(tokenizer_path)
+    limit = max(len(vocabulary), end_id + 1)
     dtype = "<u2" if limit <= 1 << 16 else "<u4"
     plain = partial(_plain_ids, vocabulary=vocabulary, end_id=end_id, dtype=dtype)
     with temporary_table(id_and_text(docs).mapInArrow(plain, "doc_id long, n_tokens long, ids binary")) as tokens:
@@ -101,7 +101,7 @@ def _shard_borders(tokens: DataFrame, shard_ids: int) -> tuple[np.ndarray, np.nd
     return borders["doc_id"].to_numpy(), borders["start"].to_numpy()
 
 
-def _plain_ids(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, dtype: str) -> Iterator[pa.RecordBatch]:
+def _plain_ids(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dtype: str) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in tokenize(batches, vocabulary, end_id):
         packed = to_binary(ids.astype(dtype), offsets)
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": packed})

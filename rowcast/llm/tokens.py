@@ -1,111 +1,165 @@
-"""Token ids of whole documents, from a file of the ``tokenizers`` library."""
+"""Token ids of whole documents, from a file of the ``tokenizers`` library.
+
+The ids are those that the tokenizer gives for the whole text. A byte-level tokenizer never joins bytes across
+certain places, so its texts are cut into words there, and it encodes each distinct word once instead of at every
+occurrence.
+"""
 
 from __future__ import annotations
 
 import json
 import os
+import string
+from array import array
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowcast.llm.batches import from_binary, offsets_of, slices, to_binary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_OVERHEAD = 130
-WORDS_PER_CALL = 256
+# Each distinct word of this much text is encoded once.
+SHARED_BYTES = 48 << 20
 
+BYTES = np.arange(256)
+IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
 # First UTF-8 bytes that rule out white space: all above the space but these four, which lead Unicode's spaces.
-STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+STARTS_VISIBLE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# A space and then Latin or Cyrillic letters, which the tokenizer's own splitting would leave in one piece.
+PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
+# Byte-level tokens write a printable byte as itself, and the others as the characters from 256 on.
+IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+BYTE_CHARACTERS = np.where(IS_PRINTABLE, BYTES, 255 + np.cumsum(~IS_PRINTABLE)).astype("<u2")
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """The contents of a tokenizer file, by default the 50k byte-level one in ``$TOKENIZER_DIR``.
+class Vocabulary:
+    """A tokenizer file, by default the 50k byte-level one in ``$TOKENIZER_DIR``.
 
-    Tasks carry the contents, so executors need no copy of the file.
+    Tasks carry its contents, so executors need no copy of the file.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-
 
-def id_limit(vocabulary: str, end_id: int) -> int:
-    """One more than the largest id that a document can hold."""
-    return max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values()) + 1
+    def __init__(self, path: str | None = None):
+        self.contents = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+        settings, tokens = json.loads(self.contents), self.load().get_vocab()
+        self.by_word = _splits_at_spaces(settings)
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
+        self.token_bytes[list(tokens.values())] = list(map(len, tokens))
+
+        # Tables over pairs of bytes. A word ends between an ASCII letter and any other ASCII character but a space.
+        self.starts_word = np.outer(BYTES == 0x20, STARTS_VISIBLE)
+        self.ends_word = np.outer(IS_LETTER, (BYTES < 0x80) & ~IS_LETTER & (BYTES != 0x20))
+        for added in settings["added_tokens"]:
+            content = list(added["content"].encode())
+            self.ends_word[content[:-1], content[1:]] = False
+            self.token_bytes[added["id"]] = len(content)
+
+    def __len__(self) -> int:
+        return len(self.token_bytes)
+
+    def load(self) -> Tokenizer:
+        """The tokenizer, set to neither cut nor pad a text."""
+        tokenizer = Tokenizer.from_str(self.contents)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def borders(self, data: np.ndarray) -> np.ndarray:
+        """For each place between bytes, whether encoding the two sides apart is sure to give the same ids."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[:-2] = self.starts_word.take(pairs)
+        is_border[1:-1] |= self.ends_word.take(pairs)
+        return is_border
 
 
 def tokenize(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For each run of documents, their ``doc_id``, their ids with ``end_id`` appended, and the offsets of those."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
-    for batch in slices(batches):
-        encoder = encoder or _Encoder(vocabulary)
-        ids, offsets = encoder.encode(batch["text"])
-        yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    encoder = _Encoder(vocabulary)
+    for batch in slices(batches, limit=SHARED_BYTES):
+        for doc_ids, ids, offsets in encoder.encode(batch):
+            yield doc_ids, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether a space before a visible character always starts a new token, whatever stands around it."""
     splitter = settings.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spanning = any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+    spanning = any(
+        " " in added["content"] or added["lstrip"] or added["rstrip"] or added["single_word"]
+        for added in settings["added_tokens"]
+    )
     return byte_level and not (splitter["add_prefix_space"] or settings.get("normalizer") or spanning)
 
 
+def _valid(texts: pa.Array) -> pa.Array:
+    """The texts with any bytes that are not UTF-8 replaced."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([str(text.as_buffer(), "utf-8", "replace") for text in texts])
+    return texts
+
+
 class _Encoder:
-    """Gives the ids that the tokenizer gives, but has it encode a word once instead of at every occurrence."""
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(json.loads(vocabulary))
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-        if self.by_word:
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.tokenizer = vocabulary, vocabulary.load()
+        if vocabulary.by_word:
             # The model's own cache would only ever miss.
             self.tokenizer.model._resize_cache(0)
-            tokens = self.tokenizer.get_vocab()
-            self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
-            self.token_bytes[list(tokens.values())] = list(map(len, tokens))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self.by_word:
-            return self._encode_each(texts.to_pylist())
+    def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        parts = [(part["doc_id"], _valid(part["text"])) for part in slices([batch])]
+        if not self.vocabulary.by_word:
+            yield from ((doc_ids, *self._encode_each(*from_binary(texts))) for doc_ids, texts in parts)
+            return
+        # Words are numbered part by part, in tables that fit the processor's cache, and then across the parts.
+        words, first_words = zip(*[self._split(texts) for _, texts in parts])
+        distinct = pa.concat_arrays([own.dictionary for own in words]).dictionary_encode()
+        encoded, firsts = self._encode_words(distinct.dictionary), offsets_of([len(own.dictionary) for own in words])
+        for (doc_ids, _), own, starts, (first, end) in zip(parts, words, first_words, pairwise(firsts), strict=True):
+            ids, offsets = from_binary(encoded.take(distinct.indices[first:end]).take(own.indices), "<u4")
+            yield doc_ids, ids, offsets[starts]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and the number of each text's first word."""
         data, offsets = from_binary(texts)
-        is_border = np.zeros(len(data) + 1, bool)
-        is_border[:-2] = (data[:-1] == 0x20) & STARTS_VISIBLE[data[1:]]
+        is_border = self.vocabulary.borders(data)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        words = to_binary(data, borders).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = from_binary(encoded.take(words.indices), "<u4")
-        return ids, word_offsets[np.searchsorted(borders, offsets)]
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        spaced, opening = [], []
-        for word in words:
-            if word not in self.known:
-                (spaced if len(word) > 1 and word[0] == 0x20 and STARTS_VISIBLE[word[1]] else opening).append(word)
-        self._remember(opening, *self._encode_each([word.decode(errors="replace") for word in opening]))
-
-        # Words that bring their own space are encoded in a row, and told apart by the byte lengths of the tokens.
-        valid = [word.decode(errors="replace") for word in spaced]
-        ids, _ = self._encode_each(["".join(some) for some in batched(valid, WORDS_PER_CALL)])
-        word_offsets = offsets_of(np.array([len(word.encode()) for word in valid], np.int64))
-        self._remember(spaced, ids, np.searchsorted(offsets_of(self.token_bytes[ids]), word_offsets))
-        return list(map(self.known.__getitem__, words))
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> None:
-        self.known.update(zip(words, to_binary(ids, offsets).to_numpy(zero_copy_only=False), strict=True))
-        self.known_bytes += sum(map(len, words)) + ids.nbytes + CACHE_ENTRY_OVERHEAD * len(words)
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(np.array(list(map(len, lists)), np.int64))
+        return to_binary(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words are encoded in a row, and told apart by the byte lengths of the tokens."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), PLAIN_WORD)
+        order = pc.array_sort_indices(is_plain, order="descending")
+        ordered = words.take(order)
+        plain, others = ordered[: is_plain.true_count], ordered[is_plain.true_count :]
+        ids = np.concatenate([self._encode_plain(*from_binary(plain)), self._encode_joined(*from_binary(others))])
+        offsets = np.searchsorted(offsets_of(self.vocabulary.token_bytes[ids]), from_binary(ordered)[1])
+        return to_binary(ids, offsets).take(pc.array_sort_indices(order))
+
+    def _encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Words that need no splitting go straight to the tokenizer's model, which halves their cost."""
+        written, merge = str(BYTE_CHARACTERS.take(data), "utf-16-le"), self.tokenizer.model.tokenize
+        return np.array([token.id for start, end in pairwise(offsets.tolist()) for token in merge(written[start:end])], "<u4")
+
+    def _encode_joined(self, data: np.ndarray, offsets: np.ndarray, words_per_call: int = 256) -> np.ndarray:
+        is_cut = ~self.vocabulary.borders(data)[offsets]
+        is_cut[::words_per_call] = True
+        return self._encode_each(data, offsets[is_cut])[0]
+
+    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = array("I"), [0]
+        for start, end in pairwise(offsets.tolist()):
+            (encoding,) = self.tokenizer.encode_batch_fast([str(data[start:end], "utf-8")], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            ends.append(len(ids))
+        return np.array(ids, "<u4"), np.array(ends)
