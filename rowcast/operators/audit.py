@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.numerals import safe_cast
-from rowcast.functions.quoting import identifier
+from rowcast.functions.quoting import named
 from rowcast.operators.reshape import aggregate_columns, per_column, stack, with_every_column
 from rowcast.operators.running import top_rows
 from rowcast.session import in_bounded_tasks
@@ -33,14 +33,14 @@ def shape(df: DataFrame) -> DataFrame:
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows in the order of all columns, nulls last, each with the table's shape."""
-    columns = [F.col(identifier(name)) for name in df.columns]
+    columns = list(map(named, df.columns))
     first = top_rows(df, rows, *[column.asc_nulls_last() for column in columns])
     return first.select("row_no", row_count(df).alias("row_count"), _column_count(df), *columns)
 
 
 def null_audit(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: ``total_rows`` and ``null_<column>`` for each column. Blank text is not null."""
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in columns or df.columns]
+    nulls = [F.count_if(named(name).isNull()).alias(f"null_{name}") for name in columns or df.columns]
     return df.agg(F.count("*").alias("total_rows"), *nulls)
 
 
@@ -65,13 +65,13 @@ def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         top_failure["value"].alias("top_failure"),
         (-top_failure["rank"]).alias("top_failure_rows"),
     )
-    named = audit.select(per_column(columns).alias("column_name"), target_type.alias("target_type"), "*")
-    return named.drop("column_no").fillna(0)
+    labelled = audit.select(per_column(columns).alias("column_name"), target_type.alias("target_type"), "*")
+    return labelled.drop("column_no").fillna(0)
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """For every column, its exact filled and null counts and an estimate of its distinct values."""
-    hashes = df.select(*[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in df.columns])
+    hashes = df.select(*[F.when(named(name).isNotNull(), F.xxhash64(named(name))).alias(name) for name in df.columns])
     return aggregate_columns(
         in_bounded_tasks(hashes),
         df.columns,
@@ -85,15 +85,18 @@ def column_cardinality(df: DataFrame) -> DataFrame:
 def key_audit(df: DataFrame, key: str, label: Column) -> DataFrame:
     """The keys that are null or on several rows, and whether those rows agree with each other.
 
-    Copies collapse before the first shuffle and each key's versions are counted before the second,
-    so neither a dominant key nor a mass of copies meets in one task.
+    A row travels as its key, its label and a SHA-256 of its values. Copies collapse before the first shuffle and
+    each key's versions are counted before the second, so neither a dominant key nor a mass of copies meets in one task.
     """
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(key).agg(
-        F.sum("_copies").alias("row_count"),
+    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    exact_times["timestampFormat"] += "XXX"
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(named, df.columns)), exact_times), 256))
+    rows = df.select(named(key).alias("key"), label.alias("label"), digest.alias("digest"))
+    keys = rows.groupBy(*rows.columns).count().groupBy("key").agg(
+        F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),
-        (~F.min(label).eqNullSafe(F.max(label))).alias("label_conflict"),
+        (~F.min("label").eqNullSafe(F.max("label"))).alias("label_conflict"),
     )
-    is_missing = F.col(key).isNull()
+    is_missing = F.col("key").isNull()
     issue = F.when(is_missing, "missing id").when(F.col("versions") == 1, "repeated row").otherwise("differing rows")
-    return keys.where(is_missing | (F.col("row_count") > 1)).withColumn("issue", issue)
+    return keys.where(is_missing | (F.col("row_count") > 1)).withColumn("issue", issue).withColumnRenamed("key", key)

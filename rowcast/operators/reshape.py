@@ -8,15 +8,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.functions.quoting import named
+
 
 def stack(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per input row and column: ``column_no``, ``value`` and the ``keep`` columns.
 
     Columns are known by position, which is cheaper to hash and shuffle than a name.
     """
-    values = F.array(*[F.col(name).cast(value_type) for name in columns])
+    values = F.array(*[named(name).cast(value_type) for name in columns])
     wide = df.select(values.alias("_values"), *keep)
-    return wide.select(F.posexplode_outer("_values").alias("column_no", "value"), *wide.columns[1:])
+    return wide.select(F.posexplode_outer("_values").alias("column_no", "value"), *map(named, wide.columns[1:]))
 
 
 def per_column(values: Sequence[object] | np.ndarray) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowcast.functions.arithmetic import tile_at
+from rowcast.functions.quoting import named
+from rowcast.operators.lookup import lookup_join
 from rowcast.session import checkpoint
 
 # A group of more than this many rows is cut into ranges: four at this size, and more in proportion.
@@ -86,8 +88,13 @@ def _totals_by_range(
 
 def number_rows(report: DataFrame, *order_by: Column | str) -> DataFrame:
     """Sort a report and put ``row_no``, from 1, in front, so that its order survives storing."""
-    counted = running_totals(checkpoint(report).withColumn("_rows", F.lit(1)), ["_rows"], order_by)
-    return counted.select((F.col("_rows_before") + 1).alias("row_no"), *report.columns).orderBy("row_no")
+    stored, columns = checkpoint(report).withColumn("_rows", F.lit(1)), map(named, report.columns)
+    if stored.rdd.getNumPartitions() == 1:
+        # Adaptive execution has already found that the report fits one task.
+        counted = _totals_by_window(stored.coalesce(1), ["_rows"], order_by, ())
+    else:
+        counted = running_totals(stored, ["_rows"], order_by)
+    return counted.select((F.col("_rows_before") + 1).alias("row_no"), *columns).orderBy("row_no")
 
 
 def top_rows(df: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
@@ -96,6 +103,17 @@ def top_rows(df: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
     return df.orderBy(*order_by).limit(count).select(position.alias("row_no"), "*")
 
 
+def with_rank(df: DataFrame, column: str, output: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher value in a non-null column. ``df`` is read twice.
+
+    Only the distinct values are sorted, so any number of ties is harmless.
+    """
+    counts = checkpoint(df.groupBy(named(column).alias("key")).agg(F.count("*").alias("frequency")))
+    totals = running_totals(counts, ["frequency"], [F.desc("key")])
+    ranks = totals.select("key", "frequency", (F.col("frequency_before") + 1).alias(output))
+    return lookup_join(df, named(column), ranks, counts.count())
+
+
 def with_group_tile(
     df: DataFrame,
     output: str,

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rowcast.operators import audit, segments
 from rowcast.operators.correlation import correlation_matrix
 from rowcast.operators.lookup import lookup_join
 from rowcast.operators.moments import collect_moments
+from rowcast.operators.running import with_rank
 from rowcast.operators.scenarios import apply_scenarios, scaled
 from rowcast.operators.summary import summarize
 from rowcast.plans.churn import queries as churn
@@ -141,5 +144,31 @@ def test_random_split_keeps_all_rows_and_holds_still(spark, folder):
     split = churn.random_split(spark, folder)
     assert_same_rows(split.drop("is_train").collect(), run_sql(folder, "FROM subscribers").fetchall())
     assert split.where("is_train").union(split.repartition(3).where("NOT is_train")).exceptAll(split).isEmpty()
-    for _, rows, share in split.rollup("churn").agg(F.count("*"), F.avg(F.col("is_train").cast("int"))).collect():
+    groups = split.groupingSets([["churn"], ["contract"], []], "churn", "contract")
+    for *_, rows, share in groups.agg(F.count("*"), F.avg(F.col("is_train").cast("int"))).collect():
         assert rows < 100 or abs(share - 0.7) < 4 * math.sqrt(0.21 / rows)
+
+
+def test_reports_take_any_column_name(spark):
+    lines = "no. of lines"
+    table = local_frame(spark, [(2, "x"), (None, "x"), (4, "y"), (6, "x")], f"`{lines}` bigint, count string")
+    assert audit.null_audit(table).first().asDict() == {"total_rows": 4, f"null_{lines}": 1, "null_count": 0}
+    assert_same_rows(audit.column_cardinality(table).collect(), [(lines, 3, 1, 3), ("count", 4, 0, 2)])
+    assert audit.key_audit(table, "count", F.lit(1)).collect() == [("x", 3, 3, False, "differing rows")]
+    assert summarize(table, lines).first().mean == 4
+    shares = segments.distribution(table, "count")
+    assert shares.first().asDict() == {"row_no": 1, "count_value": "y", "count": 1, "percentage": 25}
+    assert segments.event_rate(table, lines, F.lit(1)).columns[1] == lines
+    assert [row.mean for row in segments.segment_profile(table, "count", lines, lines).collect()] == [4, 4]
+
+
+def test_the_key_audit_shuffles_no_whole_rows_and_tells_null_from_text(spark, small):
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(churn.key_audit(spark, small), "formatted"))
+    assert shuffled and max(map(int, shuffled)) <= 5
+    rows = [(1, None, "a"), (1, "a", None), (1, "null", "a"), (1, "", "a"), (1, "", "a")]
+    assert audit.key_audit(local_frame(spark, rows, "id int, a string, b string"), "id", F.lit(1)).first().versions == 4
+
+
+def test_equal_values_share_their_rank(spark):
+    scores = local_frame(spark, [(0.5,), (0.9,), (0.5,), (0.1,)], "score double")
+    assert_same_rows(with_rank(scores, "score", "rank").collect(), [(0.9, 1), (0.5, 2), (0.5, 2), (0.1, 4)])
