@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NullType, NumericType, StringType
+
+from rowcast.operators.prepare import SPLIT_FLAG
 
 CONTRIBUTIONS = "contributions"
 
@@ -25,6 +28,11 @@ class Model(ABC):
     baseline: float
     """What the contributions are added to: the model's value for an average training row."""
 
+    @property
+    @abstractmethod
+    def is_constant(self) -> bool:
+        """Whether the model gives every row the same value, as when its training rows had nothing to teach."""
+
     @abstractmethod
     def score(self, df: DataFrame, output: str) -> DataFrame:
         """Add the model's value as ``output``: a prediction, or the probability of label 1."""
@@ -47,8 +55,18 @@ class Model(ABC):
         return self.score(df, f"predicted_{self.label}")
 
 
-def require_numeric(df: DataFrame, columns: Sequence[str]) -> None:
-    """Refuse text columns, which a cast would turn into an error or into nulls halfway through a fit."""
-    types = dict(df.dtypes)
-    if texts := [name for name in columns if types[name] == "string"]:
-        raise ValueError(f"regression needs numbers; convert {', '.join(texts)} with repair_types first")
+def choose_features(
+    train: DataFrame, label: str, features: Sequence[str] | None, categorical: Sequence[str], key: str | None = None
+) -> tuple[list[str], list[str]]:
+    """The features, and those of them that are unordered categories: all but numbers, and any in ``categorical``.
+
+    Without a list, every column is a feature but the label, the key and the training flag.
+    """
+    if isinstance(train.schema[label].dataType, StringType):
+        raise ValueError(f"the label must be a number; convert {label} with repair_types first")
+    if features is None:
+        features = [name for name in train.columns if name not in (label, key, SPLIT_FLAG)]
+    if unknown := set(categorical) - set(features):
+        raise ValueError(f"{', '.join(sorted(unknown))} is named as categorical but is no feature")
+    is_number = {name: isinstance(train.schema[name].dataType, (NumericType, NullType)) for name in features}
+    return list(features), [name for name in features if name in categorical or not is_number[name]]

@@ -27,6 +27,7 @@ from rowcast.session import checkpoint, compiled_apart, local_frame
 CATEGORY_SCHEMA = "feature string, category string, frequency bigint, value double"
 MAX_LISTED_CATEGORIES = 1_000
 MAX_LISTED_BYTES = 32_000
+MAX_LISTED_TOTAL_BYTES = 1_000_000
 
 
 class Category(NamedTuple):
@@ -48,6 +49,20 @@ class Categories(ABC):
     def sizes(self) -> list[int]:
         """How many categories each feature has."""
 
+    @property
+    @abstractmethod
+    def all_zero(self) -> bool:
+        """Whether no category has a value other than 0."""
+
+    def require_at_most(self, limit: int) -> None:
+        """Fail, before anything is gathered, if a fit cannot hold a number for every category. None is dropped."""
+        if sum(self.sizes) > limit:
+            size, feature = max(zip(self.sizes, self.features))
+            raise ValueError(
+                f"this fit takes {limit:,} categories, but the features have {sum(self.sizes):,}; "
+                f"leave out or coarsen {feature}, which has {size:,}"
+            )
+
     @abstractmethod
     def numbered(self) -> Categories:
         """The same categories, each valued by its slot within its feature."""
@@ -83,6 +98,10 @@ class ListedCategories(Categories):
     def sizes(self) -> list[int]:
         return [len(self._of(feature)) for feature in self.features]
 
+    @property
+    def all_zero(self) -> bool:
+        return not any(entry.value for entry in self.entries)
+
     def numbered(self) -> Categories:
         return self.revalued(np.array([slot for size in self.sizes for slot in range(size)]))
 
@@ -118,6 +137,10 @@ class TabledCategories(Categories):
         counts = dict(self.table.groupBy("feature").count().collect())
         return [counts.get(feature, 0) for feature in self.features]
 
+    @property
+    def all_zero(self) -> bool:
+        return self.table.where(F.col("value") != 0).isEmpty()
+
     def _slot(self) -> Column:
         first_slots = dict(zip(self.features, accumulate(self.sizes, initial=0)))
         return (value_label(F.col("feature"), first_slots) + F.col("value")).cast("bigint").alias("slot")
@@ -168,7 +191,8 @@ def read_categories(table: DataFrame, features: Sequence[str], max_listed: int =
     is_long = F.coalesce(F.octet_length("category") > MAX_LISTED_BYTES, F.lit(False))
     probe = table.select(is_long.alias("is_long"), *Category._fields)
     rows = probe.withColumn("category", F.when(~is_long, F.col("category"))).limit(max_listed + 1).collect()
-    if len(rows) > max_listed or any(row.is_long for row in rows):
+    total_bytes = sum(len(row.category.encode()) for row in rows if row.category)
+    if len(rows) > max_listed or total_bytes > MAX_LISTED_TOTAL_BYTES or any(row.is_long for row in rows):
         return TabledCategories(features, table.select(*Category._fields))
     entries = [Category(*row[1:]) for row in rows]
     entries.sort(key=lambda entry: (features.index(entry.feature), entry.category is not None, entry.category))
@@ -187,3 +211,12 @@ def learn_categories(train: DataFrame, features: Sequence[str], max_listed: int
         F.lit(None).cast("double").alias("value"),
     )
     return read_categories(table, features, max_listed).numbered()
+
+
+def learn_category_means(train: DataFrame, features: Sequence[str], target: Column, prior_rows: int) -> Categories:
+    """Value each category by the mean ``target`` of its rows and of ``prior_rows`` more whose target is 0."""
+    values = stack(train, features, "string", keep=[target.alias("target")])
+    sums = values.groupBy("column_no", "value").agg(F.count("*").alias("frequency"), F.sum("target").alias("total"))
+    mean = F.col("total") / (F.col("frequency") + prior_rows)
+    table = sums.select(per_column(features), "value", "frequency", mean).toDF(*Category._fields)
+    return read_categories(checkpoint(table), features)

@@ -21,10 +21,12 @@ from pyspark.sql.types import NumericType, StructField, StructType
 from rowcast.functions.statistics import sample_variance
 from rowcast.models.categories import MAX_LISTED_CATEGORIES, Categories, learn_categories
 from rowcast.operators.reshape import aggregate_columns
-from rowcast.session import compiled_apart, on_all_cores, run_together, scratch_folder
+from rowcast.session import compiled_apart, on_all_cores, run_together
 
 # Up to this many slots, their scales are written into the plan. More are applied by MLlib.
 MAX_LISTED_SCALES = 2_000
+# A fit holds a few numbers per category in one place and sends them to every task: 8 MB each at this limit.
+MAX_CATEGORIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class Encoding:
     @cached_property
     def category_shares(self) -> np.ndarray:
         """For each category slot, the share of the training rows that fill it."""
+        self.categories.require_at_most(MAX_CATEGORIES)
         return self.categories.frequencies() / max(self.rows, 1)
 
     @cached_property
@@ -61,8 +64,8 @@ class Encoding:
         located = compiled_apart(indexed.withColumn("_filled", filled))
         return located.select(*df.columns, F.concat(numbers, marks).alias(output))
 
-    def write_vectors(self, train: DataFrame, *keep: Column) -> DataFrame:
-        """The training rows as MLlib ``features`` and the ``keep`` columns, stored in the shared folder.
+    def write_vectors(self, train: DataFrame, folder: str, *keep: Column) -> DataFrame:
+        """The training rows as MLlib ``features`` and the ``keep`` columns, stored in a shared ``folder``.
 
         A vector holds 1 for the intercept and then the non-constant slots times their ``scales``, with
         the numbers centred. It is written in the Parquet layout of a sparse vector, which takes a
@@ -76,7 +79,6 @@ class Encoding:
             listed = F.lit(scales)
             values = [value * F.get(listed, index) for value, index in zip(values, indices)]
 
-        folder = scratch_folder(spark, "vectors")
         rows = compiled_apart(indexed).select(_sparse_layout(len(scales), indices, values).alias("features"), *keep)
         rows.write.parquet(folder)
         schema = StructType([StructField("features", VectorUDT()), *rows.schema.fields[1:]])

@@ -10,18 +10,26 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.arithmetic import row_total
-from rowcast.models.base import CONTRIBUTIONS, Model, require_numeric
+from rowcast.functions.quoting import named
+from rowcast.models.base import CONTRIBUTIONS, Model, choose_features
+from rowcast.models.categorical import CategoricalRegressor, value_columns
+from rowcast.models.categories import learn_categories
 from rowcast.operators.moments import PairMoments, collect_moments
-from rowcast.session import compiled_apart, local_frame
+from rowcast.session import checkpoint, compiled_apart, local_frame
 
 # Directions with less than this share of the largest variance count as exact overlaps of features.
 OVERLAP_TOLERANCE = 1e-12
+# Within groups, what is left of a feature's variance below this share is rounding error.
+WITHIN_TOLERANCE = 1e-10
+# Every task returns moments for each pair of numbers and categories.
+MAX_CATEGORIES = 500
 
 
 @dataclass(frozen=True)
@@ -36,9 +44,13 @@ class LinearModel(Model):
     means: Sequence[float]
     coefficients: Sequence[float]
 
+    @property
+    def is_constant(self) -> bool:
+        return not any(self.coefficients)
+
     def distances(self) -> list[Column]:
         """Each feature's signed distance from its training mean; 0 for a null."""
-        return [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(self.features, self.means)]
+        return [F.coalesce(named(name) - mean, F.lit(0.0)) for name, mean in zip(self.features, self.means)]
 
     def _contributions(self) -> list[Column]:
         return [distance * coefficient for distance, coefficient in zip(self.distances(), self.coefficients)]
@@ -79,10 +91,68 @@ def linear_from_moments(moments: PairMoments, label: str, features: Sequence[str
     return LinearModel(label, float(means[-1]), list(features), means[:-1].tolist(), coefficients.tolist())
 
 
-def fit_linear(train: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
-    """Fit the label on numeric features, with an intercept. Rows without a label are left out."""
-    require_numeric(train, [*features, label])
-    moments = collect_moments(train.where(F.col(label).isNotNull()), [*features, label])[0]
+def fit_linear(
+    train: DataFrame,
+    label: str,
+    features: Sequence[str] | None = None,
+    categorical: Sequence[str] = (),
+    key: str | None = None,
+) -> LinearModel | CategoricalRegressor:
+    """Fit the label on the features, by default all columns but ``key``, with an intercept.
+
+    Text columns and those in ``categorical`` get one effect for each value, null included; a value that training
+    never saw has the average effect. Rows without a label are left out. For one category with very many values,
+    see ``group_effects``.
+    """
+    features, texts = choose_features(train, label, features, categorical, key)
+    labelled = train.where(named(label).isNotNull())
+    categories, slots = learn_categories(labelled, texts), value_columns(texts)
+    categories.require_at_most(MAX_CATEGORIES)
+    sizes = dict(zip(texts, categories.sizes))
+    terms = [[F.col(slots[name]) == slot for slot in range(sizes[name])] if name in texts else [named(name)] for name in features]
+    columns = [column.alias(f"term_{at}") for at, column in enumerate([*chain(*terms), named(label)])]
+    design = (categories.attach(labelled, list(slots.values())) if texts else labelled).select(*columns)
+    moments = collect_moments(design, design.columns)[0]
     if not moments.pairs.any():
         warnings.warn(f"no training row has a {label}; the model predicts 0", stacklevel=2)
-    return linear_from_moments(moments, label, features)
+    if not texts:
+        return linear_from_moments(moments, label, features)
+
+    # A categorical feature becomes one number, its category's effect, with coefficient 1.
+    wide, borders = linear_from_moments(moments, label, design.columns[:-1]), np.cumsum(list(map(len, terms)))
+    centres, effects = (dict(zip(features, np.split(np.array(values), borders))) for values in (wide.means, wide.coefficients))
+    means = [float(centres[name] @ effects[name] if name in texts else centres[name][0]) for name in features]
+    coefficients = [1.0 if name in texts else float(effects[name][0]) for name in features]
+    varying = [coefficient * bool(effects[name].any()) for name, coefficient in zip(features, coefficients)]
+    valued = categories.revalued(np.concatenate([effects[name] for name in texts]))
+    return CategoricalRegressor(LinearModel(label, wide.baseline, features, means, varying), valued)
+
+
+def group_effects(train: DataFrame, label: str, features: Sequence[str], group: str) -> DataFrame:
+    """Least squares with shared coefficients and one intercept for each of any number of groups, null included.
+
+    Per group: ``train_rows``, ``mean_label``, the ``adjusted`` prediction for a row with average features, and its
+    ``effect`` against the mean label. The coefficients come from the scatter within groups (Frisch and Waugh,
+    1933), which is the total scatter less that of the group means. So rows are only ever aggregated, never joined.
+    """
+    labelled = train.where(named(label).isNotNull())
+    moments = collect_moments(labelled, [*features, label])[0]
+    centre, gaps = moments.column_means, [f"_gap_{position}" for position in range(len(features) + 1)]
+    distances = [F.coalesce(named(name) - mean, F.lit(0.0)) for name, mean in zip([*features, label], centre.tolist())]
+    centred = compiled_apart(labelled).select(named(group), named(label), *map(Column.alias, distances, gaps))
+    by_group = compiled_apart(centred).groupBy(named(group))
+    counts = F.count("*").alias("train_rows"), F.avg(named(label)).alias("mean_label")
+    groups = checkpoint(by_group.agg(*counts, *[F.avg(gap).alias(gap) for gap in gaps]))
+
+    weighted = groups.select(*[(F.col(gap) * F.sqrt("train_rows")).alias(gap) for gap in gaps])
+    total = moments.scatter(centre)
+    within = total - collect_moments(weighted, gaps)[0].scatter(np.zeros(len(gaps)))
+    spread = np.sqrt(np.diag(total)[:-1])
+    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+    variances, directions = np.linalg.eigh(within[:-1, :-1] * np.outer(scale, scale))
+    variances, directions = variances[variances > WITHIN_TOLERANCE], directions[:, variances > WITHIN_TOLERANCE]
+    coefficients = scale * (directions @ (directions.T @ (within[:-1, -1] * scale) / variances))
+
+    adjusted = F.col("mean_label") - row_total(F.col(gap) * slope for gap, slope in zip(gaps, coefficients.tolist()))
+    effects = {"adjusted": adjusted, "effect": adjusted - float(centre[-1])}
+    return groups.withColumns(effects).drop(*gaps)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Literal, get_args
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,19 +21,25 @@ from rowcast.functions.labels import DEFAULT_THRESHOLD, value_label
 from rowcast.models.base import CONTRIBUTIONS, Model
 from rowcast.models.categories import Categories, read_categories
 from rowcast.models.encoding import Encoding, learn_encoding
-from rowcast.session import in_bounded_tasks, local_frame, run_together
+from rowcast.session import in_bounded_tasks, local_frame, run_together, temporary_folder
 
 PROBABILITY = "probability"
 
 # Just enough to make coefficients unique, and finite for a category whose rows all share a label.
 SLIGHT_PENALTY = 1e-5
 
-# Newton's method takes about six passes where L-BFGS takes sixty, but its cost grows with the square
-# of the number of slots. It stops when no coefficient moves by more than the tolerance.
+# Both solvers minimise the same strictly convex loss, until probabilities lie within about 1e-5 of its optimum.
+# Newton's method takes about six passes where L-BFGS takes hundreds, but its cost grows with the square of the slots.
+Solver = Literal["newton", "lbfgs"]
 NEWTON_MAX_SLOTS = 512
 NEWTON_STEPS = 30
 NEWTON_TOLERANCE = 1e-3
-GRADIENT_STEPS = 500
+GRADIENT_STEPS = 5_000
+GRADIENT_TOLERANCE = 1e-12
+
+
+class NotConverged(RuntimeError):
+    """A solver ran out of steps. No model is returned, so none can be stored."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,11 @@ class LogisticModel(Model):
     """For each feature in order: a number's mean, or a text feature's average coefficient."""
     number_coefficients: Mapping[str, float]
     category_coefficients: Categories
+    train_rows: int
+
+    @property
+    def is_constant(self) -> bool:
+        return not any(self.number_coefficients.values()) and self.category_coefficients.all_zero
 
     @property
     def features(self) -> list[str]:
@@ -86,7 +98,7 @@ class LogisticModel(Model):
         return joined.select(*df.columns, F.array(*contributions).alias(CONTRIBUTIONS))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        terms = [("baseline", None, self.label, None, self.baseline, None, None)]
+        terms = [("baseline", None, self.label, None, self.baseline, None, self.train_rows)]
         for position, (name, mean) in enumerate(self.means.items()):
             kind = "number" if name in self.number_coefficients else "text"
             terms.append((kind, position, name, mean, self.number_coefficients.get(name), None, None))
@@ -106,6 +118,7 @@ class LogisticModel(Model):
             {row.feature: row.mean for row in features},
             {row.feature: row.value for row in features if row.term == "number"},
             read_categories(table.where(is_category), [row.feature for row in features if row.term == "text"]),
+            baseline.frequency,
         )
 
 
@@ -122,13 +135,15 @@ def fit_logistic(
     categorical: Sequence[str] = (),
     balance: bool = True,
     penalty: float = SLIGHT_PENALTY,
+    solver: Solver | None = None,
 ) -> LogisticModel:
     """Fit on the rows whose label is 0 or 1.
 
     It minimises the mean loss plus ``penalty / 2`` times the squared coefficients of the standardised
-    slots. The default is as good as unpenalised.
+    slots. The default is as good as unpenalised. The ``solver`` changes the cost, not the model; by default
+    it is the cheaper one for the number of slots. A fit that does not reach the optimum raises ``NotConverged``.
     """
-    return fit_logistic_path(train, label, features, [penalty], categorical, balance)[0]
+    return fit_logistic_path(train, label, features, [penalty], categorical, balance, solver)[0]
 
 
 def fit_logistic_path(
@@ -138,41 +153,63 @@ def fit_logistic_path(
     penalties: Sequence[float],
     categorical: Sequence[str] = (),
     balance: bool = True,
+    solver: Solver | None = None,
 ) -> list[LogisticModel]:
     """One model per penalty. The rows are encoded once and the fits run side by side."""
+    if solver not in (None, *get_args(Solver)):
+        raise ValueError(f"solver must be one of {get_args(Solver)}")
     spark = train.sparkSession
-    train = train.where(F.col(label).isin(0, 1)).select(label, *features)
-    encoding, classes = run_together(
-        spark, [partial(learn_encoding, train, features, categorical), class_weights(train, label).collect]
-    )
-    weights = {row[label]: row.weight if balance else 1.0 for row in classes}
+    train = train.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int"), *features)
+    encoding, classes = _encoding_and_classes(train, label, features, categorical)
+    weights = {value: encoding.rows / (len(classes) * rows) if balance else 1.0 for value, rows in classes.items()}
     if len(classes) < 2 or not encoding.scales.any():
         warnings.warn(f"{label} or every feature is constant in training; the model is too", stacklevel=2)
-        mass = {0: 0.0, 1: 0.0} | {row[label]: row.train_rows * weights[row[label]] for row in classes}
+        mass = {0: 0.0, 1: 0.0} | {value: rows * weights[value] for value, rows in classes.items()}
         smoothed_log_odds = math.log((mass[1] + 0.5) / (mass[0] + 0.5))
         return [_to_model(label, encoding, smoothed_log_odds, 0.0)] * len(penalties)
 
-    target = F.col(label).cast("double").alias("label")
-    examples = encoding.write_vectors(train, target, value_label(F.col(label), weights).alias("weight"))
-    solve = partial(_solve, in_bounded_tasks(examples), int(np.count_nonzero(encoding.scales)), encoding.rows)
-    solutions = run_together(spark, [partial(solve, penalty) for penalty in penalties])
+    target, weight = F.col(label).cast("double").alias("label"), value_label(F.col(label), weights).alias("weight")
+    with temporary_folder(spark) as folder:
+        examples = in_bounded_tasks(encoding.write_vectors(train, f"{folder}/vectors", target, weight))
+        solve = partial(_solve, examples, int(np.count_nonzero(encoding.scales)), encoding.rows, solver)
+        solutions = run_together(spark, [partial(solve, penalty) for penalty in penalties])
     return [_to_model(label, encoding, *solution) for solution in solutions]
 
 
-def _solve(examples: DataFrame, slots: int, total_weight: float, penalty: float) -> tuple[float, np.ndarray]:
+def _encoding_and_classes(
+    train: DataFrame, label: str, features: Sequence[str], categorical: Sequence[str]
+) -> tuple[Encoding, dict[int, int]]:
+    """The encoding and the rows of each label. The label goes through the numbers' pass, which saves one of its own."""
+    learned = learn_encoding(train, [*features, label], categorical)
+    means, deviations = dict(learned.means), dict(learned.deviations)
+    positives = round(means.pop(label) * learned.rows)
+    del deviations[label]
+    classes = {value: rows for value, rows in enumerate([learned.rows - positives, positives]) if rows}
+    return replace(learned, means=means, deviations=deviations), classes
+
+
+def _solve(
+    examples: DataFrame, slots: int, total_weight: float, solver: Solver | None, penalty: float
+) -> tuple[float, np.ndarray]:
     """The intercept and the coefficients of the standardised slots."""
-    fit = None
-    if slots <= NEWTON_MAX_SLOTS:
-        newton = GeneralizedLinearRegression(
+
+    def newton() -> GeneralizedLinearRegressionModel | None:
+        fit = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", fitIntercept=False, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
-        )
-        fit = newton.fit(examples.unionByName(_penalty_rows(examples.sparkSession, slots, penalty * total_weight)))
-    if fit is None or fit.summary.numIterations >= NEWTON_STEPS:
-        fit = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, maxIter=GRADIENT_STEPS, aggregationDepth=3
-        ).fit(examples)
-    coefficients = fit.coefficients.toArray()
-    return fit.intercept + float(coefficients[0]), coefficients[1:]
+        ).fit(examples.unionByName(_penalty_rows(examples.sparkSession, slots, penalty * total_weight)))
+        return fit if fit.summary.numIterations < NEWTON_STEPS else None
+
+    def lbfgs() -> LogisticRegressionModel | None:
+        learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, aggregationDepth=3)
+        fit = learner.setMaxIter(GRADIENT_STEPS).setTol(GRADIENT_TOLERANCE).fit(examples)
+        return fit if fit.summary.totalIterations < GRADIENT_STEPS else None
+
+    by_cost = [newton, lbfgs] if slots <= NEWTON_MAX_SLOTS else [lbfgs]
+    for attempt in {"newton": [newton], "lbfgs": [lbfgs], None: by_cost}[solver]:
+        if fit := attempt():
+            coefficients = fit.coefficients.toArray()
+            return fit.intercept + float(coefficients[0]), coefficients[1:]
+    raise NotConverged(f"the logistic fit ran out of steps; try a penalty above {penalty}")
 
 
 def _penalty_rows(spark: SparkSession, slots: int, strength: float) -> DataFrame:
@@ -205,4 +242,5 @@ def _to_model(label: str, encoding: Encoding, intercept: float, standardized: np
         {**encoding.means, **average_terms},
         dict(zip(encoding.means, of_numbers.tolist())),
         encoding.categories.revalued(of_categories),
+        encoding.rows,
     )

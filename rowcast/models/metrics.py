@@ -39,15 +39,19 @@ def errors_by_segment(model: Model, test: DataFrame, segment: Column, overall: s
     """Unrounded ``bias``, ``mae`` and ``rmse`` in each ``segment``, and in one more row for all."""
     scored = model.score(test.where(F.col(model.label).isNotNull()), "_predicted")
     error = F.col("_predicted") - F.col(model.label)
-    by_segment = scored.withColumn("_segment", segment).rollup("_segment").agg(
+    # A row without a label counts nowhere, but makes the overall row appear even if there are no others.
+    unlabelled = test.sparkSession.range(1, numPartitions=1).select()
+    rows = scored.withColumn("_segment", segment).unionByName(unlabelled, allowMissingColumns=True)
+    by_segment = rows.rollup("_segment").agg(
+        F.grouping("_segment").alias("_is_overall"),
         F.when(F.grouping("_segment") == 1, overall).otherwise(F.col("_segment")).alias("segment"),
-        F.count("*").alias("test_rows"),
+        F.count(model.label).alias("test_rows"),
         F.avg(model.label).alias("mean_label"),
         F.avg(error).alias("bias"),
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
     )
-    return by_segment.drop("_segment")
+    return by_segment.where("test_rows > 0 OR _is_overall = 1").drop("_segment", "_is_overall")
 
 
 def _class_counts(label: str) -> list[Column]:

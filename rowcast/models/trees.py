@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.functions.quoting import named
 from rowcast.models.base import CONTRIBUTIONS, Model
 from rowcast.session import local_frame
 
@@ -95,6 +96,10 @@ class BoostedModel(Model):
         """The model whose trees' leaf values are added to the constant ``start``."""
         return cls(label, start + float(nodes["value"][_roots(nodes)].sum()), list(features), list(means), nodes)
 
+    @property
+    def is_constant(self) -> bool:
+        return bool((self.nodes["left"] == self.nodes["right"]).all())
+
     @property
     def tree_count(self) -> int:
         """The number of trees over all boosting rounds."""
@@ -115,7 +120,7 @@ class BoostedModel(Model):
             values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
             return effects(nodes, np.where(np.isnan(values), means, values))
 
-        return walk_trees(*[F.col(name).cast("double") for name in self.features])
+        return walk_trees(*[named(name).cast("double") for name in self.features])
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
         return df.withColumn(output, self._walk(_total_effects, "double") + self.baseline)

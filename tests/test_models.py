@@ -16,12 +16,13 @@ from rowcast.models.boosting import BoostingSettings, fit_boosted
 from rowcast.models.categories import MAX_LISTED_BYTES, ListedCategories, TabledCategories
 from rowcast.models.encoding import learn_encoding
 from rowcast.models.explain import with_top_reasons
-from rowcast.models.linear import LinearModel, fit_linear
+from rowcast.models.linear import LinearModel, fit_linear, group_effects
 from rowcast.models.logistic import class_weights, fit_logistic
 from rowcast.models.store import load_model, publish_model
 from rowcast.operators.running import LARGE_GROUP_ROWS
-from rowcast.session import local_frame
+from rowcast.session import local_frame, shared_folder
 from rowcast.sources.catalog import replace_table
+from rowcast.sources.files import list_names
 from tests.support import assert_same_rows
 
 
@@ -43,9 +44,41 @@ def test_least_squares_copes_with_overlapping_constant_and_missing_features(spar
     np.testing.assert_allclose(predicted.predicted_y, predicted.y)
 
 
-def test_regression_refuses_text_features(spark):
+def test_regression_refuses_a_text_label(spark):
     with pytest.raises(ValueError, match="convert code"):
-        fit_linear(spark.range(3).withColumn("code", F.lit("1")), "id", ["code"])
+        fit_linear(spark.range(3).withColumn("code", F.lit("1")), "code")
+
+
+def test_regressors_take_all_columns_by_default_and_categories_in_any_order(spark, namespace):
+    plan, code = F.get(F.lit(["a", "b", None]), F.col("id") % 3), F.col("id") % 4
+    label = F.get(F.lit([0.0, 9.0, 4.0]), F.col("id") % 3) + F.get(F.lit([5.0, 0.0, 7.0, 0.0]), code) + noise(1)
+    rows = spark.range(1_200).withColumns({"plan": plan, "code": code, "fee": noise(1), "y": label})
+    linear = fit_linear(rows, "y", categorical=["code"], key="id")
+    boosted = fit_boosted(rows, "y", None, "id", BoostingSettings(max_rounds=3, max_depth=4), ["code"]).model
+    unseen = local_frame(spark, [("new", 99, None)], "plan string, code bigint, fee double")
+    for fitted, least_r_squared in ((linear, 1.0), (boosted, 0.98)):
+        model = publish_model(spark, fitted, f"{namespace}.model")
+        assert list(model.features) == ["plan", "code", "fee"]
+        assert metrics.evaluate_regressor(model, rows).first().r_squared >= least_r_squared
+        explained = model.explain(model.predict(unseen)).first()
+        assert explained[:3] == ("new", 99, None)
+        assert explained.predicted_y == pytest.approx(model.baseline + sum(explained.contributions))
+    assert linear.predict(unseen).first().predicted_y == pytest.approx(linear.baseline)
+
+
+def test_too_many_categories_fail_clearly_before_they_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr("rowcast.models.encoding.MAX_CATEGORIES", 599)
+    rows = spark.range(600).select(F.col("id").cast("string").alias("remark"), (F.col("id") % 2).alias("y"))
+    for fit in (fit_logistic, fit_linear):
+        with pytest.raises(ValueError, match="coarsen remark, which has 600"):
+            fit(rows, "y", ["remark"])
+
+
+def test_a_feature_that_is_constant_within_groups_stays_in_their_intercepts(spark):
+    shop = F.col("id") % 5
+    rows = spark.range(500).select(shop.alias("shop"), (shop / 3).alias("size"), noise(1).alias("a"))
+    effects = group_effects(rows.withColumn("y", 10 * F.col("shop") + 2 * F.col("a")), "y", ["size", "a"], "shop")
+    assert [row.effect for row in effects.orderBy("shop").collect()] == pytest.approx([-20, -10, 0, 10, 20], abs=1e-9)
 
 
 @pytest.mark.parametrize(("max_listed", "form"), [(100, ListedCategories), (2, TabledCategories)])
@@ -102,6 +135,17 @@ def test_gradient_steps_take_over_when_newton_runs_out_of_steps(spark, monkeypat
     assert model.number_coefficients == pytest.approx(expected.number_coefficients, abs=1e-4)
 
 
+@pytest.mark.parametrize("solver", ["newton", "lbfgs", None])
+def test_a_fit_that_runs_out_of_steps_fails_and_leaves_no_files(spark, monkeypatch, solver):
+    rows = spark.range(400).select(noise(1).alias("a"), (noise(2) < noise(1) / 2).cast("int").alias("y"))
+    before = list_names(spark, shared_folder(spark))
+    monkeypatch.setattr(logistic, "NEWTON_STEPS", 1)
+    monkeypatch.setattr(logistic, "GRADIENT_STEPS", 2)
+    with pytest.raises(logistic.NotConverged):
+        fit_logistic(rows, "y", ["a"], solver=solver)
+    assert list_names(spark, shared_folder(spark)) == before
+
+
 def test_thousands_of_categories_are_fitted_stored_and_scored_through_joins(spark, namespace):
     shop = F.when(F.col("id") % 3 == 0, "online").when(F.col("id") % 100 > 0, (F.col("id") % 2_503).cast("string"))
     leaves = noise(2) < 0.1 + 0.4 * noise(1) + F.when(shop == "online", 0.4).otherwise(0)
@@ -137,12 +181,21 @@ def steps(spark):
 
 def test_boosting_without_early_stopping_runs_to_its_limit_and_frees_its_cache(spark, steps):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    files_before = list_names(spark, shared_folder(spark))
     settings = BoostingSettings(max_rounds=5, trees_per_round=2, max_depth=2, early_stop=False)
     model, history = fit_boosted(steps, "y", ["a", "b", "idle"], "id", settings)
     assert model.tree_count == 10 and [step.kept for step in history] == [True] * 6
     assert metrics.evaluate_regressor(model, steps).first().r_squared > 0.9
     assert model.explain(steps).where("contributions[2] <> 0").isEmpty()
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert list_names(spark, shared_folder(spark)) == files_before
+
+
+def test_boosting_ignores_the_partitioning_and_the_order_of_its_rows(spark, steps):
+    noisy, settings = steps.withColumn("y", F.col("y") + 5 * noise(3)), BoostingSettings(max_rounds=2, max_depth=3)
+    layouts = [noisy.coalesce(1), noisy.repartition(13).sortWithinPartitions(F.desc("b"))]
+    first, second = (fit_boosted(rows, "y", ["a", "b"], "id", settings).model.predict(steps) for rows in layouts)
+    assert_same_rows(first.collect(), second.collect())
 
 
 @pytest.mark.parametrize("rows", [1, 2])
