@@ -7,12 +7,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.models import serving
 from rowcast.operators.audit import preview
+from rowcast.operators.prepare import SPLIT_FLAG, held_out_rows
+from rowcast.plans.churn import serving as churn_serving
 from rowcast.plans.churn import studies as churn_studies
 from rowcast.plans.churn import tables as churn_tables
 from rowcast.plans.churn.subscribers import UPDATE_SCHEMA
 from rowcast.plans.credit import limit_models
 from rowcast.plans.credit import studies as credit_studies
+from rowcast.plans.credit import tables as credit_tables
 from rowcast.plans.credit.accounts import APPLICATION_SCHEMA
 from rowcast.session import build_session
 from rowcast.sources import catalog, csv
@@ -23,7 +27,7 @@ Reports = Mapping[str, DataFrame]
 Job = Callable[[SparkSession, argparse.Namespace], Reports | None]
 
 ARGUMENTS = {
-    "source": "a catalog table, or the path of Parquet data if it contains a slash",
+    "source": "a table as namespace.name, or the path of Parquet data if it contains a slash",
     "scenarios": "the what-if settings: a catalog table or a Parquet path",
     "folder": "the folder of input files",
     "table": "the output table's name within the namespace",
@@ -49,6 +53,10 @@ def _table(args: argparse.Namespace) -> str:
     return f"{args.namespace}.{args.table}"
 
 
+def _model(args: argparse.Namespace) -> str:
+    return f"{args.namespace}.{args.model}"
+
+
 def _stream_settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, args.interval, args.state_partitions)
 
@@ -58,6 +66,43 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> Reports:
     return {"preview": preview(csv.load_csv(spark, args.folder, _table(args), args.quarantine).table)}
 
 
+def evaluate(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Evaluate any stored model on a labelled table; of a split table, on the held-out rows."""
+    rows = _read(spark, args.source)
+    return {"metrics": serving.evaluate_stored(_model(args), held_out_rows(rows) if SPLIT_FLAG in rows.columns else rows)}
+
+
+def predict(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Store a table's rows with the predictions of any stored model."""
+    return {args.table: serving.store_predictions(_model(args), _read(spark, args.source), _table(args))}
+
+
+def list_objects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the name, kind, row count and column count of every table, view and model in the namespace."""
+    for line in serving.inventory(spark, args.namespace).drop("mean").collect():
+        print(*line, sep="\t")
+
+
+def publish_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the view of the card accounts that have a limit."""
+    credit_tables.publish_feature_view(spark, args.source, args.namespace)
+
+
+def type_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the card accounts with their types repaired."""
+    credit_tables.store_typed_table(_read(spark, args.source), args.namespace)
+
+
+def split_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the accounts of type-accounts with their training flag."""
+    credit_tables.store_split_table(spark, args.namespace)
+
+
+def fit_limit_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit and store the linear limit model on the accounts of split-accounts."""
+    limit_models.store_linear_limit(spark, args.namespace)
+
+
 def limit_study(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Profile card accounts, then store and evaluate two credit-limit models."""
     return credit_studies.run_limit_study(spark, _source_table(spark, args, "credit_source"), args.namespace)
@@ -70,7 +115,7 @@ def forecast_study(spark: SparkSession, args: argparse.Namespace) -> Reports:
 
 def score_applications(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Propose a limit for every application with a stored model."""
-    scores = limit_models.score_applications(_read(spark, args.source), f"{args.namespace}.{args.model}")
+    scores = limit_models.score_applications(_read(spark, args.source), _model(args))
     return {args.table: catalog.replace_table(scores, _table(args))}
 
 
@@ -89,6 +134,17 @@ def retrain_churn(spark: SparkSession, args: argparse.Namespace) -> Reports:
     return {"metrics": churn_studies.retrain_from_exports(spark, args.folder, args.namespace, args.model)}
 
 
+def score_subscribers(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Score and rank all subscribers with a stored classifier, and list the 30 riskiest."""
+    reports = churn_serving.score_subscribers(_read(spark, args.source), _model(args), _table(args))
+    return {"riskiest": reports["riskiest"].orderBy("row_no")}
+
+
+def promote_churn_model(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Fit a candidate classifier, and replace the stored one only if it ranks held-out customers better."""
+    return {"comparison": churn_serving.promote_if_better(_read(spark, args.source), _model(args))}
+
+
 def store_subscribers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store subscribers as a table that merge-updates can keep current."""
     churn_tables.store_updatable_table(_read(spark, args.source), _table(args), args.quarantine)
@@ -108,7 +164,7 @@ def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append subscriber CSV exports to a table as they arrive."""
     settings, batch = _stream_settings(args), args.files_per_batch
-    await_all(*subscribers.load_arriving_exports(spark, args.folder, _table(args), args.quarantine, settings, batch))
+    await_all(subscribers.load_arriving_exports(spark, args.folder, _table(args), args.quarantine, settings, batch))
 
 
 def stream_applications(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,18 +187,27 @@ def stream_churn_rates(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_churn_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score arriving subscriber updates with a stored classifier."""
-    feed, model = read_feed(spark, args.folder, UPDATE_SCHEMA, args.files_per_batch), f"{args.namespace}.{args.model}"
-    await_all(subscribers.score_updates(feed, model, _table(args), _stream_settings(args)))
+    feed = read_feed(spark, args.folder, UPDATE_SCHEMA, args.files_per_batch)
+    await_all(subscribers.score_updates(feed, _model(args), _table(args), _stream_settings(args)))
 
 
 JOBS: dict[Job, Sequence[str]] = {
     load_csv: ["folder", "table", "quarantine"],
+    evaluate: ["source", "model"],
+    predict: ["source", "model", "table"],
+    list_objects: [],
+    publish_accounts: ["source"],
+    type_accounts: ["source"],
+    split_accounts: [],
+    fit_limit_model: [],
     limit_study: ["source"],
     forecast_study: ["source", "scenarios"],
     score_applications: ["source", "model", "table"],
     load_subscribers: ["folder", "table", "quarantine"],
     churn_study: ["source"],
     retrain_churn: ["folder", "model"],
+    score_subscribers: ["source", "model", "table"],
+    promote_churn_model: ["source", "model"],
     store_subscribers: ["source", "table", "quarantine"],
     merge_updates: ["source", "table"],
     list_superseded: ["table"],
@@ -161,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--namespace", required=True, help="where tables and models are kept; created if missing")
-        command.add_argument("--location", help="the folder of a new namespace; by default in the warehouse")
+        command.add_argument("--location", help="the namespace's folder, in every run; by default in the warehouse")
         for name in arguments:
             command.add_argument(f"--{name}", required=True, help=ARGUMENTS[name])
         if "checkpoint" in arguments:

@@ -15,10 +15,10 @@ from rowcast.models.base import Model
 from rowcast.models.baselines import evaluate_rate_baseline
 from rowcast.models.encoding import learn_encoding
 from rowcast.models.logistic import PROBABILITY
-from rowcast.models.store import publish_model
+from rowcast.models.store import publish_model, save_model
 from rowcast.operators import audit
 from rowcast.operators.prepare import SPLIT_FLAG, held_out_rows, training_rows
-from rowcast.plans.churn import classifier, reports, studies, tables
+from rowcast.plans.churn import classifier, reports, serving, studies, tables
 from rowcast.plans.churn.subscribers import (
     COLUMNS,
     FEATURES,
@@ -33,7 +33,7 @@ from rowcast.plans.churn.subscribers import (
     labelled_subscribers,
     split_subscribers,
 )
-from rowcast.session import scratch_folder
+from rowcast.session import run_together, scratch_folder
 from rowcast.sources import csv
 from rowcast.sources.catalog import register_table, scratch_namespace
 from rowcast.sources.parquet import read_source, source_path
@@ -83,11 +83,36 @@ def random_split(spark: SparkSession, folder: str) -> DataFrame:
     return tables.store_random_split(_subscribers(spark, folder), scratch_namespace(spark))
 
 
-def upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored subscribers after the updates were merged into them in two batches of arrival."""
+def _merged(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{scratch_namespace(spark)}.{tables.LOADED_TABLE}"
     tables.store_updatable_table(_subscribers(spark, folder), table, scratch_folder(spark, "quarantine"))
-    return tables.merge_updates(read_source(spark, folder, UPDATES), table, batches=2).select(*COLUMNS, UPDATE_KEY)
+    return tables.merge_updates(read_source(spark, folder, UPDATES), table, batches=2)
+
+
+def _merged_and_model_name(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The updated subscribers as read by name, and the name of the classifier fitted before the updates."""
+    name = f"{scratch_namespace(spark)}.{classifier.CLASSIFIER}"
+
+    def store_classifier() -> None:
+        save_model(spark, classifier.fit_classifier(_split(spark, folder)), name)
+
+    return run_together(spark, [lambda: _merged(spark, folder), store_classifier])[0], name
+
+
+def upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored subscribers after the updates were merged into them in two batches of arrival."""
+    return _merged(spark, folder).select(*COLUMNS, UPDATE_KEY)
+
+
+def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every updated subscriber's churn risk and its rank, from the classifier that was stored before the updates."""
+    table = f"{scratch_namespace(spark)}.churn_scores"
+    return serving.score_subscribers(*_merged_and_model_name(spark, folder), table)["scores"]
+
+
+def model_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored classifier against one fitted on the updated subscribers, and which of them serves from now on."""
+    return serving.promote_if_better(*_merged_and_model_name(spark, folder))
 
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:

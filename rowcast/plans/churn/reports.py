@@ -10,6 +10,8 @@ from rowcast.operators import audit, segments
 from rowcast.plans.churn.subscribers import KEY, TENURE_BANDS, TENURE_EDGES, TRAITS, has_churned, with_numeric_charges
 
 AUDITED_COLUMNS = [KEY, "gender", "partner", "dependents", "tenure", "monthly_charges", "total_charges", "churn"]
+SEGMENT_COLUMNS = ["gender", "senior_citizen", "dependents", "contract", "internet_service", "tenure", "churn"]
+COUNTED_ROWS = "_subscribers"
 RATE_NAMES = {"events": "churned", "rate_pct": "churn_rate_pct"}
 
 
@@ -29,14 +31,23 @@ def null_audit(subscribers: DataFrame) -> DataFrame:
     return counts.drop("total_rows")
 
 
+def count_segments(subscribers: DataFrame) -> DataFrame:
+    """The rows per combination of ``SEGMENT_COLUMNS``. Reports on those columns accept it in place of the table."""
+    return subscribers.groupBy(*SEGMENT_COLUMNS).agg(F.count("*").alias(COUNTED_ROWS))
+
+
+def _rows(subscribers: DataFrame) -> str | None:
+    return COUNTED_ROWS if COUNTED_ROWS in subscribers.columns else None
+
+
 def class_distribution(subscribers: DataFrame) -> DataFrame:
     """How the rows divide among the values of ``churn``."""
-    return segments.distribution(subscribers, "churn")
+    return segments.distribution(subscribers, "churn", _rows(subscribers))
 
 
 def rate_by(subscribers: DataFrame, column: str) -> DataFrame:
     """The values of a column, ranked by churn rate."""
-    return segments.event_rate(subscribers, column, has_churned()).withColumnsRenamed(RATE_NAMES)
+    return segments.event_rate(subscribers, column, has_churned(), _rows(subscribers)).withColumnsRenamed(RATE_NAMES)
 
 
 def rate_by_gender(subscribers: DataFrame) -> DataFrame:
@@ -68,7 +79,8 @@ def rate_by_internet_service(subscribers: DataFrame) -> DataFrame:
 
 def rate_by_tenure_band(subscribers: DataFrame) -> DataFrame:
     """Churn rate by how long customers have stayed."""
-    rates = segments.event_rate_by_band(subscribers, "tenure", TENURE_EDGES, TENURE_BANDS, has_churned())
+    rows = _rows(subscribers)
+    rates = segments.event_rate_by_band(subscribers, "tenure", TENURE_EDGES, TENURE_BANDS, has_churned(), rows)
     return rates.withColumnsRenamed({"band": "tenure_group", **RATE_NAMES}).drop("churned")
 
 

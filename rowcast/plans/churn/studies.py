@@ -17,13 +17,12 @@ from rowcast.plans.churn import reports
 from rowcast.plans.churn.classifier import CLASSIFIER, evaluation, fit_classifier, riskiest_customers
 from rowcast.plans.churn.subscribers import SCHEMA
 from rowcast.plans.churn.tables import LOADED_TABLE, store_split_table
-from rowcast.session import run_together
+from rowcast.session import checkpoint, run_together
 from rowcast.sources.catalog import create_namespace, read_table, replace_table, replace_tables, table_folder
 from rowcast.sources.csv import load_csv
 
-SUBSCRIBER_REPORTS = {
-    "customer_count": reports.customer_count,
-    "subscriber_null_audit": reports.null_audit,
+TABLE_REPORTS = {"customer_count": reports.customer_count, "subscriber_null_audit": reports.null_audit}
+SEGMENT_REPORTS = {
     "class_distribution": reports.class_distribution,
     "rate_by_gender": reports.rate_by_gender,
     "rate_by_senior": reports.rate_by_senior,
@@ -44,7 +43,9 @@ def run_churn_study(spark: SparkSession, source_table: str, namespace: str) -> d
     subscribers = read_table(spark, source_table)
 
     def profile() -> dict[str, DataFrame]:
-        builders = {name: partial(report, subscribers) for name, report in SUBSCRIBER_REPORTS.items()}
+        counted = checkpoint(reports.count_segments(subscribers))
+        builders = {name: partial(report, subscribers) for name, report in TABLE_REPORTS.items()}
+        builders |= {name: partial(report, counted) for name, report in SEGMENT_REPORTS.items()}
         return replace_tables(spark, namespace, builders)
 
     def predict() -> dict[str, DataFrame]:
@@ -66,7 +67,7 @@ def retrain_from_exports(
     """Load new CSV exports, refit the classifier, replace the stored one and evaluate it as loaded.
 
     Returns the one row of ``retrain_metrics``. Rejected lines go to ``quarantine``, by default a
-    folder in the namespace.
+    folder in the namespace. Exports that are empty or hold only one label leave a stored classifier in place.
     """
     create_namespace(spark, namespace)
     quarantine = quarantine or table_folder(spark, f"{namespace}.rejected_lines")

@@ -68,8 +68,9 @@ def scenario_impact(models: Mapping[str, Model], typed: DataFrame, scenarios: Da
     ]
     change = F.col("forecast") - F.col("base")
     forecasts = altered.select("scenario", F.inline(F.array(*by_model)))
-    return forecasts.groupBy("scenario", "model").agg(
-        F.count("*").alias("accounts"),
+    every_line = scenarios.select("scenario", F.explode(F.lit(list(models))).alias("model"))
+    return forecasts.unionByName(every_line, allowMissingColumns=True).groupBy("scenario", "model").agg(
+        F.count("base").alias("accounts"),
         F.avg("base").alias("mean_base"),
         F.avg("forecast").alias("mean_forecast"),
         F.count_if(change > MIN_LIMIT_CHANGE).alias("raised"),

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.models.base import Model
 from rowcast.models.boosting import BoostedFit, fit_boosted
-from rowcast.models.linear import LinearModel, fit_linear
+from rowcast.models.linear import LinearModel, fit_linear, group_effects
 from rowcast.models.logistic import PROBABILITY, fit_logistic
-from rowcast.models.store import load_model
+from rowcast.models.store import load_model, publish_model, save_model
 from rowcast.operators.prepare import SPLIT_FLAG, column_means, fill_with_means, held_out_rows, training_rows
-from rowcast.plans.credit.accounts import APPLICATION_KEY, DEFAULT_FLAG, FEATURES, KEY, LABEL, with_typed_features
-
-LINEAR_MODEL = "limit_linear_model"
-BOOSTED_MODEL = "limit_boosted_model"
+from rowcast.plans.credit.accounts import (
+    APPLICATION_KEY,
+    CODES,
+    DEFAULT_FLAG,
+    FEATURES,
+    KEY,
+    LABEL,
+    age_band,
+    with_typed_features,
+)
+from rowcast.plans.credit.tables import SPLIT_TABLE
+from rowcast.session import run_together
+from rowcast.sources.catalog import read_table
+
+LINEAR_MODEL = "credit_limit_regressor"
+BOOSTED_MODEL = "credit_limit_boosted"
 PREDICTION = f"predicted_{LABEL}"
 
 
@@ -34,6 +46,32 @@ def fit_boosted_limit(split: DataFrame) -> BoostedFit:
     return fit_boosted(training_rows(split), LABEL, FEATURES, KEY)
 
 
+def store_linear_limit(spark: SparkSession, namespace: str) -> None:
+    """Fit the linear model on the namespace's stored split table, and store it there."""
+    split = read_table(spark, f"{namespace}.{SPLIT_TABLE}")
+    save_model(spark, fit_linear_limit(split), f"{namespace}.{LINEAR_MODEL}")
+
+
+def categorical_predictions(split: DataFrame, namespace: str) -> DataFrame:
+    """Store both regressors with the codes and the age band as unordered categories, and predict the held-out rows."""
+    spark, banded = split.sparkSession, split.withColumn("age_group", age_band())
+    train = training_rows(banded)
+    fits = {
+        "linear": lambda: fit_linear(train, LABEL, categorical=CODES, key=KEY),
+        "boosted": lambda: fit_boosted(train, LABEL, None, KEY, categorical=CODES).model,
+    }
+    scored = held_out_rows(banded)
+    for name, model in zip(fits, run_together(spark, fits.values())):
+        scored = publish_model(spark, model, f"{namespace}.categorical_{name}").score(scored, f"{name}_prediction")
+    return scored.select(KEY, LABEL, *[f"{name}_prediction" for name in fits])
+
+
+def branch_effects(split: DataFrame) -> DataFrame:
+    """How much more or less each branch grants an average account, from one fit with an intercept per branch."""
+    effects = group_effects(training_rows(split), LABEL, FEATURES, "branch_id")
+    return effects.withColumnsRenamed({"mean_label": "mean_limit", "adjusted": "adjusted_limit"})
+
+
 def held_out_predictions(model: Model, split: DataFrame) -> DataFrame:
     """Every held-out account's own limit beside the predicted one."""
     return model.predict(held_out_rows(split)).select(KEY, LABEL, PREDICTION)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.models import explain, metrics, selection
+from rowcast.models import explain, metrics, selection, serving
 from rowcast.models.baselines import evaluate_mean_baselines
 from rowcast.models.store import publish_model, save_model
 from rowcast.operators import audit, compare, correlation, summary
-from rowcast.operators.prepare import held_out_rows
+from rowcast.operators.prepare import held_out_rows, training_rows, with_key_split
 from rowcast.plans.credit import forecasts, limit_models, reports, studies, tables
 from rowcast.plans.credit.accounts import (
     BILLS,
@@ -62,6 +62,17 @@ def forecast_study(spark: SparkSession, folder: str) -> DataFrame:
     return studies.run_forecast_study(accounts, scenarios, catalog.scratch_namespace(spark))["forecasts"]
 
 
+def staged_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the view, both tables and the linear model in steps that share only names, and list what is there."""
+    namespace = catalog.scratch_namespace(spark)
+    tables.publish_feature_view(spark, source_path(folder, ACCOUNTS), namespace)
+    tables.store_typed_table(read_source(spark, folder, ACCOUNTS), namespace)
+    tables.store_split_table(spark, namespace)
+    limit_models.store_linear_limit(spark, namespace)
+    fitted = training_rows(catalog.read_table(spark, f"{namespace}.{tables.SPLIT_TABLE}")).dropna(subset=LABEL)
+    return serving.inventory(spark, namespace, LABEL, fitted).withColumnRenamed("mean", "mean_limit")
+
+
 def feature_view(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that have a limit, with their six-month totals, read through a published view."""
     return tables.publish_feature_view(spark, *_accounts_in_catalog(spark, folder))
@@ -213,6 +224,16 @@ def boosted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return limit_models.held_out_predictions(model, split)
 
 
+def categorical_regressors(spark: SparkSession, folder: str) -> DataFrame:
+    """Both regressors' held-out predictions when codes and the age band count as unordered categories."""
+    return limit_models.categorical_predictions(_split(spark, folder), catalog.scratch_namespace(spark))
+
+
+def branch_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which branches grant equal customers higher or lower limits."""
+    return limit_models.branch_effects(with_key_split(_typed(spark, folder, "branch_id"), KEY))
+
+
 def linear_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The linear model's R-squared, mean absolute error and root mean squared error on held-out accounts."""
     split = _split(spark, folder)

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 
 from rowcast.models.explain import explain_globally
-from rowcast.models.logistic import SLIGHT_PENALTY
-from rowcast.operators.prepare import held_out_rows
+from rowcast.models.logistic import SLIGHT_PENALTY, fit_logistic
+from rowcast.operators.prepare import held_out_rows, training_rows
 from rowcast.plans.churn import classifier, queries, queries_sql
 from rowcast.plans.churn.subscribers import KEY, LABEL, NUMBER_FEATURES, TEXT_FEATURES, split_subscribers
 from rowcast.plans.sql_parts import key_hash
@@ -166,3 +166,12 @@ def test_penalty_search_reaches_each_optimum(spark, folder, train):
     result = queries.penalty_search(spark, folder).toPandas()
     np.testing.assert_allclose(result.drop(columns="chosen"), expected, rtol=1e-6)
     assert list(result.trial[result.chosen]) == [min(expected, key=lambda row: row[-1])[0]]
+
+
+def test_both_solvers_reach_the_same_model(spark, usual):
+    split = split_subscribers(read_source(spark, usual, queries.SUBSCRIBERS))
+    scored = held_out_rows(split)
+    for solver in ("newton", "lbfgs"):
+        fitted = fit_logistic(training_rows(split), LABEL, [*NUMBER_FEATURES, *TEXT_FEATURES], solver=solver)
+        scored = fitted.score(scored, solver)
+    assert scored.selectExpr("max(abs(newton - lbfgs))").first()[0] < 1e-5

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rowcast.models.linear import LinearModel
 from rowcast.models.logistic import SLIGHT_PENALTY
 from rowcast.models.store import publish_model
 from rowcast.plans.credit import limit_models, queries, queries_sql
-from rowcast.plans.credit.accounts import DEFAULT_FLAG, FEATURES, LABEL, split_accounts
+from rowcast.plans.credit.accounts import AGE_EDGES, CODES, DEFAULT_FLAG, FEATURES, LABEL, split_accounts
+from rowcast.plans.credit.forecasts import scenario_impact
 from rowcast.plans.sql_parts import key_hash
 from rowcast.sources.parquet import read_source
 from tests.exact_fits import ExactLogistic, least_squares, regression_scores
-from tests.support import run_sql
+from tests.support import assert_same_rows, run_sql
 
 
 def sides(folder):
@@ -207,3 +210,37 @@ def test_scenario_impact_compares_both_models(spark, awkward):
     unchanged = result.loc["as_is", "boosted"]
     assert (unchanged.raised, unchanged.lowered, unchanged.mean_forecast) == (0, 0, unchanged.mean_base)
     assert unchanged.mean_base == pytest.approx(predict(test).mean(), rel=0.05)
+
+
+def test_reports_keep_their_rows_when_no_account_is_held_out(spark, empty, small):
+    with pytest.warns(UserWarning, match="no training row"):
+        assert queries.error_by_age_band(spark, empty).collect() == [("all", 0, None, None, None, None)]
+    accounts, scenarios = read_source(spark, empty, queries.ACCOUNTS), read_source(spark, small, queries.SCENARIOS)
+    models = {"linear": LinearModel(LABEL, 1.0, ["age"], [30.0], [2.0])}
+    expected = [(row.scenario, "linear", 0, None, None, 0, 0) for row in scenarios.collect()]
+    assert_same_rows(scenario_impact(models, split_accounts(accounts), scenarios).collect(), expected)
+
+
+def test_categorical_regressors_match_one_hot_least_squares_and_beat_codes_as_numbers(spark, usual):
+    train, test = sides(usual)
+    accounts = pd.concat([train, test])
+    categories = accounts[CODES].astype(str).assign(band=np.searchsorted(AGE_EDGES, accounts.age, "right").astype(str))
+    wide = accounts.drop(columns=[*CODES, "is_train"]).join(pd.get_dummies(categories))
+    predict, _ = least_squares(wide.loc[train.index], LABEL, [name for name in wide if name != LABEL])
+    result = indexed(queries.categorical_regressors(spark, usual), "id")
+    np.testing.assert_allclose(result.linear_prediction, predict(wide.loc[test.index]), rtol=1e-6, atol=0.01)
+    as_numbers = regression_scores(test[LABEL], least_squares(train, LABEL, FEATURES)[0](test))[2]
+    for prediction in (result.linear_prediction, result.boosted_prediction):
+        assert prediction.notna().all() and regression_scores(test[LABEL], prediction)[2] < as_numbers
+
+
+def test_branch_effects_are_least_squares_with_a_column_per_branch(spark, folder):
+    train = sides(folder)[0].dropna(subset=LABEL)
+    branch = run_sql(folder, "SELECT id, coalesce(branch_id, -1) AS branch FROM credit_accounts").df().set_index("id").branch
+    dummies = pd.get_dummies(branch[train.index])
+    predict, _ = least_squares(train.join(dummies), LABEL, [*FEATURES, *dummies])
+    average_accounts = pd.DataFrame(np.eye(dummies.shape[1]), columns=dummies.columns).reindex(columns=[*FEATURES, *dummies])
+    result = indexed(queries.branch_effects(spark, folder).fillna({"branch_id": -1}), "branch_id")
+    assert list(result.train_rows) == list(dummies.sum())
+    np.testing.assert_allclose(result.adjusted_limit, predict(average_accounts), atol=1e-6 * train[LABEL].std())
+    assert np.average(result.effect, weights=result.train_rows) == pytest.approx(0, abs=0.01)
