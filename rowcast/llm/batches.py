@@ -17,7 +17,9 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows, whole, in runs of about ``limit`` bytes of ``column``. This bounds a task's working memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
@@ -25,6 +27,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
 
 
+def valid_text(texts: pa.Array) -> pa.Array:
+    """Non-null texts with any bytes that are not UTF-8 replaced. Spark passes those on as it finds them."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([str(text.as_buffer(), "utf-8", "replace") for text in texts])
+    return texts
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of lists with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

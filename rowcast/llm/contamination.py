@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowcast.llm.batches import from_binary, hash_ngrams, hash_words, slices, to_lists
+from rowcast.llm.batches import from_binary, hash_ngrams, hash_words, slices, to_lists, valid_text
 from rowcast.llm.frames import broadcast_if_small, id_and_text, text_or_empty
 from rowcast.llm.tiling import Tile, greedy_tiles
 from rowcast.session import checkpoint
@@ -29,7 +29,8 @@ MAX_FILTER_BITS = 1 << 28
 FILTER_SHIFTS = (0, 32)
 
 TILES = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64())))
-LEAKS = pa.schema({"doc_id": pa.int64(), "row_key": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": TILES})
+LEAK_KEYS = ("doc_id", "row_key", "item_id")
+LEAKS = pa.schema(dict.fromkeys(LEAK_KEYS, pa.int64()) | {"coverage": pa.float64(), "tiles": TILES})
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def _telling_seeds(item_seeds: DataFrame, doc_seeds: DataFrame, rule: LeakRule)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    spaced = pc.replace_substring_regex(valid_text(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     data, offsets = from_binary(pc.utf8_lower(spaced))
     in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     return hash_words(data, offsets, in_word)
@@ -165,13 +166,14 @@ def _tile(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.Reco
     for batch in batches:
         leaks = []
         for row in range(len(batch)):
-            words, positions, item = (batch[name][row].values.to_numpy() for name in ("words", "positions", "item_words"))
+            lists = (batch[name][row].values for name in ("words", "positions", "item_words"))
+            words, positions, item = (values.to_numpy() for values in lists)
             gaps = np.flatnonzero(np.diff(positions) > 1) + 1
             tiles = greedy_tiles(item.tolist(), np.insert(words.astype(object), gaps, None), rule.min_match)
             covered = sum(tile.length for tile in tiles)
             if covered >= batch["needed"][row].as_py():
                 positions = np.insert(positions, gaps, -1)
                 placed = [tile._replace(doc_start=positions[tile.doc_start])._asdict() for tile in sorted(tiles)]
-                keys = {name: batch[name][row].as_py() for name in ("doc_id", "row_key", "item_id")}
+                keys = {name: batch[name][row].as_py() for name in LEAK_KEYS}
                 leaks.append(keys | {"coverage": covered / len(item), "tiles": placed})
         yield pa.RecordBatch.from_pylist(leaks, LEAKS)

@@ -61,7 +61,8 @@ def jaccard_join(
 
     answers = sets.select("digest", "set_id", "copies").join(roots, "set_id", "left")
     copies = F.coalesce("copies", F.lit(1))
-    columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "set_id", "doc_id").alias("component_id")]
+    component = F.coalesce("root", "set_id", "doc_id")
+    columns = ["doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")]
     columns += [copies.alias("n_copies"), "n_rows"]
     if count_links:
         answers = answers.join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")

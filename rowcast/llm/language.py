@@ -134,7 +134,8 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         for lang in batch["lang"].unique():
             parts = slices([batch.filter(pc.equal(batch["lang"], lang))])
             counted = pa.chunked_array([_keys(part["text"], order)[0].value_counts() for part in parts])
-            sums = pa.Table.from_struct_array(counted).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            by_key = pa.Table.from_struct_array(counted).group_by("values", use_threads=False)
+            sums = by_key.aggregate([("counts", "sum")])
             columns = {"lang": pa.repeat(lang, len(sums)), "key": sums["values"], "count": sums["counts_sum"]}
             yield from pa.table(columns).to_batches()
 

@@ -143,7 +143,9 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
         points = _matrix(batch)
         centroid = _squared_distances(points, quantizer.centroids).argmin(axis=1)
         offsets = (points - quantizer.centroids[centroid]) @ quantizer.rotation
-        radius, codes, packed = np.linalg.norm(offsets, axis=1), _unit_codes(offsets > 0), np.packbits(offsets > 0, axis=1)
+        codes, packed = _unit_codes(offsets > 0), np.packbits(offsets > 0, axis=1)
+        radius = np.linalg.norm(offsets, axis=1)
+        alignment = np.divide((codes * offsets).sum(axis=1), radius, out=np.ones(len(batch)), where=radius > 0)
         yield pa.record_batch(
             {
                 "vec_id": batch["vec_id"],
@@ -151,7 +153,7 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
                 "centroid": centroid,
                 "code": to_binary(packed.ravel(), packed.shape[1] * np.arange(len(batch) + 1)),
                 "radius": radius,
-                "alignment": np.divide((codes * offsets).sum(axis=1), radius, out=np.ones(len(batch)), where=radius > 0),
+                "alignment": alignment,
                 "centroid_dot": (codes * rotated_centroids[centroid]).sum(axis=1),
             }
         )
@@ -164,7 +166,9 @@ def _one_per_id(rows: pa.Table) -> pa.Table:
     return rows.take(order[run_starts(ids[order])])
 
 
-def _search(index: pa.Table, queries: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> Iterator[pa.RecordBatch]:
+def _search(
+    index: pa.Table, queries: pa.Table, quantizer: Quantizer, k: int, confidence: float
+) -> Iterator[pa.RecordBatch]:
     index, queries = _one_per_id(index), _one_per_id(queries)
     scalars = ("vec_id", "centroid", "radius", "alignment", "centroid_dot")
     ids, centroid, radius, alignment, centroid_dot = (index[name].to_numpy() for name in scalars)
@@ -179,9 +183,11 @@ def _search(index: pa.Table, queries: pa.Table, quantizer: Quantizer, k: int, co
         estimates = radius**2 + to_centroid[:, centroid] - scale * (asked @ quantizer.rotation @ codes.T - centroid_dot)
         # The last term allows for rounding, which matters only where the statistical error is nil.
         lower_bounds = estimates - spread * np.sqrt(to_centroid)[:, centroid] - 1e-9 * (asked**2).sum(axis=1)[:, None]
-        for query_id, query, estimate, lower in zip(some["vec_id"].to_numpy(), asked, estimates, lower_bounds, strict=True):
+        query_ids = some["vec_id"].to_numpy()
+        for query_id, query, estimate, lower in zip(query_ids, asked, estimates, lower_bounds, strict=True):
             nearest, scores = _rerank(points, query, np.flatnonzero(ids != query_id), estimate, lower, k)
-            yield pa.record_batch({"query_id": np.full(len(nearest), query_id), "vec_id": ids[nearest], "score": scores})
+            found = {"query_id": np.full(len(nearest), query_id), "vec_id": ids[nearest], "score": scores}
+            yield pa.record_batch(found)
 
 
 def _rerank(

@@ -107,7 +107,9 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in tokenize(batches, vocabulary, end_id):
         doc_tokens = np.diff(offsets)
         counts = -(-doc_tokens // window)

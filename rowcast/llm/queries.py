@@ -94,7 +94,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     scores = score_toxicity(docs, toxicity_model(spark, docs, folder))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"), "n_clauses")
+    held_out = _fold(5) == 0
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_clauses")
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:

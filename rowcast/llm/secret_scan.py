@@ -84,7 +84,8 @@ def secret_spans(
         return F.transform(matches, span)
 
     def within(candidate: Column) -> Column:
-        return F.concat(*[spans(_random_runs(candidate["value"], own), own.kind, candidate["start"]) for own in classes])
+        value, start = candidate["value"], candidate["start"]
+        return F.concat(*[spans(_random_runs(value, own), own.kind, start) for own in classes])
 
     shapes = {kind: _matches(text, pattern) for kind, pattern in SHAPES.items()}
     shapes["assign"] = F.filter(shapes["assign"], lambda match: match["value"].rlike(LONG_ASSIGNMENT))
@@ -118,7 +119,8 @@ def redact_secrets(
     def splice(spans: Column, reach: Column, characters: Column) -> Column:
         def with_gap(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            gap = F.array_join(F.transform(F.sequence(done, span["start"] - 1), lambda place: F.get(characters, place)), "")
+            places = F.sequence(done, span["start"] - 1)
+            gap = F.array_join(F.transform(places, lambda place: F.get(characters, place)), "")
             opening = F.when(span["start"] > done, gap).when(span["start"] == done, "")
             return F.concat(opening, F.lit(replacement))
 
@@ -142,14 +144,15 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     rise = F.lit([terms[count + 1] - terms[count] for count in range(window + 1)]).cast("array<bigint>")
 
     def state(counts: Column, total: Column, lowest: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.cast("bigint").alias("total"), lowest.cast("bigint").alias("lowest"))
+        sums = total.cast("bigint").alias("total"), lowest.cast("bigint").alias("lowest")
+        return F.struct(counts.alias("counts"), *sums)
 
     def slide(before: Column, step: Column) -> Column:
         counts, entering, leaving = before["counts"], step["entering"], step["leaving"]
         gain = F.get(rise, F.get(counts, entering))
         loss = F.coalesce(F.get(rise, F.get(counts, leaving) - 1), F.lit(0))
         total = before["total"] + gain - loss
-        moved = F.transform(counts, lambda count, code: count + (code == entering).cast("int") - (code == leaving).cast("int"))
+        moved = F.transform(counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"))
         lowest = F.when(step["full"], F.least(before["lowest"], total))
         return F.when(entering == leaving, before).otherwise(state(moved, total, lowest))
 

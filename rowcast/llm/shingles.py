@@ -94,7 +94,9 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int, listed: bool) -> Iterat
         yield pa.record_batch(columns | ({"shingles": to_lists(shingles, offsets)} if listed else {}))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, share: float, buckets: int) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    batches: Iterator[pa.RecordBatch], words: int, share: float, buckets: int
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles, offsets = _shingles(batch["text"], words)
         compared = shingles & 0xFF < 256 * share

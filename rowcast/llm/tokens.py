@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rowcast.llm.batches import from_binary, offsets_of, slices, to_binary
+from rowcast.llm.batches import from_binary, offsets_of, slices, to_binary, valid_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Each distinct word of this much text is encoded once.
@@ -99,15 +99,6 @@ def _splits_at_spaces(settings: dict) -> bool:
     return byte_level and not (splitter["add_prefix_space"] or settings.get("normalizer") or spanning)
 
 
-def _valid(texts: pa.Array) -> pa.Array:
-    """The texts with any bytes that are not UTF-8 replaced."""
-    try:
-        texts.validate(full=True)
-    except pa.ArrowInvalid:
-        return pa.array([str(text.as_buffer(), "utf-8", "replace") for text in texts])
-    return texts
-
-
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.tokenizer = vocabulary, vocabulary.load()
@@ -116,7 +107,7 @@ class _Encoder:
             self.tokenizer.model._resize_cache(0)
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        parts = [(part["doc_id"], _valid(part["text"])) for part in slices([batch])]
+        parts = [(part["doc_id"], valid_text(part["text"])) for part in slices([batch])]
         if not self.vocabulary.by_word:
             yield from ((doc_ids, *self._encode_each(*from_binary(texts))) for doc_ids, texts in parts)
             return
@@ -149,7 +140,8 @@ class _Encoder:
     def _encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Words that need no splitting go straight to the tokenizer's model, which halves their cost."""
         written, merge = str(BYTE_CHARACTERS.take(data), "utf-16-le"), self.tokenizer.model.tokenize
-        return np.array([token.id for start, end in pairwise(offsets.tolist()) for token in merge(written[start:end])], "<u4")
+        words = (written[start:end] for start, end in pairwise(offsets.tolist()))
+        return np.fromiter((token.id for word in words for token in merge(word)), "<u4")
 
     def _encode_joined(self, data: np.ndarray, offsets: np.ndarray, words_per_call: int = 256) -> np.ndarray:
         is_cut = ~self.vocabulary.borders(data)[offsets]

@@ -144,7 +144,8 @@ def _parse(batches: Iterator[pa.RecordBatch], insults: dict[str, float]) -> Iter
     for batch in batches:
         parses = (grammar.parse(_decoded(text))[0] for text in batch["text"])
         matches = [{" ".join(match): strength for match, strength in found.items()} for found in parses]
-        yield pa.record_batch({"toxic": batch["toxic"], "matches": pa.array(matches, pa.map_(pa.string(), pa.float64()))})
+        strengths = pa.array(matches, pa.map_(pa.string(), pa.float64()))
+        yield pa.record_batch({"toxic": batch["toxic"], "matches": strengths})
 
 
 def _fit_weights(examples: list[Row]) -> tuple[dict[str, float], float]:

@@ -7,9 +7,9 @@ seen. Only DataFrame operations are used; no Python runs on the executors.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     parsed = pages.select(
         "page_id",
         url.alias("url"),
-        F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase).alias("host"),
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
 

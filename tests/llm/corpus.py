@@ -46,7 +46,8 @@ ODD_ROWS = [
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that are named like an operator's own."""
-    return rows.withColumns({name: F.lit("extra") for name in [*CLASHING_COLUMNS, "odd.name"] if name not in rows.columns})
+    extra = [name for name in [*CLASHING_COLUMNS, "odd.name"] if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -37,7 +37,8 @@ def benchmark(spark, rows):
     return with_clashing_columns(local_frame(spark, rows, "item_id bigint, text string"))
 
 
-RUNS = st.lists(st.sampled_from([[0], [1], [0, 1, 2], [-5] * 7, list(range(20))]), max_size=8).map(lambda runs: sum(runs, []))
+RUN = st.sampled_from([[0], [1], [0, 1, 2], [-5] * 7, list(range(20))])
+RUNS = st.lists(RUN, max_size=8).map(lambda runs: sum(runs, []))
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -62,7 +63,8 @@ def test_the_seed_join_finds_every_pair_that_tiling_all_pairs_finds(spark):
             tiles = sorted(tiles_by_definition(item, doc, 4))
             if (covered := sum(length for *_, length in tiles)) >= max(len(item) / 2, 8):
                 expected.append((doc_id, item_id, covered / len(item), tiles))
-    found = find_leaks(documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items))))
+    doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    found = find_leaks(documents(spark, doc_rows), benchmark(spark, item_rows))
     assert 20 < len(expected) < len(docs) and max(len(tiles) for *_, tiles in expected) >= 3
     assert_same_rows(found.drop("row_key").collect(), expected)
 

@@ -57,13 +57,14 @@ def families():
     texts += [prose(2, 400)[start : start + 100] for start in range(0, 300, 10)]
     texts += [prose(3, 60) + prose(10 + extra, extra) for extra in range(0, 40, 2)]
     texts += [prose(4, 30)] * 5 + [prose(seed, 50) for seed in range(100, 130)]
-    texts += [prose(5, 44), prose(5, 34), prose(6, 44), prose(6, 33), ["Short", "ONE"], ["short\x0b", "one"], ["É"], ["é"]]
+    texts += [prose(5, 44), prose(5, 34), prose(6, 44), prose(6, 33)]
+    texts += [["Short", "ONE"], ["short\x0b", "one"], ["É"], ["é"]]
     chance.shuffle(texts)
     return [(doc_id - 20, " ".join(words)) for doc_id, words in enumerate(texts)]
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sets(st.integers(0, 24), max_size=8), min_size=1, max_size=25), st.sampled_from([30, 60, 75, 90, 100]))
+@given(st.lists(st.sets(st.integers(0, 24), max_size=8), min_size=1, max_size=25), st.just(75) | st.integers(1, 100))
 def test_skipping_blocks_and_deriving_answers_loses_no_pair(changes, percent):
     sets = sorted(({-1, *range(4 * (number % 4))} ^ change for number, change in enumerate(changes)), key=len)
     shared = [sorted(token for token in own if sum(token in other for other in sets) > 1) for own in sets]

@@ -43,7 +43,8 @@ def textbook_bits(training, text, order):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [*[(lang, text) for lang, texts in TRAINING.items() for text in texts], (None, "zzz"), ("cc", None), ("aa", "")]
+    rows = [(lang, text) for lang, texts in TRAINING.items() for text in texts]
+    rows += [(None, "zzz"), ("cc", None), ("aa", "")]
     return with_clashing_columns(local_frame(spark, rows, "lang string, text string"))
 
 

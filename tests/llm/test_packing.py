@@ -33,18 +33,21 @@ def test_every_placement_minimises_the_sum_of_squares():
 def test_every_id_of_odd_rows_lies_once_in_a_gapless_padded_sequence(spark):
     rows, window = [*ODD_ROWS, *[(doc_id, " ".join(prose(doc_id, doc_id))) for doc_id in range(60)]], 96
     packed = pack_documents(documents(spark, rows), window=window, documents_per_stream=25).persist()
-    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed, window, 9).collect()}
+    pieces = packed.collect()
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed, window, 9).collect()}
     packed.unpersist()
 
     encoded = [(doc_id, np.array(token_ids(text), "<u4")) for doc_id, text in rows]
-    expected = [(own, at, len(ids), ids[at : at + window].tobytes()) for own, ids in encoded for at in range(0, len(ids), window)]
+    cuts = [(doc_id, at, ids) for doc_id, ids in encoded for at in range(0, len(ids), window)]
+    expected = [(doc_id, at, len(ids), ids[at : at + window].tobytes()) for doc_id, at, ids in cuts]
     assert_same_rows([(piece.doc_id, piece.start, piece.doc_tokens, bytes(piece.ids)) for piece in pieces], expected)
     for piece in pieces:
         assert sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)] == piece.ids
         assert piece.ids_crc32 == zlib.crc32(piece.ids)
     for sequence in sequences.values():
         padding = [9] * (window - sequence.n_tokens) if sequence.n_tokens.bit_count() > 1 else []
-        assert sequence.n_tokens <= window and np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == padding
+        assert sequence.n_tokens <= window
+        assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == padding
 
 
 def test_the_layout_ignores_the_partitioning_and_wastes_little(spark, small):

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows, plan_of
 
 RANDOM_KEY = "q7Zk2LmP9xWv4RtY8uHn3JsG"
-FRAGMENTS = [*" :=\"'\n\U0001f600é", "Token", "api_KEY", "secret=", "toKen:", "AKIA", "ZZ99ZZ9", "0badf00d", "a+b/c.d", RANDOM_KEY]
+FRAGMENTS = [*" :=\"'\n\U0001f600é", *"Token api_KEY secret= toKen: AKIA ZZ99ZZ9 0badf00d a+b/c.d".split(), RANDOM_KEY]
 SHAPES = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
@@ -47,7 +47,7 @@ def test_known_shapes_match_pythons_patterns_and_stay_among_all_spans(spark, row
     documents(spark, rows + ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     findings = queries.secret_findings(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Pandas", plan_of(findings))
-    found = [(*row[:-1], ",".join(span for span in row.spans.split(",") if "entropy" not in span)) for row in findings.collect()]
+    found = [(*row[:-1], re.sub(r"entropy\w+:\d+:\d+,", "", f"{row.spans},")[:-1]) for row in findings.collect()]
     assert_same_rows(found, [expected(*row) for row in rows + ODD_ROWS])
 
 
@@ -57,7 +57,7 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
 
     chance = random.Random(2)
     values = [("".join(chance.choices(ALPHANUMERIC[: 1 + size % 62], k=20 + size % 50)),) for size in range(150)]
-    peaks = local_frame(spark, values, "value string").withColumn("peak", peak_entropy(F.col("value"), ALPHANUMERIC, 20))
+    peaks = local_frame(spark, values, "value string").select("*", peak_entropy(F.col("value"), ALPHANUMERIC, 20))
     for value, peak in peaks.collect():
         assert peak == pytest.approx(max(entropy(value[at : at + 20]) for at in range(len(value) - 19)), abs=1e-9)
 
@@ -73,7 +73,8 @@ def test_entropy_finds_unnamed_keys_unless_they_are_allowed(spark):
         "Donaudampfschifffahrtsgesellschaft /usr/share/doc/python3/html/index": [],
     }
     docs = documents(spark, enumerate(kinds))
-    assert [row.kind for row in scan_secrets(docs).orderBy("doc_id").select("spans.kind").collect()] == list(kinds.values())
+    found = scan_secrets(docs).orderBy("doc_id").select("spans.kind")
+    assert [row.kind for row in found.collect()] == list(kinds.values())
     assert scan_secrets(docs.where("doc_id = 0"), allowed=AllowList(("^q7z",), ())).first().spans == []
 
 

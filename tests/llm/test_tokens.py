@@ -42,7 +42,8 @@ def test_blocks_decode_together_and_each_from_its_own_checkpoint(blocks):
     checkpoints, words = coder.encode(ids, np.array(list(map(len, blocks))))
     decoded, intact = coder.decode(checkpoints, words)
     assert decoded.tolist() == ids.tolist() and intact.all()
-    assert coder.decode(checkpoints[-1:], words[len(words) - int(checkpoints["n_words"][-1]) :])[0].tolist() == blocks[-1]
+    last_words = words[len(words) - int(checkpoints["n_words"][-1]) :]
+    assert coder.decode(checkpoints[-1:], last_words)[0].tolist() == blocks[-1]
 
 
 def test_code_is_as_short_as_the_entropy_and_damage_stays_in_its_block():
@@ -88,5 +89,6 @@ def test_an_empty_table_gives_a_folder_without_documents(spark, tmp_path):
 def test_the_sample_documents_round_trip(spark, small):
     docs = pq.read_table(f"{small}/documents.parquet").sort_by("doc_id")
     ids = [np.array(token_ids(text), "<u4") for text in docs["text"].to_pylist()]
-    expected = zip(docs["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(docs["doc_id"].to_pylist(), starts, map(len, ids), map(zlib.crc32, ids))
     assert_same_rows(queries.stored_tokens(spark, small).collect(), expected)

@@ -45,7 +45,8 @@ def test_the_ratio_is_that_of_two_smoothed_models_and_judges_unseen_sites(spark)
     allowed, blocked = ([url for url, own in counted if own == verdict] for verdict in ("allow", "block"))
 
     unseen = ["https://www.fresh.example/news/7", "http://FRESH-casino.example/win", "é\U0001f600\n", ""]
-    judged = filter_urls(pages(spark, enumerate(unseen)), {}, fit_url_model(examples, order=3)).orderBy("page_id").collect()
+    model = fit_url_model(examples, order=3)
+    judged = filter_urls(pages(spark, enumerate(unseen)), {}, model).orderBy("page_id").collect()
     expected = [mean_log_likelihood(blocked, url, 3) - mean_log_likelihood(allowed, url, 3) for url in unseen]
     assert [row.log_ratio for row in judged] == pytest.approx(expected)
     assert [(row.verdict, round(row.block_probability, 1)) for row in judged[:2]] == [("allow", 0), ("block", 1)]
