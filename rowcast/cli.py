@@ -69,7 +69,8 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> Reports:
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Evaluate any stored model on a labelled table; of a split table, on the held-out rows."""
     rows = _read(spark, args.source)
-    return {"metrics": serving.evaluate_stored(_model(args), held_out_rows(rows) if SPLIT_FLAG in rows.columns else rows)}
+    tested = held_out_rows(rows) if SPLIT_FLAG in rows.columns else rows
+    return {"metrics": serving.evaluate_stored(_model(args), tested)}
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> Reports:

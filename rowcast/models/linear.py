@@ -109,7 +109,8 @@ def fit_linear(
     categories, slots = learn_categories(labelled, texts), value_columns(texts)
     categories.require_at_most(MAX_CATEGORIES)
     sizes = dict(zip(texts, categories.sizes))
-    terms = [[F.col(slots[name]) == slot for slot in range(sizes[name])] if name in texts else [named(name)] for name in features]
+    indicators = {name: [F.col(slots[name]) == slot for slot in range(sizes[name])] for name in texts}
+    terms = [indicators.get(name, [named(name)]) for name in features]
     columns = [column.alias(f"term_{at}") for at, column in enumerate([*chain(*terms), named(label)])]
     design = (categories.attach(labelled, list(slots.values())) if texts else labelled).select(*columns)
     moments = collect_moments(design, design.columns)[0]
@@ -120,7 +121,8 @@ def fit_linear(
 
     # A categorical feature becomes one number, its category's effect, with coefficient 1.
     wide, borders = linear_from_moments(moments, label, design.columns[:-1]), np.cumsum(list(map(len, terms)))
-    centres, effects = (dict(zip(features, np.split(np.array(values), borders))) for values in (wide.means, wide.coefficients))
+    centres = dict(zip(features, np.split(np.array(wide.means), borders)))
+    effects = dict(zip(features, np.split(np.array(wide.coefficients), borders)))
     means = [float(centres[name] @ effects[name] if name in texts else centres[name][0]) for name in features]
     coefficients = [1.0 if name in texts else float(effects[name][0]) for name in features]
     varying = [coefficient * bool(effects[name].any()) for name, coefficient in zip(features, coefficients)]

@@ -108,7 +108,8 @@ def register_table(
         key = identifier(buckets.key)
         layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS"
     _require_replaceable(spark, table)
-    add_record(spark, table_folder(spark, table), {"kind": kind, "layout": layout, "path": absolute(path), "note": note})
+    record = {"kind": kind, "layout": layout, "path": absolute(path), "note": note}
+    add_record(spark, table_folder(spark, table), record)
     return read_table(spark, table)
 
 

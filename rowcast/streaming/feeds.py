@@ -88,10 +88,9 @@ def _appended_rows(spark: SparkSession, table: str) -> str:
 def stream_to_table(stream: DataFrame, table: str, settings: StreamSettings) -> StreamingQuery:
     """Append to a table, which is created if missing. Spark's file log makes each batch count exactly once."""
     spark = stream.sparkSession
-    with _writer(stream, settings) as writer:
-        query = writer.start(_appended_rows(spark, table), format="parquet")
     register_table(spark, table, _appended_rows(spark, table), stream.schema)
-    return query
+    with _writer(stream, settings) as writer:
+        return writer.toTable(table, format="parquet")
 
 
 def stream_with_quarantine(

@@ -89,7 +89,8 @@ def _contract_changes(feed: DataFrame) -> DataFrame:
 
     microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', changed_at)")
     changed = F.coalesce(microseconds, F.lit(BEFORE_ALL_TIMES)).alias("changed")
-    states = feed.where(F.col(KEY).isNotNull()).select(KEY, changed, UPDATE_KEY, "contract", has_churned().alias("churned"))
+    known = feed.where(F.col(KEY).isNotNull())
+    states = known.select(KEY, changed, UPDATE_KEY, "contract", has_churned().alias("churned"))
     return states.mapInArrow(newest_of_each, states.schema).groupBy(KEY).applyInPandasWithState(
         change,
         "contract string, total bigint, churned bigint",

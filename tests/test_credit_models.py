@@ -236,10 +236,11 @@ def test_categorical_regressors_match_one_hot_least_squares_and_beat_codes_as_nu
 
 def test_branch_effects_are_least_squares_with_a_column_per_branch(spark, folder):
     train = sides(folder)[0].dropna(subset=LABEL)
-    branch = run_sql(folder, "SELECT id, coalesce(branch_id, -1) AS branch FROM credit_accounts").df().set_index("id").branch
+    branches = run_sql(folder, "SELECT id, coalesce(branch_id, -1) AS branch FROM credit_accounts")
+    branch = branches.df().set_index("id").branch
     dummies = pd.get_dummies(branch[train.index])
     predict, _ = least_squares(train.join(dummies), LABEL, [*FEATURES, *dummies])
-    average_accounts = pd.DataFrame(np.eye(dummies.shape[1]), columns=dummies.columns).reindex(columns=[*FEATURES, *dummies])
+    average_accounts = pd.get_dummies(dummies.columns).reindex(columns=[*FEATURES, *dummies])
     result = indexed(queries.branch_effects(spark, folder).fillna({"branch_id": -1}), "branch_id")
     assert list(result.train_rows) == list(dummies.sum())
     np.testing.assert_allclose(result.adjusted_limit, predict(average_accounts), atol=1e-6 * train[LABEL].std())

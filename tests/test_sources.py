@@ -44,7 +44,7 @@ def test_a_stop_while_the_columns_change_leaves_a_whole_table(spark, namespace):
     catalog.replace_table(spark.range(2).toDF("other"), table)
     # A stop between dropping the old catalog entry and creating the new one leaves no entry at all.
     spark.sql(f"DROP TABLE {table}")
-    assert [row.other for row in catalog.read_table(spark, f"{namespace}.everything").orderBy("other").collect()] == [0, 1]
+    assert_same_rows(catalog.read_table(spark, f"{namespace}.everything").select("other").collect(), [(0,), (1,)])
     assert catalog.list_objects(spark, namespace) == {"everything": "view", "numbers": "table"}
 
 

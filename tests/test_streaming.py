@@ -89,9 +89,11 @@ def test_churn_rates_follow_each_customers_latest_state(spark, awkward, namespac
     run_sql(awkward, ten_customers).write_parquet(str(inbox / "3.parquet"))
     resumed = subscribers.track_churn_by_contract(feed, table, progress)
     await_all(resumed)
-    state, totals = resumed.lastProgress.stateOperators[0], dict(spark.table(table).select("contract", "total").collect())
+    state = resumed.lastProgress.stateOperators[0]
+    totals = dict(spark.table(table).select("contract", "total").collect())
     assert (state.numRowsUpdated, totals["Lifetime"]) == (10, 10) and state.numRowsTotal == sum(totals.values()) > 100
-    assert state.customMetrics["rocksdbGetCount"] <= 30 and state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert state.customMetrics["rocksdbGetCount"] <= 30
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
 def test_updates_are_scored_once_as_in_a_batch(spark, awkward, namespace, inbox, progress):
