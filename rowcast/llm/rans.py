@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from rowcast.llm.batches import list_sums, offsets_of, ranges
+from rowcast.llm.batches import offsets_of, ranges
 
 LANES = 4
 SCALE_BITS = 20
@@ -43,61 +43,76 @@ class _Rounds:
         self.steps = [slice(start, end) for start, end in pairwise(borders.tolist())]
         self.row_of_round = borders[ranges(0, self.rounds)] + np.repeat(np.argsort(self.longest_first), self.rounds)
         self.shape = (len(self.row_of_round), LANES)
+        # Where among the ids a lane of a block's last round has none.
+        self.gaps = np.repeat(np.cumsum(lengths), self.rounds * LANES - lengths)
 
 
 class Coder:
     """Encodes and decodes blocks under one table of ``scale_counts``."""
 
     def __init__(self, frequencies: np.ndarray):
-        self.frequency = frequencies.astype(np.uint64)
-        self.first_slot = offsets_of(frequencies)[:-1].astype(np.uint64)
-        self.id_of_slot = np.repeat(np.arange(len(frequencies), dtype="<u4"), frequencies)
+        # An id's frequency and first slot share one entry, so a symbol costs one look-up.
+        self.entries = (frequencies << 32 | offsets_of(frequencies)[:-1]).astype(np.uint64)
+        ids = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self.id_of_slot = np.repeat(ids, frequencies)
 
     def encode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The checkpoints and the words of consecutive, non-empty blocks with these ``lengths``."""
-        layout, ends = _Rounds(lengths), np.cumsum(lengths)
-        # A block's last round is filled up with its last id.
-        gaps = np.repeat(ends, layout.rounds * LANES - lengths)
-        symbols = np.empty(layout.shape, np.intp)
-        symbols[layout.row_of_round] = np.insert(ids, gaps, ids[gaps - 1]).reshape(-1, LANES)
+        layout = _Rounds(lengths)
+        round_of_row = np.empty_like(layout.row_of_round)
+        round_of_row[layout.row_of_round] = np.arange(len(round_of_row))
+        symbols = np.insert(ids, layout.gaps, ids[layout.gaps - 1]).reshape(layout.shape).take(round_of_row, axis=0)
 
         states = np.full((len(lengths), LANES), LOWEST_STATE, np.uint64)
         words, emitted = np.empty(layout.shape, "<u4"), np.empty(layout.shape, bool)
         for step in reversed(layout.steps):
-            state, frequency = states[: step.stop - step.start], self.frequency[symbols[step]]
-            words[step], emitted[step] = state, state >= frequency << (63 - SCALE_BITS)
-            quotient, remainder = np.divmod(np.where(emitted[step], state >> 32, state), frequency)
-            state[:] = (quotient << SCALE_BITS) + remainder + self.first_slot[symbols[step]]
-
-        words, emitted = words[layout.row_of_round].ravel(), emitted[layout.row_of_round].ravel()
+            state, entry = states[: step.stop - step.start], self.entries.take(symbols[step])
+            frequency = entry >> 32
+            words[step] = state
+            emitted[step] = full = state >> (63 - SCALE_BITS) >= frequency
+            state >>= full * np.uint64(32)
+            state += state // frequency * ((1 << SCALE_BITS) - frequency) + (entry & 0xFFFFFFFF)
+
+        words, emitted = words.take(layout.row_of_round, axis=0), emitted.take(layout.row_of_round, axis=0)
+        kept = np.flatnonzero(emitted)
         checkpoints = np.empty(len(lengths), CHECKPOINT)
         checkpoints["states"][layout.longest_first] = states
         checkpoints["n_ids"] = lengths
-        checkpoints["n_words"] = list_sums(emitted, LANES * offsets_of(layout.rounds))
+        checkpoints["n_words"] = np.diff(np.searchsorted(kept, LANES * offsets_of(layout.rounds)))
         checkpoints["crc32"] = _checksums(ids, lengths)
-        return checkpoints, words[emitted]
+        return checkpoints, words.take(kept)
 
     def decode(self, checkpoints: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive blocks, and for each block whether it is intact."""
         lengths = checkpoints["n_ids"].astype(np.int64)
         layout, words = _Rounds(lengths), np.pad(words, (1, 0))
-        states = checkpoints["states"][layout.longest_first]
+        states = checkpoints["states"].take(layout.longest_first, axis=0)
         last_read = offsets_of(checkpoints["n_words"])[layout.longest_first]
-        symbols = np.empty(layout.shape, "<u4")
+        symbols = np.empty(layout.shape, self.id_of_slot.dtype)
         for step in layout.steps:
-            active = step.stop - step.start
-            slot = states[:active] & ((1 << SCALE_BITS) - 1)
-            symbol = symbols[step] = self.id_of_slot.take(slot.view(np.int64))
-            state = self.frequency.take(symbol) * (states[:active] >> SCALE_BITS) + slot - self.first_slot.take(symbol)
-            drained = state < LOWEST_STATE
-            places = last_read[:active, None] + np.cumsum(drained, axis=1)
-            states[:active] = np.where(drained, state << 32 | words.take(places, mode="clip"), state)
-            last_read[:active] = places[:, -1]
-
-        ids = symbols[layout.row_of_round].ravel()[ranges(LANES * offsets_of(layout.rounds)[:-1], lengths)]
+            state, read = states[: step.stop - step.start], last_read[: step.stop - step.start]
+            slot = state & ((1 << SCALE_BITS) - 1)
+            symbols[step] = self.id_of_slot.take(slot.view(np.int64))
+            entry = self.entries.take(symbols[step])
+            state[:] = (entry >> 32) * (state >> SCALE_BITS) + slot - (entry & 0xFFFFFFFF)
+
+            is_drained = state < LOWEST_STATE
+            drained, turn = np.flatnonzero(is_drained), _count_along_lanes(is_drained)
+            refill = words.take(read.take(drained // LANES) + turn.take(drained), mode="clip")
+            state.put(drained, state.take(drained) << 32 | refill)
+            read += turn[:, -1]
+
+        filled = symbols.take(layout.row_of_round, axis=0)
+        ids = np.delete(filled, layout.gaps + np.arange(len(layout.gaps))).astype("<u4")
         return ids, _checksums(ids, lengths) == checkpoints["crc32"]
 
 
+def _count_along_lanes(flags: np.ndarray) -> np.ndarray:
+    """``cumsum(axis=1)``, several times faster: a row's flags are one integer, which a product adds up bytewise."""
+    as_integers = flags.view(f"<u{LANES}")
+    return (as_integers * int.from_bytes(b"\x01" * LANES)).view(np.uint8)
+
+
 def _checksums(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ids = ids.astype("<u4", copy=False)
     return np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets_of(lengths).tolist())], np.uint32)

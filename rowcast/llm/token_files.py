@@ -94,14 +94,17 @@ def _by_id(table: pa.Table) -> np.ndarray:
 
 def _shard_borders(tokens: DataFrame, shard_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """For each shard, its first ``doc_id`` and the number of ids before it."""
-    sizes = tokens.groupBy(F.coalesce("doc_id", F.lit(BEFORE_ALL_IDS)).alias("doc_id")).agg(F.sum("n_tokens").alias("n"))
+    by_id = tokens.groupBy(F.coalesce("doc_id", F.lit(BEFORE_ALL_IDS)).alias("doc_id"))
+    sizes = by_id.agg(F.sum("n_tokens").alias("n"))
     placed = running_totals(sizes, ["n"], ["doc_id"])
     shards = placed.groupBy(F.floor(F.col("n_before") / shard_ids))
     borders = shards.agg(F.min("doc_id").alias("doc_id"), F.min("n_before").alias("start")).toArrow().sort_by("doc_id")
     return borders["doc_id"].to_numpy(), borders["start"].to_numpy()
 
 
-def _plain_ids(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dtype: str) -> Iterator[pa.RecordBatch]:
+def _plain_ids(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dtype: str
+) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in tokenize(batches, vocabulary, end_id):
         packed = to_binary(ids.astype(dtype), offsets)
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": packed})
@@ -122,7 +125,7 @@ def _encode(
     borders: tuple[np.ndarray, np.ndarray],
 ) -> Iterator[pa.RecordBatch]:
     coder, (first_ids, first_starts) = rans.Coder(frequencies), borders
-    for batch in slices(batches, "ids", 4 << 20):
+    for batch in slices(batches, "ids", 8 << 20):
         n_tokens = batch["n_tokens"].to_numpy()
         blocks = -(-n_tokens // block_ids)
         lengths = np.minimum(np.repeat(n_tokens, blocks) - block_ids * ranges(0, blocks), block_ids)
@@ -142,7 +145,7 @@ def _encode(
 
 def _decode(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray) -> Iterator[pa.RecordBatch]:
     coder = rans.Coder(frequencies)
-    for batch in slices(batches, "words"):
+    for batch in slices(batches, "words", 4 << 20):
         checkpoints, first_blocks = from_binary(batch["checkpoints"], rans.CHECKPOINT)
         ids, intact = coder.decode(checkpoints, from_binary(batch["words"], "<u4")[0])
         if not intact.all():
