@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.session import checkpoint
+from rowcast.llm.frames import join_skewed, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the pairs of non-null ids in ``edges``: each ``node`` with its ``root``, the smallest id that it reaches.
 
     Roots get no row of their own. A node's neighbours are only ever reduced to their minimum, by a partial
-    aggregate, so a hub needs no large task. Every round is checkpointed.
+    aggregate, and a hub's minimum is broadcast, so no hub needs a large task. Every step is checkpointed.
     """
     first, second = map(F.col, edges.columns)
     ends = [F.greatest(first, second).alias("node"), F.least(first, second).alias("root")]
-    links = checkpoint(edges.where(first != second).select(*ends).distinct())
-    while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links
+    links = settle(edges.where(first != second).select(*ends).distinct())
+    while True:
+        both_ways = links.select(F.inline(F.array(_link("node", "root"), _link("root", "node"))))
+        neighbourhoods = _lowest_roots(both_ways)
+        # In a forest of stars, a node with a smaller neighbour has no other.
+        if neighbourhoods.where("lowest < node AND count > 1").count() == 0:
+            return links
+        links = settle(_small_star(settle(_large_star(links, neighbourhoods))))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _link(node: str, root: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(root).alias("root"))
+
+
+def _lowest_roots(links: DataFrame) -> DataFrame:
+    return settle(links.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("count")))
+
+
+def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Point the larger neighbours of every node at the smallest of its neighbours and itself."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = join_skewed(links, neighbourhoods.withColumnRenamed("node", "root"), "root")
+    return joined.select("node", F.least("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    joined = join_skewed(links, _lowest_roots(links), "node")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a root has no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
-    uses = ends.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return uses.where("points = 1 AND links > 1").count() == 0

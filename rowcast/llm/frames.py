@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,10 @@ from rowcast.session import checkpoint
 # Rows of a few fixed-width fields; this many make some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A key is frequent if it has more than one in this many rows, so there are fewer frequent keys than that.
+FREQUENT_KEYS = 200_000
+
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -27,13 +32,14 @@ def text_or_empty(name: str = "text") -> Column:
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, and have Spark free the shuffles behind it at once instead of at some garbage collection."""
     settings = df.sparkSession.conf
-    previous = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting when it is made.
-        cleaning = df.select("*")
-    finally:
-        settings.set(SHUFFLE_CLEANUP, previous)
+    with _CHANGING_SETTINGS:
+        previous = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes the setting when it is made.
+            cleaning = df.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP, previous)
     return checkpoint(cleaning)
 
 
@@ -42,6 +48,18 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str = "count") -> DataFrame:
+    """The inner join of two stored tables, where ``table`` has one fixed-width row per key and its ``frequency``.
+
+    Rows with a frequent key are served by broadcast and never shuffled, however many there are.
+    """
+    keys, total = table.agg(F.count("*"), F.sum(frequency)).first()
+    if keys <= FREQUENT_KEYS:
+        return rows.join(F.broadcast(table), key)
+    frequent = F.broadcast(table.where(F.col(frequency) > total // FREQUENT_KEYS))
+    return rows.join(frequent, key).unionByName(rows.join(frequent, key, "anti").join(table, key))
+
+
 def ceil_div(amount: Column, divisor: int) -> Column:
     """``amount / divisor`` rounded up, in integer arithmetic."""
     return F.call_function("div", amount.cast("bigint") + (divisor - 1), F.lit(divisor))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowcast.llm.batches import from_lists
 from rowcast.llm.components import connected_components
-from rowcast.llm.frames import broadcast_if_small, ceil_div, id_and_text, settle
+from rowcast.llm.frames import broadcast_if_small, ceil_div, id_and_text, join_skewed, settle
 from rowcast.llm.set_join import SetJoin
 from rowcast.llm.shingles import count_private_shingles, set_digests, shingle_sets
 
@@ -60,14 +60,13 @@ def jaccard_join(
     roots = connected_components(edges if clusters is None else edges.union(clusters)).toDF("set_id", "root")
 
     answers = sets.select("digest", "set_id", "copies").join(roots, "set_id", "left")
-    copies = F.coalesce("copies", F.lit(1))
-    component = F.coalesce("root", "set_id", "doc_id")
-    columns = ["doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")]
-    columns += [copies.alias("n_copies"), "n_rows"]
+    copies, component = F.coalesce("copies", F.lit(1)), F.coalesce("root", "set_id", "doc_id")
+    columns = [F.col("size").alias("n_shingles"), component.alias("component_id"), copies.alias("n_copies"), "n_rows"]
     if count_links:
         answers = answers.join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         columns.append((copies - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return documents.join(answers, "digest", "left").select(*columns)
+    answered = join_skewed(documents.where("size > 0"), settle(answers), "digest", "copies")
+    return answered.unionByName(documents.where("size = 0"), allowMissingColumns=True).select("doc_id", *columns)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -111,9 +110,9 @@ def _order_shingles(texts: DataFrame, sets: DataFrame, words: int, percent: int)
     shingled = shingle_sets(texts.join(small, F.col("doc_id") == F.col("set_id"), "semi"), words)
     chosen = shingled.withColumnRenamed("doc_id", "set_id").join(small, ["set_id", "digest"], "semi")
     postings = settle(chosen.select("set_id", "shingles")).select("set_id", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").count().where("count > 1")
+    shared = join_skewed(postings, settle(postings.groupBy("shingle").count().where("count > 1")), "shingle")
     entries = F.sort_array(F.collect_list(F.struct("count", "shingle")))
-    listed = postings.join(shared, "shingle").groupBy("set_id").agg(entries.alias("entries")).join(small, "set_id")
+    listed = shared.groupBy("set_id").agg(entries.alias("entries")).join(small, "set_id")
 
     median = F.get("entries", (F.size("entries") / 2).cast("int"))["count"]
     typical = F.filter("entries", lambda entry: entry["count"].between(median / 2, median * 2))["shingle"]
@@ -169,17 +168,22 @@ def _tiles(cells: DataFrame, percent: int) -> DataFrame:
     length = F.size("shingles")
     probed = F.slice("shingles", 1, (length - _least_overlap(percent) + 1).cast("int"))
     last_indexed = length - ceil_div(2 * percent * F.col("size"), 100 + percent)
-    prefixes = cells.select("set_id", "cell", "cluster", last_indexed.alias("last_indexed"), probed.alias("probed"))
+    unit = F.when(F.col("cluster").isNull(), F.col("cell")).otherwise(F.xxhash64("cluster")).alias("unit")
+    prefixes = cells.select("set_id", "cell", unit, last_indexed.alias("last_indexed"), probed.alias("probed"))
     entries = prefixes.select("*", F.posexplode("probed").alias("position", "shingle"))
-    holders = entries.groupBy("shingle", "cell", "cluster").agg(
+    holders = entries.groupBy("shingle", "unit", "cell").agg(
         F.collect_list("set_id").alias("probing"),
         F.collect_list(F.when(F.col("position") <= F.col("last_indexed"), F.col("set_id"))).alias("indexed"),
     )
-    own, theirs = holders.alias("own"), holders.alias("theirs")
-    apart = F.expr("own.cell <> theirs.cell AND (own.cluster = theirs.cluster) IS NOT TRUE")
-    visitors = F.when(F.size("theirs.indexed") > 0, F.col("own.probing")).otherwise(F.col("own.indexed"))
-    pairs = own.join(theirs, "shingle").where(apart).groupBy("own.cell", F.col("theirs.cell").alias("other"))
-    visits = pairs.agg(F.array_distinct(F.flatten(F.collect_set(visitors))).alias("visitors"))
+
+    # A cluster's cells count as one unit until the units differ, so they are never paired with each other.
+    holders = settle(holders)
+    others = holders.select("shingle", "unit", "cell", F.size("indexed") > 0)
+    others = others.toDF("shingle", "other_unit", "other", "other_indexed")
+    units = others.select("shingle", "other_unit").distinct()
+    pairs = holders.join(units, "shingle").where("unit <> other_unit").join(others, ["shingle", "other_unit"])
+    visitors = F.when(F.col("other_indexed"), F.col("probing")).otherwise(F.col("indexed"))
+    visits = pairs.groupBy("cell", "other").agg(F.array_distinct(F.flatten(F.collect_set(visitors))).alias("visitors"))
     visits = settle(visits.select(F.explode("visitors").alias("set_id"), "other"))
 
     at_home = cells.where(F.col("cluster").isNull()).withColumn("other", F.col("cell"))

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowcast.llm import queries, queries_sql, shingles
+from rowcast.llm import frames, queries, queries_sql, shingles
 from rowcast.llm.batches import offsets_of
 from rowcast.llm.components import connected_components
 from rowcast.llm.jaccard import jaccard_join
@@ -85,6 +85,7 @@ def test_near_copies_take_one_probe_between_them(monkeypatch):
 @pytest.mark.parametrize("count_links", [True, False])
 def test_groups_that_overflow_their_cells_lose_no_link(spark, families, count_links, monkeypatch):
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 1_000)
+    monkeypatch.setattr(frames, "FREQUENT_KEYS", 150)
     columns = ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + count_links]
     result = jaccard_join(documents(spark, families), count_links=count_links, cell_shingles=8_000)
     assert_same_rows(result.select(*columns).collect(), [row[: len(columns)] for row in by_all_pairs(families)])
@@ -102,7 +103,8 @@ def test_an_empty_table_has_no_groups(spark):
     assert jaccard_join(documents(spark, []), count_links=True).collect() == []
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+def test_components_of_a_long_path_and_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FREQUENT_KEYS", 10)
     path = random.Random(3).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *[(999, spoke) for spoke in range(100, 400)], (7, 7)]
     expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in [*range(101, 400), 999]]
