@@ -1,8 +1,8 @@
 """Nearest neighbours from randomly rotated one-bit codes (Gao and Long, "RaBitQ", 2024).
 
 A vector's code is the signs of its rotated offset from the nearest centroid, with three correction scalars. They
-give an unbiased estimate of its distance to any query, and a bound on the error. Only vectors whose lower bound
-beats the k-th exact distance found are measured exactly.
+give an unbiased estimate of its distance to any query, by counting bits, and a bound on the error. Only vectors
+whose lower bound beats the k-th exact distance found are measured exactly.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from rowcast.llm.batches import from_binary, from_lists, run_starts, to_binary
 
 SAMPLE_ROWS = 8_192
 KMEANS_STEPS = 10
-# The vector components on each side of a task's tile, and the distance estimates that it holds at once.
+# The vector components on each side of a task's tile.
 BLOCK_VALUES = 1 << 20
-ESTIMATES_AT_ONCE = 1 << 19
+QUERY_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ class Quantizer:
     def dimension(self) -> int:
         return len(self.rotation)
 
+    def rotate(self, points: np.ndarray) -> np.ndarray:
+        """The points rotated about the middle of the centroids, so that a common offset takes up no query bits."""
+        return (points - self.centroids.mean(axis=0)) @ self.rotation
+
 
 def fit_quantizer(vectors: DataFrame, centroids: int = 64, sample_rows: int = SAMPLE_ROWS, seed: int = 42) -> Quantizer:
     """Draw a rotation, and fit centroids by k-means on at most ``sample_rows`` vectors, chosen by a hash of the id.
@@ -137,13 +141,35 @@ def _unit_codes(bits: np.ndarray) -> np.ndarray:
     return (2.0 * bits - 1) / np.sqrt(bits.shape[1])
 
 
+def _pack(bits: np.ndarray) -> np.ndarray:
+    """Each row of bits as 64-bit words."""
+    return np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1).view(np.uint64)
+
+
+def _code_products(codes: np.ndarray, ones: np.ndarray, rotated: np.ndarray) -> tuple[np.ndarray, float]:
+    """The inner products of packed codes with a rotated query, and the variance that rounding the query adds.
+
+    The query is rounded to ``QUERY_BITS`` bits a component, and each plane of those bits meets the codes in an AND.
+    """
+    low, step = rotated.min(), np.ptp(rotated) / ((1 << QUERY_BITS) - 1)
+    levels = np.rint((rotated - low) / (step or 1)).astype(np.uint8)
+    planes = _pack(levels >> np.arange(QUERY_BITS)[:, None] & 1)
+    under_ones = sum(_count_bits(codes & plane) << place for place, plane in enumerate(planes))
+    signed_sum = 2 * (step * under_ones + low * ones) - (step * levels.sum() + low * len(levels))
+    return signed_sum / np.sqrt(len(levels)), step**2 / 12
+
+
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words).sum(axis=1, dtype=np.int32)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator[pa.RecordBatch]:
-    rotated_centroids = quantizer.centroids @ quantizer.rotation
+    rotated_centroids = quantizer.rotate(quantizer.centroids)
     for batch in filter(len, batches):
         points = _matrix(batch)
         centroid = _squared_distances(points, quantizer.centroids).argmin(axis=1)
         offsets = (points - quantizer.centroids[centroid]) @ quantizer.rotation
-        codes, packed = _unit_codes(offsets > 0), np.packbits(offsets > 0, axis=1)
+        codes, packed = _unit_codes(offsets > 0), _pack(offsets > 0)
         radius = np.linalg.norm(offsets, axis=1)
         alignment = np.divide((codes * offsets).sum(axis=1), radius, out=np.ones(len(batch)), where=radius > 0)
         yield pa.record_batch(
@@ -172,22 +198,18 @@ def _search(
     index, queries = _one_per_id(index), _one_per_id(queries)
     scalars = ("vec_id", "centroid", "radius", "alignment", "centroid_dot")
     ids, centroid, radius, alignment, centroid_dot = (index[name].to_numpy() for name in scalars)
-    packed = from_binary(index["code"].combine_chunks())[0].reshape(len(index), -1)
-    points, codes = _matrix(index), _unit_codes(np.unpackbits(packed, axis=1, count=quantizer.dimension))
-    scale = 2 * radius / alignment
-    spread = confidence * scale * np.sqrt(np.maximum(1 - alignment**2, 0) / max(quantizer.dimension - 1, 1))
-
-    for some in queries.to_batches(max(ESTIMATES_AT_ONCE // len(index), 1)):
-        asked = _matrix(some)
-        to_centroid = _squared_distances(asked, quantizer.centroids)
-        estimates = radius**2 + to_centroid[:, centroid] - scale * (asked @ quantizer.rotation @ codes.T - centroid_dot)
-        # The last term allows for rounding, which matters only where the statistical error is nil.
-        lower_bounds = estimates - spread * np.sqrt(to_centroid)[:, centroid] - 1e-9 * (asked**2).sum(axis=1)[:, None]
-        query_ids = some["vec_id"].to_numpy()
-        for query_id, query, estimate, lower in zip(query_ids, asked, estimates, lower_bounds, strict=True):
-            nearest, scores = _rerank(points, query, np.flatnonzero(ids != query_id), estimate, lower, k)
-            found = {"query_id": np.full(len(nearest), query_id), "vec_id": ids[nearest], "score": scores}
-            yield pa.record_batch(found)
+    codes = from_binary(index["code"].combine_chunks(), np.uint64)[0].reshape(len(index), -1)
+    points, ones, scale = _matrix(index), _count_bits(codes), 2 * radius / alignment
+    code_variance = np.maximum(1 - alignment**2, 0) / max(quantizer.dimension - 1, 1)
+
+    for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries), strict=True):
+        to_centroid = ((quantizer.centroids - query) ** 2).sum(axis=1)[centroid]
+        products, query_variance = _code_products(codes, ones, quantizer.rotate(query))
+        estimate = radius**2 + to_centroid - scale * (products - centroid_dot)
+        # The last term allows for floating-point error, which matters only where the statistical error is nil.
+        error = confidence * scale * np.sqrt(code_variance * to_centroid + query_variance) + 1e-9 * to_centroid
+        nearest, scores = _rerank(points, query, np.flatnonzero(ids != query_id), estimate, estimate - error, k)
+        yield pa.record_batch({"query_id": np.full(len(nearest), query_id), "vec_id": ids[nearest], "score": scores})
 
 
 def _rerank(

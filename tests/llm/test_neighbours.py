@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from rowcast.llm import queries
+from rowcast.llm import neighbours, queries
 from rowcast.llm.neighbours import build_index, fit_quantizer, nearest_neighbours, search_index
 from rowcast.session import local_frame
 from tests.llm.corpus import with_clashing_columns
@@ -59,6 +59,23 @@ def test_codes_estimate_inner_products_without_bias_and_within_their_bound(spark
     assert abs(deviations.mean()) < 0.01 and (deviations < -2.5).mean() < 0.01
 
 
+def test_lower_bounds_from_packed_bits_hold_and_spare_most_exact_distances(spark, monkeypatch):
+    points = np.random.default_rng(2).standard_normal((2_000, 100)) + 50
+    rows = vectors(spark, enumerate(points.tolist()))
+    quantizer, rerank, seen = fit_quantizer(rows), neighbours._rerank, []
+
+    def watched(points, query, candidates, estimate, lower, k):
+        exact = ((points - query) ** 2).sum(axis=1)
+        seen.append([(lower > exact).mean(), (lower <= np.sort(exact)[k]).mean(), (estimate - exact).mean()])
+        return rerank(points, query, candidates, estimate, lower, k)
+
+    index = build_index(rows, quantizer).toArrow()
+    monkeypatch.setattr(neighbours, "_rerank", watched)
+    assert len(list(neighbours._search(index, index[:50], quantizer, 10, 2.5))) == 50
+    violated, measured, bias = np.mean(seen, axis=0)
+    assert violated < 0.01 and measured < 0.35 and abs(bias) < 0.5
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0])]
