@@ -69,7 +69,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return scan_secrets(_documents(spark, folder)).select(
+    return scan_secrets(read_source(spark, folder, "documents")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SHAPES],
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),

@@ -2,7 +2,7 @@
 
 A block deals its ids in turn to ``LANES`` coder states that share one stream of 32-bit words. Its checkpoint
 holds all that a decoder needs besides the frequency table, so blocks decode independently. Both directions
-advance all blocks of a batch together, one NumPy step for each round of lanes.
+advance all blocks of a batch together, one NumPy step for each stripe, which is one id in every lane.
 """
 
 from __future__ import annotations
@@ -32,19 +32,20 @@ def scale_counts(counts: np.ndarray) -> np.ndarray:
     return frequencies
 
 
-class _Rounds:
-    """Lays the rounds of all blocks out step by step, longest block first, so that a step is one slice."""
+class _Stripes:
+    """Lays the stripes of all blocks out step by step, longest block first, so that a step is one slice."""
 
     def __init__(self, lengths: np.ndarray):
-        self.rounds = -(-lengths // LANES)
-        self.longest_first = np.argsort(-self.rounds, kind="stable")
-        unfinished = len(lengths) - np.cumsum(np.bincount(self.rounds))[:-1]
+        self.stripes = -(-lengths // LANES)
+        self.longest_first = np.argsort(-self.stripes, kind="stable")
+        unfinished = len(lengths) - np.cumsum(np.bincount(self.stripes))[:-1]
         borders = offsets_of(unfinished)
         self.steps = [slice(start, end) for start, end in pairwise(borders.tolist())]
-        self.row_of_round = borders[ranges(0, self.rounds)] + np.repeat(np.argsort(self.longest_first), self.rounds)
-        self.shape = (len(self.row_of_round), LANES)
-        # Where among the ids a lane of a block's last round has none.
-        self.gaps = np.repeat(np.cumsum(lengths), self.rounds * LANES - lengths)
+        rank = np.argsort(self.longest_first)
+        self.row_of_stripe = borders[ranges(0, self.stripes)] + np.repeat(rank, self.stripes)
+        self.shape = (len(self.row_of_stripe), LANES)
+        # Where among the ids a lane of a block's last stripe has none.
+        self.gaps = np.repeat(np.cumsum(lengths), self.stripes * LANES - lengths)
 
 
 class Coder:
@@ -58,10 +59,10 @@ class Coder:
 
     def encode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The checkpoints and the words of consecutive, non-empty blocks with these ``lengths``."""
-        layout = _Rounds(lengths)
-        round_of_row = np.empty_like(layout.row_of_round)
-        round_of_row[layout.row_of_round] = np.arange(len(round_of_row))
-        symbols = np.insert(ids, layout.gaps, ids[layout.gaps - 1]).reshape(layout.shape).take(round_of_row, axis=0)
+        layout = _Stripes(lengths)
+        stripe_of_row = np.empty_like(layout.row_of_stripe)
+        stripe_of_row[layout.row_of_stripe] = np.arange(len(stripe_of_row))
+        symbols = np.insert(ids, layout.gaps, ids[layout.gaps - 1]).reshape(layout.shape).take(stripe_of_row, axis=0)
 
         states = np.full((len(lengths), LANES), LOWEST_STATE, np.uint64)
         words, emitted = np.empty(layout.shape, "<u4"), np.empty(layout.shape, bool)
@@ -73,19 +74,19 @@ class Coder:
             state >>= full * np.uint64(32)
             state += state // frequency * ((1 << SCALE_BITS) - frequency) + (entry & 0xFFFFFFFF)
 
-        words, emitted = words.take(layout.row_of_round, axis=0), emitted.take(layout.row_of_round, axis=0)
+        words, emitted = words.take(layout.row_of_stripe, axis=0), emitted.take(layout.row_of_stripe, axis=0)
         kept = np.flatnonzero(emitted)
         checkpoints = np.empty(len(lengths), CHECKPOINT)
         checkpoints["states"][layout.longest_first] = states
         checkpoints["n_ids"] = lengths
-        checkpoints["n_words"] = np.diff(np.searchsorted(kept, LANES * offsets_of(layout.rounds)))
+        checkpoints["n_words"] = np.diff(np.searchsorted(kept, LANES * offsets_of(layout.stripes)))
         checkpoints["crc32"] = _checksums(ids, lengths)
         return checkpoints, words.take(kept)
 
     def decode(self, checkpoints: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive blocks, and for each block whether it is intact."""
         lengths = checkpoints["n_ids"].astype(np.int64)
-        layout, words = _Rounds(lengths), np.pad(words, (1, 0))
+        layout, words = _Stripes(lengths), np.pad(words, (1, 0))
         states = checkpoints["states"].take(layout.longest_first, axis=0)
         last_read = offsets_of(checkpoints["n_words"])[layout.longest_first]
         symbols = np.empty(layout.shape, self.id_of_slot.dtype)
@@ -102,7 +103,7 @@ class Coder:
             state.put(drained, state.take(drained) << 32 | refill)
             read += turn[:, -1]
 
-        filled = symbols.take(layout.row_of_round, axis=0)
+        filled = symbols.take(layout.row_of_stripe, axis=0)
         ids = np.delete(filled, layout.gaps + np.arange(len(layout.gaps))).astype("<u4")
         return ids, _checksums(ids, lengths) == checkpoints["crc32"]
 
