@@ -65,6 +65,16 @@ def ceil_div(amount: Column, divisor: int) -> Column:
     return F.call_function("div", amount.cast("bigint") + (divisor - 1), F.lit(divisor))
 
 
+def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those with the lowest hash of ``key``: the same ones under any partitioning.
+
+    A filter first leaves about twice as many, so that the tasks together send the final sort no more than that.
+    """
+    draw = F.xxhash64(key)
+    cutoff = (4 * (rows + 50) / max(df.count(), 1) - 1) * 2.0**63
+    return df.where(draw <= cutoff).orderBy(draw, *df.columns).limit(rows)
+
+
 def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``limit`` rows of each group, those with the highest ``count``. Equal counts stay or go together.
 

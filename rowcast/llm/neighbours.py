@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.llm.batches import from_binary, from_lists, run_starts, to_binary
+from rowcast.llm.frames import hash_sample
 
 SAMPLE_ROWS = 8_192
 KMEANS_STEPS = 10
@@ -50,14 +51,15 @@ def fit_quantizer(vectors: DataFrame, centroids: int = 64, sample_rows: int = SA
     lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:
         return Quantizer(np.eye(1), np.zeros((1, 1)))
-    chosen = _usable(vectors, lengths.length).orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows)
-    sample, random = _matrix(chosen.toArrow()), np.random.default_rng(seed)
-    centres = sample[:centroids].copy()
+    chosen = hash_sample(_usable(vectors, lengths.length), "vec_id", sample_rows)
+    sample = from_lists(chosen.toArrow()["embedding"])[0].astype(np.float64).reshape(-1, lengths.length)
+    # The sample can only be empty if nearly all rows repeat a few ids.
+    centres = sample[:centroids].copy() if len(sample) else np.zeros((1, lengths.length))
     for _ in range(KMEANS_STEPS):
         nearest = _squared_distances(sample, centres).argmin(axis=1)
         for centre in np.unique(nearest):
             centres[centre] = sample[nearest == centre].mean(axis=0)
-    basis, triangle = np.linalg.qr(random.standard_normal((lengths.length, lengths.length)))
+    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((lengths.length, lengths.length)))
     return Quantizer(basis * np.sign(np.diag(triangle)), centres)
 
 

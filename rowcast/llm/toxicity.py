@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowcast.llm.batches import slices
-from rowcast.llm.frames import id_and_text, text_or_empty
+from rowcast.llm.frames import hash_sample, id_and_text, text_or_empty
 from rowcast.llm.grammar import TOKEN, ClauseGrammar, Match, lexicon_keys
 from rowcast.session import checkpoint
 
@@ -57,8 +57,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     default model.
     """
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
-    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    labelled = id_and_text(docs).join(F.broadcast(hash_sample(known, "doc_id", max_examples)), "doc_id")
     examples = checkpoint(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
