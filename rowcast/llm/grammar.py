@@ -51,7 +51,7 @@ INTENT_REACH = 4
 NEGATION_REACH = 4
 TARGET_REACH_BEFORE = 5
 TARGET_REACH_AFTER = 2
-STEM_LENGTHS = (6, 5, 4)
+STEM_LENGTHS = (7, 6, 5, 4)
 
 TOKEN = re.compile(r"[^\W_]+|,")
 CLAUSE_END = re.compile(r"[.!?;\n]")
@@ -127,8 +127,8 @@ def _target(state: tuple[int, Match | None, int], symbol: Symbol) -> Arc:
 
 
 def lexicon_keys(word: str) -> list[str]:
-    """The lexicon entries that fit a word, longest first: the word itself, closed by a space, and its stems."""
-    return [f"{word} ", *(word[:length] for length in STEM_LENGTHS if length <= len(word))]
+    """The lexicon entries that fit a word, longest first: the word itself, closed by a space, and shorter stems."""
+    return [f"{word} ", *(word[:length] for length in STEM_LENGTHS if length < len(word))]
 
 
 class ClauseGrammar:

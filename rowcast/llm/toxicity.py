@@ -28,7 +28,7 @@ PRIOR_WEIGHTS = {"insult": 2.0, "threat": 2.5, "target": 2.5, "negation": 0.1, "
 MAX_EXAMPLES = 20_000
 MAX_SUSPECTS = 50_000
 MIN_TOXIC_TEXTS = 3
-MIN_LIFT = 10.0
+MIN_LIFT = 6.0
 # A toxic text is blamed on this many of its words at most, and on none far less suspect than its worst.
 BLAMED_WORDS = 5
 BLAMED_SHARE_OF_LIFT = 1 / 3
