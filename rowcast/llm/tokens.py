@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from rowcast.llm.batches import from_binary, offsets_of, slices, to_binary, vali
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Each distinct word of this much text is encoded once.
-SHARED_BYTES = 48 << 20
+SHARED_BYTES = 40 << 20
 
 BYTES = np.arange(256)
 IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
@@ -82,10 +83,8 @@ def tokenize(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For each run of documents, their ``doc_id``, their ids with ``end_id`` appended, and the offsets of those."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = _Encoder(vocabulary)
-    for batch in slices(batches, limit=SHARED_BYTES):
-        for doc_ids, ids, offsets in encoder.encode(batch):
-            yield doc_ids, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    for doc_ids, ids, offsets in _Encoder(vocabulary).encode(slices(batches)):
+        yield doc_ids, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def _splits_at_spaces(settings: dict) -> bool:
@@ -99,6 +98,14 @@ def _splits_at_spaces(settings: dict) -> bool:
     return byte_level and not (splitter["add_prefix_space"] or settings.get("normalizer") or spanning)
 
 
+class _Split(NamedTuple):
+    """The words of a run of documents, numbered in a table small enough for the processor's cache."""
+
+    doc_ids: pa.Array
+    words: pa.DictionaryArray
+    first_words: np.ndarray
+
+
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.tokenizer = vocabulary, vocabulary.load()
@@ -106,26 +113,42 @@ class _Encoder:
             # The model's own cache would only ever miss.
             self.tokenizer.model._resize_cache(0)
 
-    def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        parts = [(part["doc_id"], valid_text(part["text"])) for part in slices([batch])]
-        if not self.vocabulary.by_word:
-            yield from ((doc_ids, *self._encode_each(*from_binary(texts))) for doc_ids, texts in parts)
-            return
-        # Words are numbered part by part, in tables that fit the processor's cache, and then across the parts.
-        words, first_words = zip(*[self._split(texts) for _, texts in parts])
-        distinct = pa.concat_arrays([own.dictionary for own in words]).dictionary_encode()
-        encoded, firsts = self._encode_words(distinct.dictionary), offsets_of([len(own.dictionary) for own in words])
-        for (doc_ids, _), own, starts, (first, end) in zip(parts, words, first_words, pairwise(firsts), strict=True):
-            ids, offsets = from_binary(encoded.take(distinct.indices[first:end]).take(own.indices), "<u4")
-            yield doc_ids, ids, offsets[starts]
-
-    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all texts, and the number of each text's first word."""
-        data, offsets = from_binary(texts)
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Only numbered words wait for their ids, never the text, so memory does not follow the batch size."""
+        waiting, waiting_bytes = [], 0
+        for batch in batches:
+            data, offsets = from_binary(valid_text(batch["text"]))
+            if not self.vocabulary.by_word:
+                yield batch["doc_id"], *self._encode_each(data, offsets)
+                continue
+            # A view of the id column would keep its whole batch alive.
+            waiting.append(self._split(pa.array(batch["doc_id"].to_pylist(), pa.int64()), data, offsets))
+            waiting_bytes += len(data) + offsets.nbytes
+            if waiting_bytes >= SHARED_BYTES:
+                yield from self._encode_splits(waiting)
+                waiting, waiting_bytes = [], 0
+        if waiting:
+            yield from self._encode_splits(waiting)
+
+    def _split(self, doc_ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> _Split:
         is_border = self.vocabulary.borders(data)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        return to_binary(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
+        return _Split(doc_ids, to_binary(data, borders).dictionary_encode(), np.searchsorted(borders, offsets))
+
+    def _encode_splits(self, splits: list[_Split]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        # Arrow's allocator keeps freed pages, where NumPy and the tokenizer cannot use them.
+        release = pa.default_memory_pool().release_unused
+        release()
+        distinct = pa.chunked_array([split.words.dictionary for split in splits]).dictionary_encode()
+        numbers = pa.chunked_array([chunk.indices for chunk in distinct.chunks], pa.int32())
+        release()
+        encoded = self._encode_words(distinct.chunk(0).dictionary if distinct.chunks else splits[0].words.dictionary)
+        release()
+        for split in splits:
+            own, numbers = numbers[: len(split.words.dictionary)], numbers[len(split.words.dictionary) :]
+            ids, offsets = from_binary(encoded.take(own.combine_chunks()).take(split.words.indices), "<u4")
+            yield split.doc_ids, ids, offsets[split.first_words]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Words are encoded in a row, and told apart by the byte lengths of the tokens."""

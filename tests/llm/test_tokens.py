@@ -24,10 +24,13 @@ FRAGMENTS = [*"   \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'’.1aZé日€\U0001f6
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(file):
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(file, monkeypatch):
+    monkeypatch.setattr(tokens, "SHARED_BYTES", 30_000)
     path, chance = str(Path(os.environ["TOKENIZER_DIR"], file)), np.random.default_rng(0)
     texts = ["".join(FRAGMENTS[at] for at in chance.integers(len(FRAGMENTS), size=size % 25)) for size in range(5_000)]
     texts[700] += " many words" * 200_000
+    texts += [""] * 9_000
+    texts[2_000:2_500] = [""] * 500
     batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(500)
     encoded = tokens.tokenize(iter(batches), tokens.Vocabulary(path), 0)
     found = [own.tolist() for _, ids, offsets in encoded for own in np.split(ids, offsets[1:-1])]
