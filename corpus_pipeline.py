@@ -24,19 +24,31 @@ from rowcast.session import build_session, on_all_cores, scratch_folder, unique_
 from rowcast.sources import files
 from rowcast.sources.parquet import read_source
 
+# Each task holds an Arrow batch both outside the JVM's heap and in Python. Spark's default allows 64 MB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless somebody has chosen one."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the clause grammar, fitted to ``labels``, rejects. Each row is judged by its text."""
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies, and one of repeated rows."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of ``benchmark``. Each row is judged by its text."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
@@ -51,6 +63,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces, with their ids, in sequences of 1,024 tokens."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
