@@ -76,12 +76,13 @@ def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows of each group, those with the highest ``count``. Equal counts stay or go together.
+    """At most ``limit`` rows of each group, those with the highest ``count``. Close counts stay or go together.
 
-    The cut-off is read from a histogram of the counts, which has under ``sqrt(2 * total)`` rows a group,
-    so the rows themselves are never sorted. ``by`` must have few values, and ``counts`` is read twice.
+    The cut-off is read from a histogram with eight bins per doubling of the count, a few hundred rows a group at
+    any size, so the rows themselves are never sorted. ``by`` must have few values, and ``counts`` is read twice.
     """
-    histogram = counts.groupBy(*by, "count").agg(F.count("*").alias("rows"))
+    bins = counts.groupBy(*by, F.floor(8 * F.log2("count")))
+    histogram = bins.agg(F.count("*").alias("rows"), F.min("count").alias("count"))
     at_least = F.sum("rows").over(Window.partitionBy(*by).orderBy(F.desc("count")))
     fitting = histogram.withColumn("at_least", at_least).where(F.col("at_least") <= limit)
     cutoffs = fitting.groupBy(*by).agg(F.min("count").alias("cutoff"))
