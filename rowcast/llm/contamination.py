@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowcast.llm.batches import from_binary, hash_ngrams, hash_words, slices, to_lists, valid_text
-from rowcast.llm.frames import broadcast_if_small, id_and_text, text_or_empty
+from rowcast.llm.frames import ROWS_PER_SALT, broadcast_if_small, id_and_text, salt_hot_keys, settle, text_or_empty
 from rowcast.llm.tiling import Tile, greedy_tiles
 from rowcast.session import checkpoint
 
@@ -42,12 +42,16 @@ class LeakRule:
     min_words: int = 8
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``coverage`` and ``tiles``, counted in words.
 
     ``row_key`` is a hash of the document's id and text, which tells apart rows with a null or repeated id. Items
     with the same text count as the one with the smallest id. Texts that are null or shorter than ``min_match``
     words match nothing. Other columns are ignored.
+
+    A seed or an item that more than ``rows_per_salt`` documents hold is split over tasks, which changes no result.
     """
     distinct = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").cast("bigint").alias("item_id"))
     schema = "item long, item_id long, item_words array<long>, seeds array<long>"
@@ -62,8 +66,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     excerpts = checkpoint(_keyed(docs).mapInArrow(excerpt, schema).dropDuplicates(["doc_id", "row_key"]))
     doc_seeds = excerpts.select("row_key", F.explode(F.array_distinct("seeds")).alias("seed"))
 
-    pairs = doc_seeds.join(_telling_seeds(item_seeds, doc_seeds, rule), "seed").select("row_key", "item").distinct()
-    candidates = pairs.join(excerpts.drop("seeds"), "row_key").join(items.drop("seeds"), "item")
+    salted = partial(salt_hot_keys, spread_by="row_key", rows_per_salt=rows_per_salt)
+    held, telling = salted(doc_seeds, _telling_seeds(item_seeds, doc_seeds, rule), "seed")
+    pairs = settle(held.join(telling, ["seed", "salt"]).select("row_key", "item").distinct())
+    pairs, items = salted(pairs, items.drop("seeds"), "item")
+    candidates = pairs.join(excerpts.drop("seeds"), "row_key").join(items, ["item", "salt"])
     return candidates.hint("rebalance").mapInArrow(partial(_tile, rule=rule), from_arrow_schema(LEAKS))
 
 

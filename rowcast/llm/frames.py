@@ -15,6 +15,7 @@ BROADCAST_ROWS = 1_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A key is frequent if it has more than one in this many rows, so there are fewer frequent keys than that.
 FREQUENT_KEYS = 200_000
+ROWS_PER_SALT = 50_000
 
 _CHANGING_SETTINGS = threading.Lock()
 
@@ -60,6 +61,22 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str = "c
     return rows.join(frequent, key).unionByName(rows.join(frequent, key, "anti").join(table, key))
 
 
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt`` to join on besides ``key``, for a table too wide to broadcast.
+
+    The stored ``rows`` of a key are dealt by a hash of ``spread_by`` to one salt per ``rows_per_salt`` of them, and
+    ``table`` is repeated for each salt. Only keys with several salts are broadcast: under ``FREQUENT_KEYS`` of them.
+    """
+    needed = ceil_div(F.count("*"), max(rows_per_salt, rows.count() // FREQUENT_KEYS))
+    hot = F.broadcast(settle(rows.groupBy(key).agg(needed.alias("salts")).where("salts > 1")))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts"), repeated.drop("salts")
+
+
 def ceil_div(amount: Column, divisor: int) -> Column:
     """``amount / divisor`` rounded up, in integer arithmetic."""
     return F.call_function("div", amount.cast("bigint") + (divisor - 1), F.lit(divisor))
