@@ -31,22 +31,30 @@ MAX_LANGUAGES = 2_000
 PADDING = 0xFF
 
 
+@dataclass(frozen=True)
 class ContextTree:
-    """The code lengths of one language, from ascending keys that include the suffixes of each."""
+    """One language: the bits that code each of its ``keys``, and those that escape from each of its ``contexts``."""
+
+    keys: np.ndarray
+    symbol_bits: np.ndarray
+    contexts: np.ndarray
+    escape_bits: np.ndarray
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    @classmethod
+    def from_counts(cls, keys: np.ndarray, counts: np.ndarray) -> ContextTree:
+        """The tree of ascending keys that include the suffixes of each."""
         offsets = np.append(run_starts(keys >> 8), len(keys))
         escapes = np.diff(offsets)
         totals = list_sums(counts, offsets) + escapes
-        self.keys, self.contexts = keys, keys[offsets[:-1]] >> 8
-        self.symbol_bits = np.log2(np.repeat(totals, escapes) / counts)
+        contexts = keys[offsets[:-1]] >> 8
+        symbol_bits = np.log2(np.repeat(totals, escapes) / counts)
 
         # An escape rules out the context's own bytes, which makes every outcome in its suffix likelier by one factor.
         longer = keys >> 8 > 1
         excluded = list_sums(longer * counts[np.searchsorted(keys, _suffix(keys))], offsets)[1:]
-        suffix_totals = totals[np.searchsorted(self.contexts, _suffix(self.contexts[1:]))]
+        suffix_totals = totals[np.searchsorted(contexts, _suffix(contexts[1:]))]
         after_escape = np.concatenate([np.log2([max(256 - escapes[0], 1)]), np.log2(1 - excluded / suffix_totals)])
-        self.escape_bits = np.log2(totals / escapes) + after_escape
+        return cls(keys, symbol_bits, contexts, np.log2(totals / escapes) + after_escape)
 
     def code_lengths(self, keys: np.ndarray) -> np.ndarray:
         """The bits that code the last byte of each key, given the bytes before it. All keys are equally long."""
@@ -89,7 +97,9 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES) -
         raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} languages can be told apart")
     kept = most_frequent(counts, max_nodes // max(languages, 1), ["lang"]).toArrow().sort_by("key")
     tables = {lang: kept.filter(pc.field("lang") == lang) for lang in sorted(kept["lang"].unique().to_pylist())}
-    trees = {lang: ContextTree(own["key"].to_numpy(), own["count"].to_numpy()) for lang, own in tables.items()}
+    trees = {
+        lang: ContextTree.from_counts(own["key"].to_numpy(), own["count"].to_numpy()) for lang, own in tables.items()
+    }
     return LanguageModel(order, trees)
 
 
