@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.llm.batches import from_binary, from_lists, run_starts, to_binary
-from rowcast.llm.frames import hash_sample
+from rowcast.llm.frames import hash_sample, settle
 
 SAMPLE_ROWS = 8_192
 KMEANS_STEPS = 10
@@ -90,24 +90,32 @@ def search_index(
     lie right at the k-th distance. Both sides are dealt to blocks of bounded size by a hash of the id. Every block
     of queries meets every block of the index in a task, which returns ``k`` rows a query. Pass ``index_rows``, or
     an upper bound, to save counting the index.
+
+    The blocks of queries are answered one after another. Each one's answers are stored and its shuffles freed, so
+    the disk in use follows the size of the index, not that times the number of queries.
     """
-    queries, block_rows = _usable(queries, quantizer.dimension), max(block_values // quantizer.dimension, 1)
-    counts = {"index_block": index.count() if index_rows is None else index_rows, "query_block": queries.count()}
-    blocks = {name: max(-(-rows // block_rows), 1) for name, rows in counts.items()}
+    queries, block_rows = settle(_usable(queries, quantizer.dimension)), max(block_values // quantizer.dimension, 1)
+    counts = index.count() if index_rows is None else index_rows, queries.count()
+    index_blocks, query_blocks = (max(-(-rows // block_rows), 1) for rows in counts)
 
-    def in_tiles(rows: DataFrame, own: str, other: str):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
+    def block_among(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
     def search_tile(indexed: pa.Table, asked: pa.Table) -> pa.Table:
         schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         found = _search(indexed, asked, quantizer, k, confidence) if len(indexed) and len(asked) else []
         return pa.Table.from_batches(found, schema).combine_chunks()
 
-    tiles = in_tiles(index, "index_block", "query_block").cogroup(in_tiles(queries, "query_block", "index_block"))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def answer(query_block: int) -> DataFrame:
+        asked = queries.where(block_among(query_blocks) == query_block)
+        everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(index_blocks - 1))))
+        placed = index.withColumn("block", block_among(index_blocks))
+        tiles = placed.groupBy("block").cogroup(everywhere.groupBy("block"))
+        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return settle(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+
+    return reduce(lambda before, answers: before.union(answers), map(answer, range(query_blocks)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

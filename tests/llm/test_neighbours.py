@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowcast.llm import neighbours, queries
+from rowcast.llm.frames import settle
 from rowcast.llm.neighbours import build_index, fit_quantizer, nearest_neighbours, search_index
 from rowcast.session import local_frame
 from tests.llm.corpus import with_clashing_columns
@@ -46,6 +47,20 @@ def test_many_blocks_with_a_dominant_vector_and_unequal_lengths(spark):
     assert recall(found.collect(), points, range(400)) >= 0.98
 
 
+def test_queries_are_answered_and_stored_a_block_at_a_time(spark, monkeypatch):
+    rows, stored = vectors(spark, enumerate(np.random.default_rng(3).standard_normal((90, 4)).tolist())), []
+    quantizer = fit_quantizer(rows, centroids=2)
+
+    def watched(frame):
+        stored.append(settle(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbours, "settle", watched)
+    found = search_index(build_index(rows, quantizer), rows, quantizer, k=1, block_values=4 * 30)
+    answered = [frame.count() for frame in stored if frame.columns == found.columns]
+    assert sum(answered) == found.count() == 90 and max(answered) < 45
+
+
 def test_codes_estimate_inner_products_without_bias_and_within_their_bound(spark):
     points = np.random.default_rng(1).standard_normal((400, 64))
     rows = vectors(spark, enumerate(points.tolist()))
