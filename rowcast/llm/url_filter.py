@@ -3,6 +3,8 @@
 Accepted and rejected URLs each train a variable-order Markov model with Witten-Bell smoothing. A URL's score is the
 difference of its two log-likelihoods per character, calibrated to a probability on URLs that the models have not
 seen. Only DataFrame operations are used; no Python runs on the executors.
+
+The models keep every count, so they are a table that grows with the URLs. Only its frequent rows are broadcast.
 """
 
 from __future__ import annotations
@@ -14,11 +16,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.llm.frames import most_frequent, text_or_empty
-from rowcast.session import checkpoint
+from rowcast.llm.frames import join_skewed, settle, text_or_empty
 
 VERDICTS = ("allow", "block")
-MAX_GRAMS = 200_000
 CALIBRATION_FOLDS = 5
 MIN_VARIANCE = 1e-4
 # The probability of a character before any context is consulted, and the marks that stand around a URL.
@@ -29,7 +29,7 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both Markov models in one bounded table of ``grams``, and the line from score to log-odds of blocking."""
+    """Both Markov models in one stored table of ``grams``, and the line from score to log-odds of blocking."""
 
     grams: DataFrame
     order: int
@@ -63,17 +63,17 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return parsed.withColumn("found", found).select(*parsed.columns, "found.*")
 
 
-def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Learn from every distinct ``url`` with a ``verdict``, in contexts of up to ``order`` characters.
 
-    Four fifths of the URLs are counted, and the ``max_grams`` most frequent strings are kept, which bounds the
-    broadcast. The other fifth calibrates: the scores of each verdict are taken as normal with a common variance,
-    and the verdicts as equally likely. Unless it holds both, every URL gets a probability of one half.
+    Four fifths of the URLs are counted. The other fifth calibrates: the scores of each verdict are taken as normal
+    with a common variance, and the verdicts as equally likely. Unless it holds both, every URL gets a probability
+    of one half.
     """
     urls = examples.where(F.col("verdict").isin(*VERDICTS)).select(text_or_empty("url").alias("url"), "verdict")
-    urls = checkpoint(urls.distinct())
+    urls = settle(urls.distinct())
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
-    model = UrlModel(_count_grams(urls.where(~calibrates), order, max_grams), order)
+    model = UrlModel(_count_grams(urls.where(~calibrates), order), order)
 
     scores = _score(urls.where(calibrates).withColumn("url_key", F.xxhash64("url")), ["url_key", "verdict"], model)
     moments = scores.groupBy("verdict").agg(F.avg("log_ratio").alias("mean"), F.var_pop("log_ratio").alias("variance"))
@@ -111,18 +111,18 @@ def _windows(order: int) -> Column:
     return F.explode(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)).alias("window")
 
 
-def _count_grams(urls: DataFrame, order: int, max_grams: int) -> DataFrame:
+def _count_grams(urls: DataFrame, order: int) -> DataFrame:
     """For each ``gram`` and verdict, the two terms of ``P(c | context) = share + backoff * P(c | shorter context)``.
 
-    ``share`` belongs to the gram as context and character, and ``backoff`` to the gram as a context.
+    ``share`` belongs to the gram as context and character, and ``backoff`` to the gram as a context. ``uses``
+    counts its occurrences as either.
     """
     sums = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
     by_window = urls.select("verdict", _windows(order)).groupBy("window")
     windows = by_window.agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS])
     suffixes = F.array(*[F.substring("window", -size, size) for size in range(1, order + 2)])
-    counts = windows.withColumn("gram", F.explode(suffixes)).groupBy("gram").agg(*sums)
-    kept = most_frequent(checkpoint(counts.withColumn("count", F.col("allow") + F.col("block"))), max_grams)
-    kept = kept.withColumn("context", F.left("gram", F.length("gram") - 1))
+    counts = settle(windows.withColumn("gram", F.explode(suffixes)).groupBy("gram").agg(*sums))
+    counts = counts.withColumn("context", F.left("gram", F.length("gram") - 1))
 
     statistics, shares, backoffs = [], [], []
     for verdict in VERDICTS:
@@ -130,26 +130,40 @@ def _count_grams(urls: DataFrame, order: int, max_grams: int) -> DataFrame:
         statistics += [kinds.alias(f"kinds_{verdict}"), (F.sum(verdict) + kinds).alias(mass)]
         shares.append(F.try_divide(verdict, mass).alias(f"share_{verdict}"))
         backoffs.append(F.try_divide(f"kinds_{verdict}", mass).alias(f"backoff_{verdict}"))
-    contexts = kept.groupBy("context").agg(*statistics)
-    as_gram = kept.join(contexts, "context").select("gram", *shares)
-    return checkpoint(as_gram.join(contexts.select(F.col("context").alias("gram"), *backoffs), "gram", "full"))
+    count = F.col("allow") + F.col("block")
+    contexts = counts.groupBy("context").agg(*statistics, F.sum(count).alias("as_context"))
+    as_gram = counts.join(contexts, "context").select("gram", *shares, count.alias("as_gram"))
+    as_context = contexts.select(F.col("context").alias("gram"), *backoffs, "as_context")
+    uses = F.zeroifnull("as_gram") + F.zeroifnull("as_context")
+    return settle(as_gram.join(as_context, "gram", "full").withColumn("uses", uses).drop("as_gram", "as_context"))
 
 
 def _score(urls: DataFrame, keys: list[str], model: UrlModel) -> DataFrame:
-    """For each value of ``keys``, ``log_ratio``: the mean over the characters of log P(block) - log P(allow)."""
-    terms = F.broadcast(model.grams.select("gram", F.struct(*model.grams.columns[1:]).alias("terms")))
-
-    def look_up(rows: DataFrame, gram: Column, name: str) -> DataFrame:
-        return rows.withColumn("gram", gram).join(terms, "gram", "left").withColumnRenamed("terms", name)
-
-    rows = urls.select(*keys, _windows(model.order)).withColumns(dict.fromkeys(VERDICTS, F.lit(UNSEEN_CHARACTER)))
-    for length in range(model.order + 1):
-        first = model.order + 1 - length
-        rows = look_up(rows, F.substring("window", first, length), "context")
-        rows = look_up(rows, F.substring("window", first, length + 1), "whole")
-        smoothed = [
-            F.expr(f"coalesce(whole.share_{own}, 0) + coalesce(context.backoff_{own}, 1) * `{own}`").alias(own)
-            for own in VERDICTS
-        ]
-        rows = rows.select(*keys, "window", *smoothed)
-    return rows.groupBy(*keys).agg(F.avg(F.log(F.col("block") / F.col("allow"))).alias("log_ratio"))
+    """For each value of ``keys``, ``log_ratio``: the mean over the characters of log P(block) - log P(allow).
+
+    Each distinct window is smoothed once, so a character costs one lookup whatever the order.
+    """
+    windows = urls.select(*keys, _windows(model.order))
+    ratios = settle(_window_ratios(settle(windows.groupBy("window").count()), model))
+    return join_skewed(windows, ratios, "window").groupBy(*keys).agg(F.avg("log_ratio").alias("log_ratio"))
+
+
+def _window_ratios(windows: DataFrame, model: UrlModel) -> DataFrame:
+    """Each distinct ``window`` with its ``count`` and the ``log_ratio`` of its last character."""
+    lengths = range(model.order + 1)
+    # From the shortest context on: the context alone, and then with the character.
+    grams = [F.substring("window", model.order + 1 - length, length + more) for length in lengths for more in (0, 1)]
+    asked = windows.select("window", F.posexplode(F.array(*grams)).alias("slot", "gram"))
+    terms = windows.unionByName(join_skewed(asked, model.grams, "gram", "uses"), allowMissingColumns=True)
+
+    def term(name: str, slot: int, if_unseen: float) -> Column:
+        return F.coalesce(F.max(F.when(F.col("slot") == slot, F.col(name))), F.lit(if_unseen))
+
+    def probability(verdict: str) -> Column:
+        smoothed = F.lit(UNSEEN_CHARACTER)
+        for slot in range(0, len(grams), 2):
+            smoothed = term(f"share_{verdict}", slot + 1, 0.0) + term(f"backoff_{verdict}", slot, 1.0) * smoothed
+        return smoothed
+
+    log_ratio = F.log(probability("block") / probability("allow"))
+    return terms.groupBy("window").agg(F.max("count").alias("count"), log_ratio.alias("log_ratio"))

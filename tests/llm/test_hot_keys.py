@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from rowcast.llm import frames
 from rowcast.llm.contamination import find_leaks
 from rowcast.llm.frames import salt_hot_keys
 from rowcast.session import local_frame
@@ -19,6 +22,20 @@ def test_salting_splits_only_the_hot_key_and_keeps_every_match(spark):
     assert_same_rows(salted.select("id", "value").collect(), plain.select("id", "value").collect())
 
 
+def test_only_frequent_keys_are_broadcast_and_the_others_still_match(spark, monkeypatch):
+    rows, sent = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key"), []
+    table, broadcast = frames.settle(rows.groupBy("key").count()), F.broadcast
+
+    def watched(side):
+        sent.extend(row.key for row in side.collect())
+        return broadcast(side)
+
+    monkeypatch.setattr(frames, "FREQUENT_KEYS", 100)
+    monkeypatch.setattr(F, "broadcast", watched)
+    assert_same_rows(frames.join_skewed(rows, table, "key").collect(), rows.join(table, "key").collect())
+    assert sent == [-1]
+
+
 def test_an_item_in_a_third_of_all_documents_is_found_once_in_each(spark, many_tasks):
     items = {1: prose(1001, 30), 2: prose(1002, 30)}
     leaked = {doc_id: 1 for doc_id in range(0, 150, 3)} | {1: 2}

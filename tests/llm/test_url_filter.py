@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowcast.llm import queries
+from rowcast.llm import frames, queries
 from rowcast.llm.url_filter import CALIBRATION_FOLDS, filter_urls, fit_url_model
 from rowcast.session import local_frame
 from tests.llm.corpus import prose, with_clashing_columns
@@ -37,7 +37,9 @@ def mean_log_likelihood(urls, url, order):
     return total / (len(url) + 1)
 
 
-def test_the_ratio_is_that_of_two_smoothed_models_and_judges_unseen_sites(spark):
+@pytest.mark.parametrize("broadcast_keys", [frames.FREQUENT_KEYS, 150])
+def test_the_ratio_is_that_of_two_whole_smoothed_models_and_judges_unseen_sites(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "FREQUENT_KEYS", broadcast_keys)
     rows = [(f"https://www.{name}.example/news/{number}", "allow") for number, name in enumerate(prose(1, 60))]
     rows += [(f"http://{name}-casino.example/win?bet={number}", "block") for number, name in enumerate(prose(2, 60))]
     examples = local_frame(spark, [*rows, *rows[:9], ("unlabelled", None)], "url string, verdict string")
@@ -72,12 +74,10 @@ def test_the_longest_rule_wins_and_odd_rows_get_a_verdict(spark):
     assert all(row.verdict == queries.URL_RULES.get(row.rule, row.verdict) in ("allow", "block") for row in rows)
 
 
-def test_the_model_keeps_its_bound_and_agrees_with_the_rules_that_taught_it(spark, usual):
+def test_the_model_agrees_with_the_rules_that_taught_it(spark, usual):
     judged = queries.url_verdicts(spark, usual)
     ruled = judged.where(F.col("rule").isNotNull()).collect()
     assert sum((row.block_probability > 0.5) == (row.verdict == "block") for row in ruled) > 0.85 * len(ruled)
-    examples = local_frame(spark, [(row.host + row.path, row.verdict) for row in ruled], "url string, verdict string")
-    assert 0 < fit_url_model(examples, max_grams=100).grams.count() <= 2 * 100
 
 
 def test_an_empty_table_has_no_verdicts(spark):
