@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from bisect import bisect_right
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.session import checkpoint
@@ -92,17 +93,13 @@ def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(draw <= cutoff).orderBy(draw, *df.columns).limit(rows)
 
 
-def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows of each group, those with the highest ``count``. Close counts stay or go together.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those with the highest ``count``. Close counts stay or go together.
 
-    The cut-off is read from a histogram with eight bins per doubling of the count, a few hundred rows a group at
-    any size, so the rows themselves are never sorted. ``by`` must have few values, and ``counts`` is read twice.
+    The cut-off is read from a histogram with eight bins per doubling of the count, a few hundred rows at any size,
+    so the rows themselves are never sorted. ``counts`` is read twice.
     """
-    bins = counts.groupBy(*by, F.floor(8 * F.log2("count")))
-    histogram = bins.agg(F.count("*").alias("rows"), F.min("count").alias("count"))
-    at_least = F.sum("rows").over(Window.partitionBy(*by).orderBy(F.desc("count")))
-    fitting = histogram.withColumn("at_least", at_least).where(F.col("at_least") <= limit)
-    cutoffs = fitting.groupBy(*by).agg(F.min("count").alias("cutoff"))
-    if not by:
-        return counts.where(F.col("count") >= cutoffs.scalar())
-    return counts.join(F.broadcast(cutoffs), list(by)).where(F.col("count") >= F.col("cutoff")).drop("cutoff")
+    bins = counts.groupBy(F.floor(8 * F.log2("count")))
+    histogram = sorted(bins.agg(F.min("count").alias("lowest"), F.count("*").alias("rows")).collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(own.rows for own in histogram)), limit)
+    return counts.where(F.col("count") >= histogram[fitting - 1].lowest) if fitting else counts.limit(0)

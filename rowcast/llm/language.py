@@ -4,6 +4,10 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 from each longer one, with the escape counts of method C and with exclusions (Moffat, 1990). The statistics are
 frozen after training, and a text belongs to the language that codes it in the fewest bits.
 
+The trees keep every count, so they are a table that grows with the corpus, and no task holds a whole one. The code
+lengths of frequent strings are worked out ahead and looked up where the text lies. Only a text's other strings are
+shuffled, to the branch of the trees that holds their contexts.
+
 A string of bytes is keyed by the integer that spells a 1 and then the bytes, so ``key >> 8`` is its context.
 """
 
@@ -16,17 +20,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.llm.batches import from_binary, list_sums, ranges, run_starts, slices
-from rowcast.llm.frames import id_and_text, most_frequent, text_or_empty
-from rowcast.session import checkpoint
+from rowcast.llm.batches import from_binary, from_lists, list_sums, ranges, run_starts, slices, to_lists
+from rowcast.llm.frames import id_and_text, most_frequent, salt_hot_keys, settle, text_or_empty
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
-MAX_NODES = 2_000_000
 MAX_LANGUAGES = 2_000
+# The code lengths that travel with each task, over all languages.
+SHIPPED_LENGTHS = 1_000_000
+# A task meets a branch of about this many counts with as many strings, and returns a bounded number of lengths.
+BRANCH_ROWS = 500_000
+TASK_LENGTHS = 16_000_000
 # No UTF-8 text holds this byte; it stands for "before the text" in the first contexts.
 PADDING = 0xFF
 
@@ -71,17 +78,17 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree of depth ``order`` for each language."""
+    """The context trees of depth ``order``, as the stored ``counts`` of each ``lang`` and ``key``."""
 
+    counts: DataFrame
     order: int
-    trees: dict[str, ContextTree]
+    languages: list[str]
 
 
-def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count the byte contexts, up to ``order`` long, of every whole ``text`` under its ``lang``.
 
-    The model travels with each task, so it holds at most ``max_nodes`` counts: each language keeps an equal number
-    of its most frequent ones, and codes the rest through escapes. Rows without language or text teach nothing.
+    No count is pruned. Rows without language or text teach nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -90,28 +97,95 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES) -
     longest = partial_counts.groupBy("lang", "key").agg(F.sum("count").alias("count"))
     suffixes = F.array(*[F.col("key") % (1 << 8 * size) + (1 << 8 * size) for size in range(1, order + 2)])
     nodes = longest.select("lang", F.explode(suffixes).alias("key"), "count")
-    counts = checkpoint(nodes.groupBy("lang", "key").agg(F.sum("count").alias("count")))
+    counts = settle(nodes.groupBy("lang", "key").agg(F.sum("count").alias("count")))
 
-    languages = counts.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} languages can be told apart")
-    kept = most_frequent(counts, max_nodes // max(languages, 1), ["lang"]).toArrow().sort_by("key")
-    tables = {lang: kept.filter(pc.field("lang") == lang) for lang in sorted(kept["lang"].unique().to_pylist())}
-    trees = {
-        lang: ContextTree.from_counts(own["key"].to_numpy(), own["count"].to_numpy()) for lang, own in tables.items()
-    }
-    return LanguageModel(order, trees)
+    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has too many values; at most {MAX_LANGUAGES} languages can be told apart")
+    return LanguageModel(counts, order, languages)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, shipped_lengths: int = SHIPPED_LENGTHS, branch_rows: int = BRANCH_ROWS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, its posterior probability ``score``, and ``code_bits``.
 
+    ``shipped_lengths`` and ``branch_rows`` bound what a task holds, and change no result.
+
     Text that is null or has no letter, and any text under a model without languages, is ``und`` with score 0 and
     no code length. Ties go to the first language by name. Only ``text`` is an input, ids may be null or repeated,
-    and other columns are ignored. There is no shuffle.
+    and other columns are ignored.
     """
-    schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return id_and_text(docs).mapInArrow(partial(_identify, model=model), schema)
+    texts = id_and_text(docs)
+    if not model.languages:
+        return _decide(texts.withColumn("bits", F.lit(None).cast("array<double>")), [UNDETERMINED])
+
+    frequent = _code_in_branches(_frequent_keys(model, shipped_lengths), model, branch_rows).toArrow().sort_by("row")
+    lengths = from_lists(frequent["bits"])[0].reshape(-1, len(model.languages))
+    scan = partial(_code_frequent, order=model.order, frequent=frequent["row"].to_numpy(), lengths=lengths)
+    scanned = texts.mapInArrow(scan, "doc_id long, lettered boolean, bits array<double>, rare array<long>")
+    scanned = settle(scanned.withColumn("row", F.monotonically_increasing_id()))
+
+    rare = scanned.where("lettered").select("row", F.explode("rare").alias("key"))
+    parts = scanned.drop("rare").unionByName(_code_in_branches(rare, model, branch_rows), allowMissingColumns=True)
+    nothing = F.array_repeat(F.lit(0.0), len(model.languages))
+    bits = F.when(F.max("lettered"), F.aggregate(F.sort_array(F.collect_list("bits")), nothing, _added))
+    return _decide(parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), bits.alias("bits")), model.languages)
+
+
+def _added(first: Column, second: Column) -> Column:
+    return F.zip_with(first, second, lambda own, other: own + other)
+
+
+def _decide(coded: DataFrame, languages: list[str]) -> DataFrame:
+    """The result for rows of ``doc_id`` and the ``bits`` under each language, which are null if none applies."""
+    fewest = F.col("code_bits")
+    best = F.get(F.lit(languages), (F.array_position("bits", fewest) - 1).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+    return coded.withColumn("code_bits", F.array_min("bits")).select(
+        "doc_id",
+        F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+        "code_bits",
+    )
+
+
+def _frequent_keys(model: LanguageModel, shipped_lengths: int) -> DataFrame:
+    """The commonest strings of full length, each as a ``row`` of one ``key``."""
+    longest = model.counts.where(F.col("key") >= 1 << 8 * (model.order + 1))
+    totals = settle(longest.groupBy(F.col("key").alias("row")).agg(F.sum("count").alias("count")))
+    commonest = most_frequent(totals, shipped_lengths // len(model.languages))
+    return settle(commonest.select("row", F.col("row").alias("key")))
+
+
+def _code_in_branches(strings: DataFrame, model: LanguageModel, branch_rows: int) -> DataFrame:
+    """For stored pairs of ``row`` and ``key``: each row's ``bits`` under each language, in one part per branch.
+
+    Contexts that end in the same two bytes lie in one branch, and every branch has the few shorter contexts. So a
+    string finds there all contexts that it can escape to.
+    """
+    branches, languages = -(-model.counts.count() // branch_rows), model.languages
+    branch = F.pmod(F.hash(F.shiftright("key", 8) % (1 << 16)), F.lit(branches))
+    holding = F.when(F.col("key") < 1 << 24, F.sequence(F.lit(0), F.lit(branches - 1))).otherwise(F.array(branch))
+    sides = strings.withColumn("branch", branch), model.counts.withColumn("branch", F.explode(holding))
+    salted = salt_hot_keys(*sides, "branch", "row", min(branch_rows, TASK_LENGTHS // len(languages)))
+    dealt, repeated = (side.groupBy("branch", "salt") for side in salted)
+
+    def code(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        rows, owners = np.unique(asked["row"].to_numpy(), return_inverse=True)
+        keys, codes = np.unique(asked["key"].to_numpy(), return_inverse=True)
+        nodes, bits = nodes.sort_by("key"), np.zeros((len(rows), len(languages)))
+        for column, lang in enumerate(languages):
+            own = nodes.filter(pc.equal(nodes["lang"], lang))
+            tree = ContextTree.from_counts(own["key"].to_numpy(), own["count"].to_numpy())
+            bits[:, column] = np.bincount(owners, tree.code_lengths(keys)[codes], len(rows))
+        return pa.table({"row": rows, "bits": _as_lists(bits)})
+
+    return dealt.cogroup(repeated).applyInArrow(code, "row long, bits array<double>")
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
 
 
 def _suffix(keys: np.ndarray) -> np.ndarray:
@@ -122,8 +196,8 @@ def _suffix(keys: np.ndarray) -> np.ndarray:
 
 
 def _find(ascending: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = np.minimum(np.searchsorted(ascending, keys), len(ascending) - 1)
-    return place, ascending[place] == keys
+    place = np.searchsorted(ascending, keys)
+    return place, np.append(ascending, 0)[place] == keys
 
 
 def _keys(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
@@ -150,23 +224,26 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             yield from pa.table(columns).to_batches()
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    names = pa.array([*model.trees, UNDETERMINED])
+def _code_frequent(
+    batches: Iterator[pa.RecordBatch], order: int, frequent: np.ndarray, lengths: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each text, the ``bits`` of its ``frequent`` strings under each language, and its other, ``rare`` ones."""
     for batch in slices(batches):
-        keys, offsets = _keys(batch["text"], model.order)
+        keys, offsets = _keys(batch["text"], order)
         encoded = keys.dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((max(len(model.trees), 1), len(batch)))
-        for row, tree in enumerate(model.trees.values()):
-            bits[row] = list_sums(tree.code_lengths(distinct)[codes], offsets)
-
-        lettered = pc.match_substring_regex(batch["text"], r"\pL").to_numpy(zero_copy_only=False)
-        known, fewest = lettered & bool(model.trees), bits.min(axis=0)
+        codes = encoded.indices.to_numpy().astype(np.intp)
+        place, found = _find(frequent, encoded.dictionary.to_numpy())
+        known, bits = np.zeros(len(found)), np.zeros((len(batch), lengths.shape[1]))
+        for column in range(lengths.shape[1]):
+            known[found] = lengths[place[found], column]
+            bits[:, column] = list_sums(known[codes], offsets)
+
+        rare = np.flatnonzero(~found[codes])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "lang_pred": names.take(np.where(known, bits.argmin(axis=0), len(model.trees))),
-                "score": known / np.exp2(fewest - bits).sum(axis=0),
-                "code_bits": pa.array(fewest, mask=~known),
+                "lettered": pc.match_substring_regex(batch["text"], r"\pL"),
+                "bits": _as_lists(bits),
+                "rare": to_lists(keys.to_numpy()[rare], np.searchsorted(rare, offsets)),
             }
         )

@@ -7,10 +7,9 @@ a reader sees the old model or the new one, never a part. Old versions stay.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcast.llm.language import ContextTree, LanguageModel
+from rowcast.llm.language import LanguageModel
 from rowcast.llm.neighbours import Quantizer
 from rowcast.llm.toxicity import ToxicityModel
 from rowcast.llm.url_filter import UrlModel
@@ -19,8 +18,6 @@ from rowcast.sources import files
 
 Model = UrlModel | LanguageModel | ToxicityModel | Quantizer
 
-TREES = "lang string, keys array<long>, symbol_bits array<double>, contexts array<long>, escape_bits array<double>"
-
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Make ``model`` the one that ``folder`` holds."""
@@ -36,13 +33,11 @@ def load_model(spark: SparkSession, folder: str, kind: type[Model]) -> Model:
     if record.get("kind") != kind.__name__:
         raise ValueError(f"{folder} holds no {kind.__name__}")
     table, settings = spark.read.parquet(f"{folder}/{record['version']}"), record["settings"]
-    if kind is UrlModel:
-        return UrlModel(table, **settings)
     if kind is ToxicityModel:
         return ToxicityModel(dict(table.collect()), **settings)
     if kind is Quantizer:
         return Quantizer(*map(np.array, table.first()))
-    return LanguageModel(trees=_trees(table.toArrow().sort_by("lang")), **settings)
+    return kind(table, **settings)
 
 
 def _stored_form(spark: SparkSession, model: Model) -> tuple[DataFrame, dict]:
@@ -55,13 +50,6 @@ def _stored_form(spark: SparkSession, model: Model) -> tuple[DataFrame, dict]:
         case Quantizer(rotation, centroids):
             matrices = [(rotation.tolist(), centroids.tolist())]
             return local_frame(spark, matrices, "rotation array<array<double>>, centroids array<array<double>>"), {}
-        case LanguageModel(order, trees):
-            rows = [(lang, own.keys, own.symbol_bits, own.contexts, own.escape_bits) for lang, own in trees.items()]
-            return local_frame(spark, rows, TREES), {"order": order}
+        case LanguageModel(counts, order, languages):
+            return counts, {"order": order, "languages": languages}
     raise TypeError(f"a {type(model).__name__} cannot be saved")
-
-
-def _trees(table: pa.Table) -> dict[str, ContextTree]:
-    return {
-        lang.as_py(): ContextTree(*(own.values.to_numpy() for own in arrays)) for lang, *arrays in zip(*table.columns)
-    }

@@ -76,8 +76,9 @@ def test_the_last_saved_model_is_loaded_and_must_be_of_the_expected_kind(spark,
     with pytest.raises(ValueError, match="holds no ToxicityModel"):
         load_model(spark, folder, ToxicityModel)
     save_model(spark, ToxicityModel(), folder)
-    save_model(spark, LanguageModel(2, {}), folder)
-    assert load_model(spark, folder, LanguageModel) == LanguageModel(2, {})
+    save_model(spark, fit_languages(local_frame(spark, [], "text string, lang string"), order=2), folder)
+    loaded = load_model(spark, folder, LanguageModel)
+    assert (loaded.order, loaded.languages, loaded.counts.collect()) == (2, [], [])
     with pytest.raises(ValueError, match="holds no ToxicityModel"):
         load_model(spark, folder, ToxicityModel)
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowcast.llm import queries
+from rowcast.llm import language, queries
 from rowcast.llm.language import fit_languages, identify_languages
 from rowcast.session import local_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -48,19 +48,40 @@ def labelled(spark):
     return with_clashing_columns(local_frame(spark, rows, "lang string, text string"))
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_those_of_escapes_with_exclusions(spark, labelled, order):
-    texts = ["the cabra", "a", "ab", "Quite new ž\U0001f600", " ".join(prose(2, 40))]
-    for row in identify_languages(documents(spark, enumerate(texts)), fit_languages(labelled, order)).collect():
+@pytest.mark.parametrize(
+    ("order", "bounds"),
+    [
+        (0, {}),
+        (3, {}),
+        (6, {}),
+        (3, {"shipped_lengths": 0, "branch_rows": 60}),
+        (6, {"shipped_lengths": 300, "branch_rows": 500}),
+    ],
+)
+def test_code_lengths_are_those_of_escapes_with_exclusions_however_little_a_task_holds(spark, labelled, order, bounds):
+    texts = ["the cabra", "a", "ab", "Quite new ž\U0001f600", " ".join(prose(2, 40)), *["unseen and copied"] * 70]
+    model = fit_languages(labelled, order)
+    rows = identify_languages(documents(spark, enumerate(texts)), model, **bounds).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         bits = {lang: textbook_bits(samples, texts[row.doc_id], order) for lang, samples in TRAINING.items()}
         assert row.lang_pred == min(bits, key=bits.get) and row.code_bits == pytest.approx(bits[row.lang_pred])
         assert row.score == pytest.approx(1 / sum(2 ** (row.code_bits - other) for other in bits.values()))
 
 
-def test_a_pruned_model_keeps_its_bound_and_judges_odd_rows(spark, labelled):
-    model = fit_languages(labelled, max_nodes=300)
-    assert all(len(tree.keys) <= 150 for tree in model.trees.values())
-    rows = identify_languages(documents(spark, [*ODD_ROWS, (108, "12 + 3!")]), model).collect()
+def test_every_string_is_counted_and_only_the_commonest_are_shipped(labelled):
+    model = fit_languages(labelled)
+    steps = [(lang, step) for lang, texts in TRAINING.items() for text in texts for step in in_contexts(text, 3)]
+    nodes = {(lang, context, symbol) for lang, (contexts, symbol) in steps for context in contexts}
+    assert model.counts.count() == len(nodes)
+    totals = Counter(int.from_bytes([1, *contexts[0], symbol]) for _, (contexts, symbol) in steps)
+    shipped = {row.key for row in language._frequent_keys(model, 300).collect()}
+    assert 0 < len(shipped) <= 150 and min(map(totals.get, shipped)) > max(map(totals.get, totals.keys() - shipped))
+
+
+def test_odd_rows_are_judged_one_by_one(spark, labelled):
+    docs = documents(spark, [*ODD_ROWS, (108, "12 + 3!")])
+    rows = identify_languages(docs, fit_languages(labelled), shipped_lengths=300).collect()
     undetermined = {row.doc_id for row in rows if (row.lang_pred, row.score) == ("und", 0)}
     assert len(rows) == len(ODD_ROWS) + 1 and undetermined == {None, 101, 102, 103, 108}
     assert [row.lang_pred for row in rows if row.doc_id == 104] == ["bb"]
