@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rowcast.llm import queries
@@ -54,7 +55,15 @@ def test_the_layout_ignores_the_partitioning_and_wastes_little(spark, small):
     pieces = queries.packed_pieces(spark, small).collect()
     reordered = spark.read.parquet(f"{small}/documents.parquet").orderBy(F.desc("text"))
     assert_same_rows(pack_documents(reordered, keep_ids=False).collect(), pieces)
-    assert sum(piece.length for piece in pieces) > 0.9 * 1024 * len({piece.sequence_id for piece in pieces})
+    assert sum(piece.length for piece in pieces) > 0.98 * 1024 * len({piece.sequence_id for piece in pieces})
+
+
+@pytest.mark.parametrize("longest_first", [True, False])
+def test_pieces_are_placed_one_by_one_in_the_chosen_order(spark, longest_first):
+    docs = documents(spark, [(doc_id, " ".join(prose(doc_id, doc_id % 17))) for doc_id in range(80)])
+    pieces, packer = pack_documents(docs, window=64, longest_first=longest_first).collect(), LevelPacker(64)
+    for piece in sorted(pieces, key=lambda piece: (-piece.length * longest_first, piece.doc_id, piece.start)):
+        assert (piece.sequence_id, piece.offset) == packer.place(piece.length)
 
 
 def test_an_empty_table_has_no_pieces(spark):
