@@ -49,12 +49,15 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-self.bias - weight))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_suspects: int = MAX_SUSPECTS
+) -> ToxicityModel:
     """Learn insult words and stems, and the grammar's weights, from ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and copies of a text count
-    once. Null labels are skipped and conflicting ones count as toxic. Unless both labels occur, the result is the
-    default model.
+    once. Insults are chosen among the ``max_suspects`` words and stems that are most typical of the toxic ones.
+    Null labels are skipped and conflicting ones count as toxic. Unless both labels occur, the result is the default
+    model.
     """
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
     labelled = id_and_text(docs).join(F.broadcast(hash_sample(known, "doc_id", max_examples)), "doc_id")
@@ -63,7 +66,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     if len(sizes) < 2:
         return ToxicityModel()
 
-    insults = _learn_insults(examples, sizes[True], sizes[False]) | dict(ToxicityModel().insults)
+    insults = _learn_insults(examples, sizes[True], sizes[False], max_suspects) | dict(ToxicityModel().insults)
     parsed = examples.mapInArrow(partial(_parse, insults=insults), "toxic boolean, matches map<string, double>")
     return ToxicityModel(insults, *_fit_weights(parsed.collect()))
 
@@ -98,7 +101,7 @@ def _decoded(text: pa.StringScalar) -> str:
     return str(text.as_buffer(), "utf-8", "replace")
 
 
-def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int, max_suspects: int) -> dict[str, float]:
     """Words and stems that are far commoner in toxic texts, and are among the best explanations of at least one.
 
     The second test clears harmless words that only share a much-copied toxic text with real insults.
@@ -109,7 +112,7 @@ def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str,
     lift, strength = (toxic / n_toxic) / ((clean + 1) / n_clean), toxic / (toxic + clean + MIN_TOXIC_TEXTS)
     likely = counts.where((toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
     ranked = likely.select("key", lift.alias("lift"), strength.alias("strength")).orderBy(F.desc("lift"), "key")
-    suspects = ranked.limit(MAX_SUSPECTS).collect()
+    suspects = ranked.limit(max_suspects).collect()
 
     blame = partial(_blame, lifts={row.key: row.lift for row in suspects})
     blamed = {row.key for row in examples.where("toxic").mapInArrow(blame, "key string").distinct().collect()}
