@@ -80,15 +80,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents`` and return the packed pieces.
 
     Each stage is written as Parquet under ``output``, by default a new folder in the shared one, and read back for
-    the next. Running again with the same ``output`` resumes after the last stage that was finished.
+    the next. Running again with the same ``output`` resumes after the last stage that was finished. An ``output``
+    that holds the stages of another source folder is refused.
     """
-    output = output or scratch_folder(spark, "corpus")
+    source, output = sf_dir.rstrip("/"), output or scratch_folder(spark, "corpus")
     docs = read_source(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if (finished := files.latest_record(spark, f"{output}/{name}")) is None:
-            finished = {"version": unique_name("version")}
+            finished = {"version": unique_name("version"), "source": source}
             stage(spark, on_all_cores(docs), sf_dir).write.parquet(f"{output}/{name}/{finished['version']}")
             files.add_record(spark, f"{output}/{name}", finished)
+        elif finished.get("source") != source:
+            raise ValueError(f"{output} was not made from {source}; choose another output folder")
         docs = spark.read.parquet(f"{output}/{name}/{finished['version']}")
     return docs
 
