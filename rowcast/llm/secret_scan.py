@@ -28,24 +28,34 @@ LONG_ASSIGNMENT = f"^{ASSIGNED_TO}{ASSIGNED_VALUE}{{12}}"
 CONTEXT_LENGTH = 24
 ENTROPY_UNIT = 10**12
 
+# Words make up most of a name or a path, and little of a random string in mixed case.
+WORD = "[A-Z]?[a-z]{3,}|(?<![A-Za-z0-9])[A-Z]{3,}(?![A-Za-z0-9])"
+NAME_WORD_SHARE = 0.7
+
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if it matches all of ``needs`` and some window reaches ``min_bits``."""
+    """A run of ``alphabet`` is a secret if it matches all of ``needs`` and some window reaches ``min_bits``.
+
+    Long names reach that too. So a run needs ``name_bits`` instead, unless it matches all of ``signs`` or mixes
+    upper and lower case without consisting mostly of words.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
     needs: tuple[str, ...] = ()
+    signs: tuple[str, ...] = ()
+    name_bits: float = 4.2
 
 
-# Random strings nearly always have a window above these thresholds; words, numbers and paths hardly ever.
+# Random strings nearly always have a window above these thresholds; words, numbers and paths seldom.
 ALPHANUMERIC = string.ascii_letters + string.digits
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0, ("[0-9]", "[a-fA-F]")),
-    CharacterClass("entropy_alnum", ALPHANUMERIC, 20, 3.6, ("[0-9][A-Za-z]+[0-9]", "[g-zG-Z]")),
-    CharacterClass("entropy_base64", ALPHANUMERIC + "+/_-", 24, 4.0, ("[0-9]", "[a-z]", "[A-Z]", "[+/_-]")),
+    CharacterClass("entropy_alnum", ALPHANUMERIC, 20, 3.6, ("[g-zG-Z]",), ("[0-9][A-Za-z]+[0-9]",)),
+    CharacterClass("entropy_base64", ALPHANUMERIC + "+/_-", 20, 3.6, ("[+/_-]",), ("[0-9]", "[a-z]", "[A-Z]")),
 )
 
 
@@ -169,14 +179,20 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
 
 def _random_runs(candidate: Column, own: CharacterClass) -> Column:
-    mixed = "^" + "".join(f"(?=.*?{need})" for need in own.needs)
-
     def is_random(run: Column) -> Column:
-        return run["value"].rlike(mixed) & (peak_entropy(run["value"], own.alphabet, own.window) >= own.min_bits)
+        value = run["value"]
+        word_share = 1 - F.length(F.regexp_replace(value, WORD, "")) / F.length(value)
+        scrambled = _has_all(value, ("[a-z]", "[A-Z]")) & (word_share < NAME_WORD_SHARE)
+        bits = F.when(_has_all(value, own.signs) | scrambled, own.min_bits).otherwise(own.name_bits)
+        return _has_all(value, own.needs) & (peak_entropy(value, own.alphabet, own.window) >= bits)
 
     return F.filter(_matches(candidate, _runs_of(own.alphabet, own.window)), is_random)
 
 
+def _has_all(value: Column, patterns: Sequence[str]) -> Column:
+    return value.rlike("^" + "".join(f"(?=.*?{pattern})" for pattern in patterns))
+
+
 def _runs_of(alphabet: str, shortest: int) -> str:
     """A pattern for whole runs. The look-behind keeps the search from restarting inside a run that is too short."""
     member = f"[{re.escape(''.join(sorted(set(alphabet))))}]"

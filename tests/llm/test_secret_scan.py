@@ -78,6 +78,25 @@ def test_entropy_finds_unnamed_keys_unless_they_are_allowed(spark):
     assert scan_secrets(docs.where("doc_id = 0"), allowed=AllowList(("^q7z",), ())).first().spans == []
 
 
+@pytest.mark.parametrize("symbols", ["", "-_", "+/"])
+def test_nearly_all_random_keys_are_redacted_whole(spark, symbols):
+    chance, lengths = random.Random(3), [20, 22, 24, 32]
+    keys = [(length, "".join(chance.choices(ALPHANUMERIC + symbols, k=length))) for length in lengths * 1_000]
+    missed = Counter(row.doc_id for row in redact_secrets(documents(spark, keys)).collect() if row.text != "[SECRET]")
+    assert max(missed.values(), default=0) <= 20, missed
+
+
+def test_runs_that_read_like_names_need_more_entropy(spark):
+    kinds = {
+        "qZkLmPxWvRtYuHnJqZkL": ["entropy_alnum"],
+        "qzkxwvjrtpmgbhdfncls": ["entropy_alnum"],
+        "q7Zk2LmP9x-v4RtY8uHn3J": ["entropy_base64"],
+        "AbstractUserDefinedFunction org/wiki/Feature_hashing DEFAULT_SHUFFLE_PARTITIONS": [],
+    }
+    found = scan_secrets(documents(spark, enumerate(kinds))).orderBy("doc_id").select("spans.kind")
+    assert [row.kind for row in found.collect()] == list(kinds.values())
+
+
 def test_redaction_replaces_exactly_the_spans(spark, rows):
     def redacted(text, spans):
         parts, done = [], 0
