@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowcast.functions.arithmetic import percentage
 from rowcast.models.logistic import PROBABILITY
@@ -69,7 +67,11 @@ def track_churn_by_contract(feed: DataFrame, table: str, settings: StreamSetting
 
 
 def _contract_changes(feed: DataFrame) -> DataFrame:
-    """What each customer's newest update adds to and takes from ``total`` and ``churned`` of a ``contract``."""
+    """What each customer's newest update adds to and takes from ``total`` and ``churned`` of a ``contract``.
+
+    The state is a native aggregate, since calling Python for each customer costs milliseconds. It lists the updates
+    that were offered as the customer's newest, with their batch, which tells the newest before and after this batch.
+    """
     key, state_columns = KEY, ["changed", UPDATE_KEY, "contract", "churned"]
 
     def newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,23 +80,16 @@ def _contract_changes(feed: DataFrame) -> DataFrame:
             ordered = batch.sort_by([(name, "descending") for name in state_columns[:2]])
             yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
 
-    def change(_customer: tuple, updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offered = (row for some in updates for row in zip(*[some[name].tolist() for name in state_columns]))
-        new, old = max(offered, key=lambda row: row[:2]), state.getOption
-        if old is None or new[:2] > old[:2]:
-            state.update(new)
-            if old is None or new[2:] != old[2:]:
-                rows = [(row[2], sign, sign * row[3]) for row, sign in ((new, 1), (old, -1)) if row]
-                yield pd.DataFrame(rows, columns=["contract", "total", "churned"])
-
     microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', changed_at)")
     changed = F.coalesce(microseconds, F.lit(BEFORE_ALL_TIMES)).alias("changed")
     known = feed.where(F.col(KEY).isNotNull())
     states = known.select(KEY, changed, UPDATE_KEY, "contract", has_churned().alias("churned"))
-    return states.mapInArrow(newest_of_each, states.schema).groupBy(KEY).applyInPandasWithState(
-        change,
-        "contract string, total bigint, churned bigint",
-        states.drop(KEY).schema,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    # In a stream the current time is the batch's own, also when the batch is repeated after a stop.
+    offers = states.mapInArrow(newest_of_each, states.schema).withColumn("batch", F.current_timestamp())
+    offer = F.struct(F.struct(*state_columns).alias("state"), "batch")
+    touched = offers.groupBy(KEY).agg(F.collect_list(offer).alias("offers")).withColumn("batch", F.current_timestamp())
+    earlier = F.filter("offers", lambda offer: offer["batch"] != F.col("batch"))
+    moves = touched.select(F.array_max("offers.state").alias("new"), F.array_max(earlier["state"]).alias("old"))
+    signed = moves.selectExpr("stack(2, new, 1L, old, -1L) AS (state, total)").where(F.col("state").isNotNull())
+    churned = F.col("total") * F.col("state.churned").cast("int")
+    return signed.select("state.contract", "total", churned.alias("churned"))

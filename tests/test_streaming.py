@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from rowcast.plans.churn.classifier import fit_classifier
 from rowcast.plans.churn.subscribers import SCHEMA, UPDATE_SCHEMA, split_subscribers, with_numeric_charges
 from rowcast.plans.credit import queries_sql as credit_sql
 from rowcast.plans.credit.accounts import APPLICATION_SCHEMA, BILLS
+from rowcast.session import local_frame
 from rowcast.sources.catalog import read_table
 from rowcast.sources.csv import load_csv
 from rowcast.sources.parquet import read_source
@@ -96,6 +98,23 @@ def test_churn_rates_follow_each_customers_latest_state(spark, awkward, namespac
     assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
+def test_churn_state_is_native_and_ignores_late_and_repeated_updates(spark, namespace, inbox, progress):
+    schema = "customer_id string, changed_at timestamp_ntz, update_id bigint, contract string, churn string"
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    deliveries = [
+        [("a", early, 1, "Monthly", "No"), ("b", late, 2, None, "Yes"), ("c", None, 3, "Trial", None)],
+        [("a", late, 4, "Trial", "No"), ("a", late, 5, "Two year", "Yes"), ("b", early, 6, "Monthly", "No")],
+        [("a", late, 5, "Two year", "Yes"), ("b", None, 7, "Trial", "No"), ("c", early, 0, "Two year", "No")],
+    ]
+    table, feed = f"{namespace}.rates", read_feed(spark, str(inbox), schema, 1)
+    for rows in deliveries:
+        local_frame(spark, rows, schema).coalesce(1).write.mode("append").parquet(str(inbox))
+    query = subscribers.track_churn_by_contract(feed, table, progress)
+    await_all(query)
+    assert_same_rows(spark.table(table).collect(), [("Two year", 2, 1, 50.0), (None, 1, 1, 100.0)])
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_updates_are_scored_once_as_in_a_batch(spark, awkward, namespace, inbox, progress):
     name, table = f"{namespace}.model", f"{namespace}.scores"
     model = publish_model(spark, fit_classifier(split_subscribers(read_source(spark, awkward, "subscribers"))), name)
