@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowcast.operators import audit, segments
 from rowcast.operators.correlation import correlation_matrix
 from rowcast.operators.lookup import lookup_join
-from rowcast.operators.moments import collect_moments
+from rowcast.operators.moments import collect_moments, pair_moments
 from rowcast.operators.running import with_rank
 from rowcast.operators.scenarios import apply_scenarios, scaled
 from rowcast.operators.summary import summarize
@@ -172,3 +172,10 @@ def test_the_key_audit_shuffles_no_whole_rows_and_tells_null_from_text(spark, sm
 def test_equal_values_share_their_rank(spark):
     scores = local_frame(spark, [(0.5,), (0.9,), (0.5,), (0.1,)], "score double")
     assert_same_rows(with_rank(scores, "score", "rank").collect(), [(0.9, 1), (0.5, 2), (0.5, 2), (0.1, 4)])
+
+
+def test_moments_take_their_columns_as_one_array_with_nulls_in_place(spark):
+    rows = local_frame(spark, [(1, None), (None, 4.0), (None, None), (3, 8.0)], "a bigint, b double")
+    moments = collect_moments(rows, ["a", "b"])[0]
+    assert moments.pairs.tolist() == [[2, 1], [1, 2]] and moments.mean.tolist() == [[2.0, 3.0], [8.0, 6.0]]
+    assert re.search(r"_task_moments\(part#\w+, values#\w+\)", plan_of(pair_moments(rows, ["a", "b"])))
