churn_key_audit: digest only rows whose id may be broken

Symptom: The audit shuffled a SHA-256 of every row and then every id again, over three times the size of its input, to report under 1% of the ids.
Evidence: On 1,000,000 subscribers (19 MB) it wrote and read 64.3 MB of shuffle, 50 MB of it in the exchange of digests, for 6,936 result rows.
Fix: Count ids first and checkpoint the broken ones, then look for copies only among rows that pass a broadcast of hash ranges, bounded at 400,000 rows and skipped when broken ids are common; versions are rows less surplus copies.
Effect: at 1 GB of input CPU 196 -> 142 s, shuffle 0.64 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 602 -> 346 s, shuffle 3.86 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.60 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 181 -> 140 s, shuffle 0.64 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowcast.functions.numerals import safe_cast
-from rowcast.functions.quoting import named
+from rowcast.functions.quoting import identifier, named
 from rowcast.operators.reshape import aggregate_columns, per_column, stack, with_every_column
 from rowcast.operators.running import top_rows
-from rowcast.session import in_bounded_tasks
+from rowcast.session import checkpoint, in_bounded_tasks
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
+# Broken keys are broadcast as one range of hashes per bucket, which makes 20 MB at most for a table of any size.
+KEY_BUCKETS = 400_000
+# With more broken keys than either of these, the ranges rule out too few rows to be worth their memory.
+MAX_BROKEN_SHARE = 0.05
+MAX_BROKEN_PER_BUCKET = 6
 
 
 def row_count(df: DataFrame) -> Column:
@@ -82,21 +87,46 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(df: DataFrame) -> Column:
+    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    exact_times["timestampFormat"] += "XXX"
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(named, df.columns)), exact_times), 256))
+
+
+def _possible_matches(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Every row that has one of ``keys``, and any other whose key's hash lies between two of theirs in its bucket."""
+    wanted, found = F.xxhash64(keys["key"]), F.xxhash64(df[identifier(key)])
+    buckets = keys.groupBy(F.pmod(wanted, KEY_BUCKETS).alias("bucket"))
+    ranges = buckets.agg(F.min(wanted).alias("low"), F.max(wanted).alias("high"))
+    in_range = (F.pmod(found, KEY_BUCKETS) == ranges["bucket"]) & found.between(ranges["low"], ranges["high"])
+    return df.join(F.broadcast(ranges), in_range, "left_semi")
+
+
 def key_audit(df: DataFrame, key: str, label: Column) -> DataFrame:
     """The keys that are null or on several rows, and whether those rows agree with each other.
 
-    A row travels as its key, its label and a SHA-256 of its values. Copies collapse before the first shuffle and
-    each key's versions are counted before the second, so neither a dominant key nor a mass of copies meets in one task.
+    Keys and labels alone show which keys are broken. A key's versions are its rows less its surplus copies, which a
+    second pass finds by a SHA-256 of each row's values. Where broken keys are rare, that pass skips most other rows.
+    Both passes count before they shuffle, so neither a dominant key nor a mass of copies meets in one task.
     """
-    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    exact_times["timestampFormat"] += "XXX"
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(named, df.columns)), exact_times), 256))
-    rows = df.select(named(key).alias("key"), label.alias("label"), digest.alias("digest"))
-    keys = rows.groupBy(*rows.columns).count().groupBy("key").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("versions"),
+    is_missing = F.col("key").isNull()
+    is_broken = is_missing | (F.col("row_count") > 1)
+    keys = df.select(named(key).alias("key"), label.alias("label")).groupBy("key").agg(
+        F.count("*").alias("row_count"),
         (~F.min("label").eqNullSafe(F.max("label"))).alias("label_conflict"),
     )
-    is_missing = F.col("key").isNull()
+    seen = Observation()
+    keys = keys.observe(seen, F.count("*").alias("keys"), F.count_if(is_broken).alias("broken"))
+    broken = checkpoint(keys.where(is_broken))
+
+    are_rare = seen.get["broken"] <= min(MAX_BROKEN_SHARE * seen.get["keys"], MAX_BROKEN_PER_BUCKET * KEY_BUCKETS)
+    rows = _possible_matches(df, key, broken) if are_rare else df
+    copies = rows.groupBy(named(key).alias("key"), _row_digest(df).alias("digest")).count().where("count > 1")
+    surplus = copies.select("key", (F.col("count") - 1).alias("surplus"))
+    audit = broken.unionByName(surplus, allowMissingColumns=True).groupBy("key").agg(
+        F.max("row_count").alias("row_count"),
+        (F.max("row_count") - F.zeroifnull(F.sum("surplus"))).alias("versions"),
+        F.max("label_conflict").alias("label_conflict"),
+    )
     issue = F.when(is_missing, "missing id").when(F.col("versions") == 1, "repeated row").otherwise("differing rows")
-    return keys.where(is_missing | (F.col("row_count") > 1)).withColumn("issue", issue).withColumnRenamed("key", key)
+    return audit.withColumn("issue", issue).withColumnRenamed("key", key)

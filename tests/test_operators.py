@@ -169,6 +169,55 @@ def test_the_key_audit_shuffles_no_whole_rows_and_tells_null_from_text(spark, sm
     assert audit.key_audit(local_frame(spark, rows, "id int, a string, b string"), "id", F.lit(1)).first().versions == 4
 
 
+def test_the_key_audit_filters_rows_before_it_digests_them(spark, small):
+    assert re.search(r"sha2.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(churn.key_audit(spark, small)))
+
+
+def with_sound_keys(spark, rows, sound_keys):
+    """Rows of ``low``, ``label`` and ``key`` among others that each have a ``low`` of their own."""
+    sound = [(f"sound {number}", 0, "x") for number in range(sound_keys)]
+    return local_frame(spark, rows + sound, "low string, label int, key string").repartition(5)
+
+
+@pytest.mark.parametrize(
+    ("sound_keys", "buckets", "is_filtered"),
+    [(1_000, 400_000, True), (1_000, 2, True), (1_000, 1, False), (0, 400_000, False)],
+    ids=["rare", "shared buckets", "crowded buckets", "all broken"],
+)
+def test_the_key_audit_skips_sound_rows_only_where_broken_keys_are_rare(
+    spark, many_tasks, monkeypatch, sound_keys, buckets, is_filtered
+):
+    monkeypatch.setattr(audit, "KEY_BUCKETS", buckets)
+    rows = [(None, 0, "x"), (None, 0, "x"), (None, 1, None), ("", None, None), ("", None, None)]
+    rows += [("a", 0, "x"), ("a", 0, "y"), ("A", 0, "x"), ("a ", 0, "x"), ("b", 1, "x"), ("b", None, "x")]
+    rows += [("common", number % 2, str(number % 50)) for number in range(300)]
+    rows += [(f"twice {number}", 1, "x") for number in range(7)] * 2
+    expected = [
+        (None, 3, 2, True, "missing id"),
+        ("", 2, 1, False, "repeated row"),
+        ("a", 2, 2, False, "differing rows"),
+        ("b", 2, 2, False, "differing rows"),
+        ("common", 300, 50, True, "differing rows"),
+        *[(f"twice {number}", 2, 1, False, "repeated row") for number in range(7)],
+    ]
+    result = audit.key_audit(with_sound_keys(spark, rows, sound_keys), "low", F.col("label"))
+    assert_same_rows(result.collect(), expected)
+    assert ("BroadcastHashJoin" in plan_of(result)) == is_filtered
+
+
+def test_ranges_of_hashes_rule_out_the_rows_of_other_keys(spark):
+    rows = [("a", 0, "x"), ("a", 1, "y"), (None, 0, "x")]
+    keys = local_frame(spark, [("a",), (None,)], "key string")
+    assert_same_rows(audit._possible_matches(with_sound_keys(spark, rows, 1_000), "low", keys).collect(), rows)
+
+
+@pytest.mark.parametrize("sound_keys", [0, 100])
+def test_the_key_audit_lists_a_single_null_key_and_nothing_for_sound_or_no_rows(spark, sound_keys):
+    assert audit.key_audit(with_sound_keys(spark, [], sound_keys), "low", F.col("label")).collect() == []
+    one_null = with_sound_keys(spark, [(None, None, None)], sound_keys)
+    assert audit.key_audit(one_null, "low", F.col("label")).collect() == [(None, 1, 1, False, "missing id")]
+
+
 def test_equal_values_share_their_rank(spark):
     scores = local_frame(spark, [(0.5,), (0.9,), (0.5,), (0.1,)], "score double")
     assert_same_rows(with_rank(scores, "score", "rank").collect(), [(0.9, 1), (0.5, 2), (0.5, 2), (0.1, 4)])
